@@ -61,11 +61,14 @@ def max_before(df: DataFrame, order: list[str], value: Column | str, out: str,
     """Add ``out``: the largest ``value`` among all rows strictly earlier in ``order``.
 
     ``order`` must identify rows uniquely; its first column is an integer
-    arrival number (such as ``seq``). The first row gets null. This is the
+    arrival number (such as ``seq``) or an arrival timestamp. The first row gets null. This is the
     watermark a stream delivered in that order would hold when the row arrives.
     """
     v = col_of(value)
-    buckets = order_buckets(df, order[0], rows_per_bucket)
+    first = F.col(order[0])
+    if dict(df.dtypes)[order[0]].startswith("timestamp"):
+        first = F.unix_micros(first)
+    buckets = order_buckets(df, first, rows_per_bucket)
     d = df.withColumn("__obk", buckets.bucket()).withColumn("__obv", v)
     within = Window.partitionBy("__obk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__obm", F.max("__obv").over(within))

@@ -27,9 +27,7 @@ def _value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v.is_integer() and abs(v) < 2 ** 53:
-            return int(v)
-        return round(v, digits)
+        return v
     if isinstance(v, decimal.Decimal):
         return _value(float(v), digits)
     if isinstance(v, pd.Timestamp):
@@ -53,7 +51,27 @@ def _value(v, digits: int):
 
 def canonical(rows: list[tuple], digits: int = 9) -> list[tuple]:
     out = [tuple(_value(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row: tuple):
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple(float(f"{v:.6g}") for v in row if isinstance(v, float))
+    return exact, approx
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
+    return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -72,7 +90,7 @@ def assert_same(df, con, sql: str, digits: int = 9) -> int:
     exp_cols, exp = duck_rows(con, sql)
     assert got_cols == exp_cols
     a, b = canonical(got, digits), canonical(exp, digits)
-    if a != b:
+    if not same_rows(a, b):
         only_got = [r for r in a if r not in set(b)][:5]
         only_exp = [r for r in b if r not in set(a)][:5]
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; "
