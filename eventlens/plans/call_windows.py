@@ -27,7 +27,8 @@ DELAYED_DISORDER_MS = 3_000
 LATE_DISORDER_MS = 2_000
 ALLOWED_LATENESS_MS = 5_000
 
-CALL_US = millis_to_us("call_time")
+def call_us():
+    return millis_to_us("call_time")
 
 
 def with_watermark_ms(df: DataFrame, disorder_ms: int, out: str = "watermark_ms") -> DataFrame:
@@ -37,7 +38,7 @@ def with_watermark_ms(df: DataFrame, disorder_ms: int, out: str = "watermark_ms"
 
 
 def count_tumbling(df: DataFrame, size_us: int = TUMBLE_US) -> DataFrame:
-    return window_agg(df, ["sid"], CALL_US, size_us, size_us, [("call_count", "count", F.lit(1))])
+    return window_agg(df, ["sid"], call_us(), size_us, size_us, [("call_count", "count", F.lit(1))])
 
 
 def call_count_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,13 @@ def call_count_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_count_sliding_uneven(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per station in 5-second windows starting every 3 seconds (one or two per row)."""
-    return window_agg(calls(spark, data_dir), ["sid"], CALL_US, UNEVEN_SIZE_US, UNEVEN_SLIDE_US,
+    return window_agg(calls(spark, data_dir), ["sid"], call_us(), UNEVEN_SIZE_US, UNEVEN_SLIDE_US,
                       [("call_count", "count", F.lit(1))])
 
 
 def window_digest(df: DataFrame, size_us: int = TUMBLE_US) -> DataFrame:
     """Per station and tumbling window: record count and the ascending list of their seq."""
-    k = F.floor(CALL_US / F.lit(size_us)).cast("bigint")
+    k = F.floor(call_us() / F.lit(size_us)).cast("bigint")
     grouped = df.withColumn("__wk", k).groupBy("sid", "__wk").agg(
         F.count(F.lit(1)).alias("call_count"), F.sort_array(F.collect_list("seq")).alias("seqs"))
     return grouped.select(
@@ -116,11 +117,11 @@ def longest_call(df: DataFrame, disorder_ms: int) -> DataFrame:
     left out of windows the watermark (largest earlier ``call_time`` minus
     ``disorder_ms``) had closed when they arrived.
     """
-    wm = max_before(df, ["seq"], CALL_US, "__wm_us")
+    wm = max_before(df, ["seq"], call_us(), "__wm_us")
     first_kept = kept_from_watermark(F.col("__wm_us"), closing_delay_ms(disorder_ms) * US_PER_MS,
                                      HOP_SIZE_US, HOP_SLIDE_US)
     record = F.struct("duration", "seq", "call_out", "call_in", "call_time")
-    best = window_agg(wm.where(F.col("call_type") == SUCCESS), ["sid"], CALL_US, HOP_SIZE_US,
+    best = window_agg(wm.where(F.col("call_type") == SUCCESS), ["sid"], call_us(), HOP_SIZE_US,
                       HOP_SLIDE_US, [("__best", "max", record)], first_kept=first_kept)
     return best.select("sid", "window_start", "window_end", "__best.seq", "__best.call_out",
                        "__best.call_in", "__best.call_time", "__best.duration")
@@ -142,7 +143,7 @@ def late_window_counts(df: DataFrame) -> DataFrame:
     ``late_count`` holds the records that updated a window after it had fired.
     """
     wm = with_watermark_ms(df.select("seq", "sid", "call_time"), LATE_DISORDER_MS)
-    pairs = assign_windows(wm, CALL_US, HOP_SIZE_US, HOP_SLIDE_US)
+    pairs = assign_windows(wm, call_us(), HOP_SIZE_US, HOP_SLIDE_US)
     state = window_state(F.col("watermark_ms") * US_PER_MS, F.unix_micros("window_end"),
                          ALLOWED_LATENESS_MS * US_PER_MS)
     counted = pairs.withColumn("__state", state).where(F.col("__state") != REJECTED)
@@ -162,7 +163,7 @@ def late_rows(df: DataFrame) -> DataFrame:
     all of them exactly when its last window rejects it.
     """
     wm = with_watermark_ms(df, LATE_DISORDER_MS)
-    last_end = last_window(CALL_US, HOP_SLIDE_US) * F.lit(HOP_SLIDE_US) + F.lit(HOP_SIZE_US)
+    last_end = last_window(call_us(), HOP_SLIDE_US) * F.lit(HOP_SLIDE_US) + F.lit(HOP_SIZE_US)
     state = window_state(F.col("watermark_ms") * US_PER_MS, last_end,
                          ALLOWED_LATENESS_MS * US_PER_MS)
     return wm.where(state == REJECTED).select(*df.columns)

@@ -40,19 +40,22 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def _split_parse(lines: DataFrame, line: str, struct: Column, ok: Column) -> Parsed:
+def _split_parse(lines: DataFrame, line: str, struct: Column, ok: Column,
+                 keep: list[str] | None = None) -> Parsed:
+    keep = keep or ["seq"]
     parsed = lines.withColumn("__p", F.when(ok, struct))
-    rows = parsed.where(F.col("__p").isNotNull()).select("seq", "__p.*")
-    rejects = parsed.where(F.col("__p").isNull()).select("seq", line)
+    rows = parsed.where(F.col("__p").isNotNull()).select(*keep, "__p.*")
+    rejects = parsed.where(F.col("__p").isNull()).select(*keep, line)
     return Parsed(rows, rejects)
 
 
-def parse_sensor_lines(lines: DataFrame, line: str = "line") -> Parsed:
+def parse_sensor_lines(lines: DataFrame, line: str = "line",
+                       keep: list[str] | None = None) -> Parsed:
     """``id, epoch_seconds, temperature`` lines into ``seq, id, ts, temperature``.
 
     Split on ``,``; at least three fields, each JVM-trimmed; the second a whole
     number of seconds and the third a decimal temperature. Later fields are
-    ignored.
+    ignored. ``keep`` names the columns identifying a line (default ``seq``).
     """
     f = jvm_split(F.col(line), ",")
     sid = jvm_trim(F.get(f, 0))
@@ -61,7 +64,7 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line") -> Parsed:
     ok = (F.size(f) >= 3) & secs.isNotNull() & temp.isNotNull()
     struct = F.struct(sid.alias("id"), F.timestamp_seconds(secs).alias("ts"),
                       temp.alias("temperature"))
-    return _split_parse(lines, line, struct, ok)
+    return _split_parse(lines, line, struct, ok, keep)
 
 
 def parse_access_lines(lines: DataFrame, line: str = "line") -> Parsed:
