@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import col_of
 
 # Characters stripped by JVM trim: U+0000 to U+0020.
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JVM_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 # JVM \s: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
 # Word characters of the case-insensitive word count: ASCII letters, digits, '_'.
@@ -31,7 +31,7 @@ MODES = ("space", "space_nonempty", "trimmed_space", "whitespace", "comma", "wor
 
 def jvm_trim(c: Column | str) -> Column:
     """Strip characters up to U+0020 at both ends."""
-    return F.regexp_replace(col_of(c), _TRIM, "")
+    return F.trim(col_of(c), F.lit(JVM_TRIM_CHARS))
 
 
 def jvm_split(c: Column | str, separator: str, is_regex: bool = False) -> Column:

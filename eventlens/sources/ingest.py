@@ -40,15 +40,50 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def _split_parse(lines: DataFrame, line: str, struct: Column, ok: Column,
-                 keep: list[str] | None = None) -> Parsed:
-    keep = keep or ["seq"]
-    parsed = lines.withColumn("__p", F.when(ok, struct))
-    rows = parsed.where(F.col("__p").isNotNull()).select(*keep, "__p.*")
-    rejects = parsed.where(F.col("__p").isNull()).select(*keep, line)
+def _fields(lines: DataFrame, line: str, separator: str, keep: list[str],
+            count: int, trim: bool) -> DataFrame:
+    """``keep``, the raw line, ``__n`` (number of fields) and ``__f0``.. ``__f{count-1}``.
+
+    The split is computed once in its own projection; each field is then read
+    from the array (null past its end), JVM-trimmed when ``trim`` is set.
+    """
+    split = lines.select(*keep, line, jvm_split(F.col(line), separator).alias("__f"))
+    fields = []
+    for i in range(count):
+        f = F.get(F.col("__f"), i)
+        fields.append((jvm_trim(f) if trim else f).alias(f"__f{i}"))
+    return split.select(*keep, line, F.size("__f").alias("__n"), *fields)
+
+
+def _split_parse(typed: DataFrame, line: str, ok: Column, columns: list[Column],
+                 keep: list[str]) -> Parsed:
+    """Rows of lines that parse, and the rejected lines.
+
+    Each output unpacks a zero-or-one element array built from the typed
+    fields. A filter on a computed flag would be pushed below the parsing
+    projections with every field expression inlined into it, computing the
+    split and casts several times per line; the unpacking stops that.
+    """
+    good = F.when(F.coalesce(ok, F.lit(False)), F.array(F.struct(*keep, *columns))) \
+        .otherwise(F.array().cast(f"array<{_struct_ddl(typed, keep, columns)}>"))
+    bad = F.when(F.coalesce(ok, F.lit(False)), F.array().cast(f"array<struct<{_keep_ddl(typed, keep)}"
+                                                            f"{line}:string>>")) \
+        .otherwise(F.array(F.struct(*keep, F.col(line))))
+    rows = typed.select(F.inline(good))
+    rejects = typed.select(F.inline(bad))
     return Parsed(rows, rejects)
 
 
+def _keep_ddl(typed: DataFrame, keep: list[str]) -> str:
+    types = dict(typed.dtypes)
+    return "".join(f"{k}:{types[k]}," for k in keep)
+
+
+def _struct_ddl(typed: DataFrame, keep: list[str], columns: list[Column]) -> str:
+    probe = typed.select(F.struct(*keep, *columns).alias("s"))
+    return probe.schema["s"].dataType.simpleString()
+
+
 def parse_sensor_lines(lines: DataFrame, line: str = "line",
                        keep: list[str] | None = None) -> Parsed:
     """``id, epoch_seconds, temperature`` lines into ``seq, id, ts, temperature``.
@@ -57,17 +92,18 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line",
     number of seconds and the third a decimal temperature. Later fields are
     ignored. ``keep`` names the columns identifying a line (default ``seq``).
     """
-    f = jvm_split(F.col(line), ",")
-    sid = jvm_trim(F.get(f, 0))
-    secs = whole_number(jvm_trim(F.get(f, 1)))
-    temp = decimal_number(jvm_trim(F.get(f, 2)))
-    ok = (F.size(f) >= 3) & secs.isNotNull() & temp.isNotNull()
-    struct = F.struct(sid.alias("id"), F.timestamp_seconds(secs).alias("ts"),
-                      temp.alias("temperature"))
-    return _split_parse(lines, line, struct, ok, keep)
+    keep = keep or ["seq"]
+    f = _fields(lines, line, ",", keep, 3, trim=True)
+    typed = f.select(*keep, line, "__n", F.col("__f0").alias("id"),
+                     whole_number(F.col("__f1")).alias("__secs"),
+                     decimal_number(F.col("__f2")).alias("temperature"))
+    ok = (F.col("__n") >= 3) & F.col("__secs").isNotNull() & F.col("temperature").isNotNull()
+    return _split_parse(typed, line, ok, [F.col("id"), F.timestamp_seconds("__secs").alias("ts"),
+                                          F.col("temperature")], keep)
 
 
-def parse_access_lines(lines: DataFrame, line: str = "line") -> Parsed:
+def parse_access_lines(lines: DataFrame, line: str = "line",
+                       keep: list[str] | None = None) -> Parsed:
     """Web-server log lines into ``seq, ip, user_name, event_time, method, url``.
 
     Fields are separated by single spaces (a doubled space shifts them). A
@@ -75,24 +111,30 @@ def parse_access_lines(lines: DataFrame, line: str = "line") -> Parsed:
     ``dd/MM/yyyy:HH:mm:ss`` date-time, read as UTC; field 4 and fields after 6
     are ignored, and text is kept byte for byte.
     """
-    f = jvm_split(F.col(line), " ")
-    t = parse_log_time(F.get(f, 3))
-    ok = (F.size(f) >= 7) & t.isNotNull()
-    struct = F.struct(F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_name"),
-                      t.alias("event_time"), F.get(f, 5).alias("method"), F.get(f, 6).alias("url"))
-    return _split_parse(lines, line, struct, ok)
-
-
-def parse_call_lines(lines: DataFrame, line: str = "line") -> Parsed:
+    keep = keep or ["seq"]
+    f = _fields(lines, line, " ", keep, 7, trim=False)
+    typed = f.select(*keep, line, "__n", F.col("__f0").alias("ip"),
+                     F.col("__f2").alias("user_name"),
+                     parse_log_time(F.col("__f3")).alias("event_time"),
+                     F.col("__f5").alias("method"), F.col("__f6").alias("url"))
+    ok = (F.col("__n") >= 7) & F.col("event_time").isNotNull()
+    return _split_parse(typed, line, ok, [F.col(c) for c in
+                                          ("ip", "user_name", "event_time", "method", "url")], keep)
+
+
+def parse_call_lines(lines: DataFrame, line: str = "line",
+                     keep: list[str] | None = None) -> Parsed:
     """``sid, call_out, call_in, call_type, call_time, duration`` lines into call records.
 
     Split on ``,``, JVM-trim every field; at least six fields with whole-number
     time and duration; later fields are ignored.
     """
-    f = jvm_split(F.col(line), ",")
-    t, d = whole_number(jvm_trim(F.get(f, 4))), whole_number(jvm_trim(F.get(f, 5)))
-    ok = (F.size(f) >= 6) & t.isNotNull() & d.isNotNull()
-    struct = F.struct(jvm_trim(F.get(f, 0)).alias("sid"), jvm_trim(F.get(f, 1)).alias("call_out"),
-                      jvm_trim(F.get(f, 2)).alias("call_in"), jvm_trim(F.get(f, 3)).alias("call_type"),
-                      t.alias("call_time"), d.alias("duration"))
-    return _split_parse(lines, line, struct, ok)
+    keep = keep or ["seq"]
+    f = _fields(lines, line, ",", keep, 6, trim=True)
+    names = ["sid", "call_out", "call_in", "call_type"]
+    typed = f.select(*keep, line, "__n", *[F.col(f"__f{i}").alias(n) for i, n in enumerate(names)],
+                     whole_number(F.col("__f4")).alias("call_time"),
+                     whole_number(F.col("__f5")).alias("duration"))
+    ok = (F.col("__n") >= 6) & F.col("call_time").isNotNull() & F.col("duration").isNotNull()
+    return _split_parse(typed, line, ok, [F.col(c) for c in [*names, "call_time", "duration"]],
+                        keep)
