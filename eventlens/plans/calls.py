@@ -337,3 +337,24 @@ SELECT sid, CAST(make_timestamp(call_time * 1000) AS DATE) AS day, count(*) AS c
        max(duration) FILTER (WHERE call_type = 'success') AS longest_call
 FROM station_calls GROUP BY ALL
 """
+
+
+def calls_from_lines(spark: SparkSession, path: str):
+    """Call records parsed from ``seq, line`` rows stored at ``path`` (declared schema).
+
+    Returns ``Parsed(rows, rejects)``: typed records of the comma-separated
+    lines that parse, and ``seq`` with the raw line of those that do not.
+    """
+    from eventlens.sources.ingest import parse_call_lines
+    lines = spark.read.schema("seq bigint, line string").parquet(path)
+    return parse_call_lines(lines)
+
+
+def station_csv_table(spark: SparkSession, path: str, name: str = "station_log") -> DataFrame:
+    """Register header-less call-record CSV files as table ``name`` (columns f1..f6) and scan it."""
+    from eventlens.sources.files import register_csv_table
+    return register_csv_table(spark, path, name, STATION_CSV_SCHEMA)
+
+
+# Declared columns of the header-less call-record CSV table.
+STATION_CSV_SCHEMA = "f1 string, f2 string, f3 string, f4 string, f5 bigint, f6 bigint"

@@ -148,3 +148,64 @@ SELECT window_end,
        || repeat('=', 36) || chr(10) AS report
 FROM ranked GROUP BY window_end
 """
+
+
+# Items a frequent-items sketch tracks per pane; memory per sketch is bounded by it.
+SKETCH_ITEMS = 50_000
+
+
+def hot_items_approx_from(log: DataFrame, n: int = TOP_ITEMS,
+                          max_items: int = SKETCH_ITEMS) -> DataFrame:
+    """Top ``n`` items per window from mergeable frequent-items sketches.
+
+    Page views are summarised per 5-minute pane by a sketch of at most
+    ``max_items`` tracked items (map-side partial aggregation, so a busy pane
+    is spread over tasks); the 12 pane sketches of each window are merged and
+    the top ``n`` estimated. Memory is bounded by the sketch size however many
+    distinct items there are; counts are exact while a window has fewer
+    distinct items than the sketch tracks.
+    """
+    views = log.where(is_page_view()).select(
+        "item_id", F.floor(F.col("event_time") / 300).cast("bigint").alias("__pane"))
+    panes = views.groupBy("__pane").agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {max_items})").alias("__sketch"))
+    per_window = WINDOW_US // SLIDE_US
+    fanned = panes.select(
+        F.explode(F.sequence(F.col("__pane") + 1, F.col("__pane") + per_window)).alias("__end"),
+        "__sketch")
+    merged = fanned.groupBy("__end").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(__sketch, {max_items}), {n})")
+        .alias("__top"))
+    return merged.select(
+        F.timestamp_seconds(F.col("__end") * 300).alias("window_end"),
+        F.posexplode("__top").alias("__pos", "__item")) \
+        .select("window_end", F.col("__item.item").alias("item_id"),
+                F.col("__item.count").cast("double").alias("views_estimate"),
+                (F.col("__pos") + 1).alias("rank"))
+
+
+def hot_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 3 items per window, with memory bounded per 5-minute pane."""
+    return hot_items_approx_from(read_table(spark, data_dir, "behavior_log"))
+
+
+# Declared fields of a behaviour CSV line after its seq.
+BEHAVIOR_CSV_SCHEMA = ("user_id bigint, item_id bigint, category_id int, behavior string, "
+                       "event_time bigint")
+
+
+def behavior_from_csv(spark: SparkSession, path: str):
+    """Behaviour rows from header-less CSV lines ``seq,user_id,item_id,category_id,behavior,event_time``.
+
+    Returns ``Parsed(rows, rejects)``; rows are ``seq, user_id, item_id,
+    category_id, behavior, ts`` with trimmed fields; a line parses with
+    exactly five fields after ``seq`` and whole numbers in range in every
+    numeric field (an empty category is rejected).
+    """
+    from eventlens.sources.files import read_csv_with_rejects
+    from eventlens.sources.ingest import Parsed
+    parsed = read_csv_with_rejects(spark, path, "seq", BEHAVIOR_CSV_SCHEMA,
+                                   ["user_id", "item_id", "category_id", "event_time"])
+    rows = parsed.rows.select("seq", "user_id", "item_id", "category_id", "behavior",
+                              F.timestamp_seconds("event_time").alias("ts"))
+    return Parsed(rows, parsed.rejects)

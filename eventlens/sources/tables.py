@@ -38,13 +38,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of one raw table as a stream, with its declared schema.
+    """Read one raw table of ``data_dir`` as a stream, with its declared schema.
 
-    ``data_dir`` may hold one file per delivery; the file source takes new
-    files in the order they appear and records what it has read in the
-    query's checkpoint.
+    The file source records what it has read in the query's checkpoint, so a
+    restarted query continues where it stopped.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def read_stream_parts(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the files of ``folder`` (deliveries of one table) in the order they arrive."""
+    return spark.readStream.schema(SCHEMAS[name]) \
+        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)

@@ -1,0 +1,123 @@
+"""The hot-items leaderboard as a long-lived, restartable stream.
+
+The behaviour log arrives in ``seq`` order, one or more files per micro-batch.
+A window closes once any arrival carried an event time at or past its end;
+rows arriving later miss it. That rule depends on every row's exact position,
+which Spark's built-in watermark (advanced once per micro-batch) cannot
+express, so each micro-batch runs as a batch job through ``foreachBatch``:
+
+1. the previous batch's largest event time (``seen/batch_id=N-1``) and its
+   counts of still-open windows (``open/batch_id=N-1``) are read back;
+2. each row's watermark is the larger of that time and the largest time of
+   the rows before it in the batch; page views are counted per item and
+   window, skipping windows already closed for the row, and added to the
+   open counts;
+3. windows whose end the largest time has now reached are ranked (top 3) into
+   ``ranked/batch_id=N``; the others are kept as ``open/batch_id=N``.
+
+The carried state is bounded by the open windows, not by the history. Every
+write of batch N replaces the folders of batch N, so a batch replayed after a
+failure leaves the same files, and a window is ranked in exactly one batch.
+At the end of a bounded input, ``finish`` ranks the windows still open.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.functions.time import seconds_to_us
+from eventlens.operators.ordering import max_before
+from eventlens.operators.windows import kept_from_watermark, window_agg
+from eventlens.plans.items import SLIDE_US, TOP_ITEMS, WINDOW_US, is_page_view, ranked
+from eventlens.streaming.runs import run_available
+
+COUNTS_SCHEMA = "wend bigint, item_id bigint, views bigint"
+SEEN_SCHEMA = "max_event_time bigint"
+FINAL = "final"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _previous(spark: SparkSession, root: str, batch_id: int):
+    """The largest event time and the open-window counts left by batch ``batch_id - 1``."""
+    prev = f"batch_id={batch_id - 1}"
+    if batch_id == 0 or not _exists(spark, f"{root}/seen/{prev}"):
+        return None, spark.createDataFrame([], COUNTS_SCHEMA)
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen/{prev}").first()[0]
+    open_counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/open/{prev}")
+    return seen, open_counts
+
+
+def _rank(counts: DataFrame) -> DataFrame:
+    return ranked(counts.withColumn("window_end", F.timestamp_seconds("wend")), "item_id",
+                  TOP_ITEMS)
+
+
+def hot_items_writer(root: str):
+    """The foreachBatch function keeping the leaderboard's files under ``root``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev_max, open_counts = _previous(spark, root, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch_max = batch.agg(F.max("event_time")).first()[0]
+        new_max = prev_max if batch_max is None else \
+            batch_max if prev_max is None else max(prev_max, batch_max)
+        merged = open_counts
+        if batch_max is not None:
+            rows = max_before(batch, ["seq"], seconds_to_us("event_time"), "__wm")
+            if prev_max is not None:
+                rows = rows.withColumn("__wm", F.greatest("__wm", F.lit(prev_max * 1_000_000)))
+            first_kept = kept_from_watermark(F.col("__wm"), 0, WINDOW_US, SLIDE_US)
+            new = window_agg(rows.where(is_page_view()), ["item_id"],
+                             seconds_to_us("event_time"), WINDOW_US, SLIDE_US,
+                             [("views", "count", F.lit(1))], first_kept=first_kept)
+            new = new.select(F.unix_seconds("window_end").alias("wend"), "item_id", "views")
+            merged = open_counts.unionByName(new).groupBy("wend", "item_id") \
+                .agg(F.sum("views").alias("views"))
+        merged.write.mode("overwrite").parquet(f"{root}/merged/batch_id={batch_id}")
+        merged = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/merged/batch_id={batch_id}")
+        closed = merged if new_max is None else merged.where(F.col("wend") <= new_max)
+        still_open = merged.where(F.lit(False)) if new_max is None else \
+            merged.where(F.col("wend") > new_max)
+        _rank(closed).write.mode("overwrite").parquet(f"{root}/ranked/batch_id={batch_id}")
+        still_open.write.mode("overwrite").parquet(f"{root}/open/batch_id={batch_id}")
+        spark.createDataFrame([(new_max,)], SEEN_SCHEMA).write.mode("overwrite") \
+            .parquet(f"{root}/seen/batch_id={batch_id}")
+        batch.unpersist()
+
+    return write
+
+
+def run_hot_items(log_stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Process the available behaviour-log deliveries; call again to resume later."""
+    run_available(log_stream, checkpoint, hot_items_writer(root), output_mode="append")
+
+
+def _last_batch(spark: SparkSession, root: str) -> int | None:
+    if not _exists(spark, f"{root}/seen"):
+        return None
+    ids = spark.read.schema(f"{SEEN_SCHEMA}, batch_id int").parquet(f"{root}/seen") \
+        .agg(F.max("batch_id")).first()[0]
+    return ids
+
+
+def finish(spark: SparkSession, root: str) -> None:
+    """End of a bounded input: rank every window still open."""
+    last = _last_batch(spark, root)
+    if last is None:
+        return
+    still_open = spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/open/batch_id={last}")
+    _rank(still_open).write.mode("overwrite").parquet(f"{root}/ranked/batch_id={FINAL}")
+
+
+def read_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """Every ranked row written so far: window_end, item_id, views, rank."""
+    schema = "window_end timestamp, item_id bigint, views bigint, rank int"
+    return spark.read.schema(schema).parquet(f"{root}/ranked/*")
