@@ -31,25 +31,32 @@ def read_csv_with_rejects(spark: SparkSession, path: str, key: str, schema: str,
 
     ``schema`` declares the fields after the key; nothing is inferred. Spaces
     around fields are removed. A line parses when it has exactly the declared
-    number of fields after the key and every ``required`` field holds a value
-    of its type; other lines go to the rejects output as ``key`` and the raw
-    text after the key. Fields may not contain the separator. One pass: the
-    files are read as text and each line is parsed with ``from_csv``.
+    number of fields after the key, every non-empty field holds a value of
+    its type, and every ``required`` field is non-empty; other lines go to the
+    rejects output as ``key`` and the raw text after the key. Fields may not
+    contain the separator. One pass: the files are read as text and each line
+    is parsed with ``from_csv``.
     """
-    fields = [f.strip().split()[0] for f in schema.split(",")]
+    fields = [f.strip().split() for f in schema.split(",")]
+    names = [f[0] for f in fields]
     options = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
                "mode": "PERMISSIVE"}
     lines = spark.read.text(path)
     parsed = lines.select(
         F.from_csv("value", f"{key} bigint, {schema}", options).alias("__r"),
         F.regexp_replace("value", r"^[^,]*,", "").alias("line"),
-        (F.size(F.split("value", ",", -1)) == len(fields) + 1).alias("__shape"))
-    ok = F.col("__shape") & F.col(f"__r.{key}").isNotNull()
-    for c in required:
-        ok = ok & F.col(f"__r.{c}").isNotNull()
+        F.split("value", ",", -1).alias("__raw"))
+    ok = (F.size("__raw") == len(names) + 1) & F.col(f"__r.{key}").isNotNull()
+    for i, name in enumerate(names):
+        text = F.trim(F.get(F.col("__raw"), i + 1))
+        value = F.col(f"__r.{name}")
+        empty = text.isNull() | (text == "")
+        ok = ok & (empty | value.isNotNull())
+        if name in required:
+            ok = ok & ~empty
     good = F.when(ok, F.array(F.col("__r"))).otherwise(
         F.array().cast(parsed.schema["__r"].dataType.simpleString().join(["array<", ">"])))
     bad = F.when(ok, F.array().cast(f"array<struct<{key}:bigint,line:string>>")).otherwise(
         F.array(F.struct(F.col(f"__r.{key}").alias(key), F.col("line"))))
-    return Parsed(parsed.select(F.inline(good)).select(key, *fields),
+    return Parsed(parsed.select(F.inline(good)).select(key, *names),
                   parsed.select(F.inline(bad)))
