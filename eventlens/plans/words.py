@@ -8,8 +8,6 @@ hot-key-safe scan and plain counts rely on map-side partial aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +33,18 @@ def token_rows(df: DataFrame, mode: str, keep: tuple[str, ...] = ("seq",),
 
 
 def tokenize_all(df: DataFrame) -> DataFrame:
-    """Every line tokenized in each of the six modes, with 0-based token positions."""
-    per_mode = [token_rows(df, m).select("seq", F.lit(m).alias("mode"), "position", "token")
-                for m in MODES]
-    return reduce(DataFrame.unionByName, per_mode)
+    """Every line tokenized in each of the six modes, with 0-based token positions.
+
+    One scan: each line's six token arrays are tagged with mode and position
+    and concatenated, then exploded once.
+    """
+    def tag(mode: str):
+        return lambda t, i: F.struct(F.lit(mode).alias("mode"), i.alias("position"),
+                                     t.alias("token"))
+
+    tagged = [F.transform(tokens("line", m), tag(m)) for m in MODES]
+    return df.select("seq", F.explode(F.concat(*tagged)).alias("t")) \
+        .select("seq", "t.mode", "t.position", "t.token")
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,20 @@ def upsert_hash(df: DataFrame, key: str, value: str, order: str, hash_name: str,
             close()
 
     latest.foreachPartition(write_partition)
+
+
+class RedisHashClient:
+    """A client factory for a Redis server at ``host:port`` (the ``redis`` package is needed).
+
+    Picklable, so it can be shipped to tasks; each task connects once.
+    """
+
+    def __init__(self, host: str, port: int = 6379, db: int = 0, password: str | None = None):
+        self.host, self.port, self.db, self.password = host, port, db, password
+
+    def __call__(self):
+        try:
+            import redis
+        except ImportError as exc:
+            raise ImportError("writing to Redis needs the 'redis' package") from exc
+        return redis.Redis(host=self.host, port=self.port, db=self.db, password=self.password)

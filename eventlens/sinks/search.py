@@ -35,3 +35,31 @@ def index_documents(docs: DataFrame, index: str, client_factory: Callable[[], An
             close()
 
     docs.foreachPartition(write_partition)
+
+
+class ElasticsearchBulkClient:
+    """A client factory for an Elasticsearch cluster at ``hosts`` (needs ``elasticsearch``).
+
+    The returned client offers ``bulk(index, documents)``, indexing documents
+    without ids.
+    """
+
+    def __init__(self, hosts: list[str]):
+        self.hosts = hosts
+
+    def __call__(self):
+        try:
+            from elasticsearch import Elasticsearch, helpers
+        except ImportError as exc:
+            raise ImportError("indexing into Elasticsearch needs the 'elasticsearch' package") \
+                from exc
+        es = Elasticsearch(self.hosts)
+
+        class Bulk:
+            def bulk(self, index, documents):
+                helpers.bulk(es, ({"_index": index, "_source": d} for d in documents))
+
+            def close(self):
+                es.close()
+
+        return Bulk()

@@ -213,3 +213,14 @@ def test_top_n_ties_and_few_keys(spark):
         "window_end timestamp, url string, views long")
     got = collect(urls.ranked_urls(counts, 2), "window_end", "rank")
     assert [(r[1], r[3]) for r in got] == [("/a", 1), ("/b", 2), ("/z", 1)]
+
+
+def test_union_in_one_pass_equals_literal_union(spark, small_dir):
+    parsed = sensors.readings(spark, small_dir)
+    one_pass = sensors.union_streams(parsed)
+    literal = sensors.union_streams_by_selection(parsed)
+    assert one_pass.exceptAll(literal).count() == 0 and literal.exceptAll(one_pass).count() == 0
+    two = sensors.connect_warnings_two_inputs(parsed.where("temperature > 30"),
+                                              parsed.where("NOT temperature > 30"))
+    one = sensors.connect_warnings(parsed)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0

@@ -150,3 +150,46 @@ def test_approximations_within_bounds(spark):
             last = n - values[::-1].index(p)
             # Position i covers the rank interval (i - 1, i].
             assert first - 1 <= hi * n and last >= lo * n
+
+
+def test_outputs_are_written(spark, small_dir, tmp_path):
+    from eventlens.operators.routing import write_routes
+    from eventlens.plans import orders
+    from eventlens.sources.ingest import parse_access_lines
+    routed = calls.call_side_output(spark, small_dir)
+    write_routes(routed, str(tmp_path / "routes"))
+    back = spark.read.parquet(str(tmp_path / "routes"))
+    assert back.where("route = 'main'").count() == routed.where("call_type = 'success'").count()
+    assert back.count() == routed.count()
+    timed = orders.timeout_routes(orders.order_events(spark, small_dir))
+    write_routes(timed, str(tmp_path / "orders"))
+    paid = spark.read.parquet(str(tmp_path / "orders" / "route=main"))
+    assert paid.where("result <> 'order payed successfully'").count() == 0
+    parsed = parse_access_lines(read_table(spark, small_dir, "access_log"))
+    parsed.write(str(tmp_path / "access"))
+    rows = spark.read.parquet(str(tmp_path / "access" / "rows")).count()
+    rejects = spark.read.parquet(str(tmp_path / "access" / "rejects")).count()
+    assert rows + rejects == read_table(spark, small_dir, "access_log").count() and rejects > 0
+    counts = words.word_count_normalized(spark, small_dir)
+    words.write_counts_csv(counts, str(tmp_path / "csv"))
+    back = spark.read.option("header", True).schema("word string, count long") \
+        .csv(str(tmp_path / "csv"))
+    assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
+
+
+def test_client_factories_need_their_packages():
+    import pickle
+
+    import pytest
+
+    from eventlens.sinks.keyvalue import RedisHashClient
+    from eventlens.sinks.search import ElasticsearchBulkClient
+    import importlib.util
+    for factory in (RedisHashClient("kv.example", 6379), ElasticsearchBulkClient(["http://es:9200"])):
+        assert pickle.loads(pickle.dumps(factory)).__class__ is factory.__class__
+    if importlib.util.find_spec("redis") is None:
+        with pytest.raises(ImportError):
+            RedisHashClient("kv.example")()
+    if importlib.util.find_spec("elasticsearch") is None:
+        with pytest.raises(ImportError):
+            ElasticsearchBulkClient(["http://es:9200"])()
