@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from eventlens.operators.lookup import broadcast_if_small, enrich, one_name_per_key
 from eventlens.operators.routing import route
 from eventlens.operators.scan import keyed_previous, keyed_scan
+from eventlens.sources.files import register_csv_table
+from eventlens.sources.ingest import Parsed, parse_call_lines
 from eventlens.sources.tables import read_table
 
 SUCCESS = "success"
@@ -339,20 +341,18 @@ FROM station_calls GROUP BY ALL
 """
 
 
-def calls_from_lines(spark: SparkSession, path: str):
+def calls_from_lines(spark: SparkSession, path: str) -> Parsed:
     """Call records parsed from ``seq, line`` rows stored at ``path`` (declared schema).
 
     Returns ``Parsed(rows, rejects)``: typed records of the comma-separated
     lines that parse, and ``seq`` with the raw line of those that do not.
     """
-    from eventlens.sources.ingest import parse_call_lines
     lines = spark.read.schema("seq bigint, line string").parquet(path)
     return parse_call_lines(lines)
 
 
 def station_csv_table(spark: SparkSession, path: str, name: str = "station_log") -> DataFrame:
     """Register header-less call-record CSV files as table ``name`` (columns f1..f6) and scan it."""
-    from eventlens.sources.files import register_csv_table
     return register_csv_table(spark, path, name, STATION_CSV_SCHEMA)
 
 

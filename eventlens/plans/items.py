@@ -22,6 +22,8 @@ from eventlens.functions.time import US_PER_S, seconds_to_us
 from eventlens.operators.ordering import max_before
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import kept_from_watermark, window_agg
+from eventlens.sources.files import read_csv_with_rejects
+from eventlens.sources.ingest import Parsed
 from eventlens.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -194,7 +196,7 @@ BEHAVIOR_CSV_SCHEMA = ("user_id bigint, item_id bigint, category_id int, behavio
                        "event_time bigint")
 
 
-def behavior_from_csv(spark: SparkSession, path: str):
+def behavior_from_csv(spark: SparkSession, path: str) -> Parsed:
     """Behaviour rows from header-less CSV lines ``seq,user_id,item_id,category_id,behavior,event_time``.
 
     Returns ``Parsed(rows, rejects)``; rows are ``seq, user_id, item_id,
@@ -202,8 +204,6 @@ def behavior_from_csv(spark: SparkSession, path: str):
     exactly five fields after ``seq`` and whole numbers in range in every
     numeric field (an empty category is rejected).
     """
-    from eventlens.sources.files import read_csv_with_rejects
-    from eventlens.sources.ingest import Parsed
     parsed = read_csv_with_rejects(spark, path, "seq", BEHAVIOR_CSV_SCHEMA,
                                    ["user_id", "item_id", "category_id", "event_time"])
     rows = parsed.rows.select("seq", "user_id", "item_id", "category_id", "behavior",
