@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from eventlens.plans import items
 from eventlens.plans.call_streams import station_log_lines
 from eventlens.sources.tables import SCHEMAS, read_stream_parts, read_table
-from eventlens.streaming import counts, hot_items
+from eventlens.plans import urls
+from eventlens.streaming import counts
+from eventlens.streaming import leaderboard_state as boards
 from eventlens.streaming.hourly_files import read_hourly_text, start_hourly_text
 
 
@@ -40,21 +42,33 @@ def test_station_counts_survive_restart(spark, small_dir, tmp_path):
     assert final == expected and sum(first.values()) < sum(final.values())
 
 
-def test_hot_items_stream_matches_batch_after_restart(spark, small_dir, tmp_path):
-    log = read_table(spark, small_dir, "behavior_log")
+def _board_after_restart(spark, board, table, raw, tmp_path):
     inbox, tmp = str(tmp_path / "inbox"), str(tmp_path)
     root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    deliver(spark, log, inbox, 5, 0, 2, tmp)
-    hot_items.run_hot_items(read_stream_parts(spark, inbox, "behavior_log"), root, ckpt)
-    deliver(spark, log, inbox, 5, 2, 5, tmp)
-    hot_items.run_hot_items(read_stream_parts(spark, inbox, "behavior_log"), root, ckpt)
-    hot_items.finish(spark, root)
-    got = hot_items.read_ranked(spark, root)
+    deliver(spark, raw, inbox, 5, 0, 2, tmp)
+    boards.run_leaderboard(board, read_stream_parts(spark, inbox, table), root, ckpt)
+    deliver(spark, raw, inbox, 5, 2, 5, tmp)
+    boards.run_leaderboard(board, read_stream_parts(spark, inbox, table), root, ckpt)
+    boards.finish(spark, board, root)
+    return boards.read_ranked(spark, board, root)
+
+
+def test_hot_items_stream_matches_batch_after_restart(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "behavior_log")
+    got = _board_after_restart(spark, boards.HOT_ITEMS, "behavior_log", log, tmp_path)
     expected = items.hot_items_from(log, in_arrival_order=True)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
 
 
+def test_hot_urls_stream_matches_batch_after_restart(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "access_log")
+    got = _board_after_restart(spark, boards.HOT_URLS, "access_log", raw, tmp_path)
+    expected = urls.hot_urls(spark, small_dir)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_hourly_files_hold_every_line_once(spark, small_dir, tmp_path):
     calls = read_table(spark, small_dir, "station_calls")
     inbox, tmp = str(tmp_path / "inbox"), str(tmp_path)
