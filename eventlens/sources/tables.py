@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import ensure_utc
+
 # Column names and types of each raw table, as DDL.
 SCHEMAS: dict[str, str] = {
     "behavior_log": "seq bigint, user_id bigint, item_id bigint, category_id int, "
@@ -32,7 +34,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``data_dir`` with its declared schema."""
+    """Read one raw table from ``data_dir`` with its declared schema.
+
+    All times of the raw tables are UTC, and jobs that read them format and
+    truncate times in UTC, so the session time zone is set to UTC.
+    """
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -43,6 +50,7 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
     The file source records what it has read in the query's checkpoint, so a
     restarted query continues where it stopped.
     """
+    ensure_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -52,5 +60,6 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
 def read_stream_parts(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the files of ``folder`` (deliveries of one table) in the order they arrive."""
+    ensure_utc(spark)
     return spark.readStream.schema(SCHEMAS[name]) \
         .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)

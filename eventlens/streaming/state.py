@@ -38,3 +38,41 @@ def interval_since_first_stream(calls: DataFrame) -> DataFrame:
     """
     return calls.select("seq", "call_in", "call_time").groupBy("call_in").applyInPandasWithState(
         _since_first, INTERVAL_SCHEMA, "first_time long", "append", GroupStateTimeout.NoTimeout)
+
+
+PAIR_SCHEMA = ("seq long, user_id long, first_fail_time long, last_fail_time long, "
+               "message string")
+PAIR_STATE = "event_type string, event_time long"
+
+
+def _fail_pairs(fail: str, gap_s: int, message: str):
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks)).sort_values("seq")
+        prev_type = rows["event_type"].shift(1)
+        prev_time = rows["event_time"].shift(1)
+        if state.exists:
+            prev_type.iloc[0], prev_time.iloc[0] = state.get
+        warn = (rows["event_type"] == fail) & (prev_type == fail) & \
+            (rows["event_time"] < prev_time + gap_s)
+        last = rows.iloc[-1]
+        state.update((last["event_type"], int(last["event_time"])))
+        hits = rows[warn]
+        yield pd.DataFrame({"seq": hits["seq"].astype("int64"),
+                            "user_id": hits["user_id"].astype("int64"),
+                            "first_fail_time": prev_time[warn].astype("int64"),
+                            "last_fail_time": hits["event_time"].astype("int64"),
+                            "message": message})
+
+    return fold
+
+
+def fail_pairs_stream(events: DataFrame, fail: str = "fail", gap_s: int = 2,
+                      message: str = "login fail in 2 seconds.") -> DataFrame:
+    """Failure pairs of a stream delivered in ``seq`` order, pairs crossing batches included.
+
+    The state per user is the type and time of its latest event.
+    """
+    return events.select("seq", "user_id", "event_type", "event_time").groupBy("user_id") \
+        .applyInPandasWithState(_fail_pairs(fail, gap_s, message), PAIR_SCHEMA, PAIR_STATE,
+                                "append", GroupStateTimeout.NoTimeout)

@@ -81,3 +81,17 @@ def test_user_function_surfaces(spark, small_dir):
     from eventlens.plans.call_windows import window_digest
     expected = window_digest(c).select("sid", "window_start", "call_count", "seqs")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_fail_pairs_stream_equals_batch(spark, small_dir, tmp_path):
+    from eventlens.plans import logins
+    from eventlens.streaming.state import fail_pairs_stream
+    events = read_table(spark, small_dir, "login_events")
+    inbox = str(tmp_path / "inbox")
+    deliver(spark, events, inbox, 4, 0, 4, str(tmp_path))
+    stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", 1) \
+        .parquet(inbox)
+    run_to_memory(fail_pairs_stream(stream), "fail_pairs_stream_test")
+    got = spark.table("fail_pairs_stream_test")
+    expected = logins.fail_pairs(events)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
