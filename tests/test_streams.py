@@ -84,3 +84,30 @@ def test_hourly_files_hold_every_line_once(spark, small_dir, tmp_path):
     expected = station_log_lines(calls).withColumnRenamed("value", "line")
     assert got.select("line").exceptAll(expected).count() == 0
     assert expected.exceptAll(got.select("line")).count() == 0
+
+
+def test_replayed_batches_leave_the_same_files(spark, small_dir, tmp_path):
+    from eventlens.streaming.runs import read_latest, versioned_upsert
+    log = read_table(spark, small_dir, "behavior_log")
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    mid = (lo + hi) // 2
+    first, second = log.where(F.col("seq") <= mid), log.where(F.col("seq") > mid)
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    writer = boards.leaderboard_writer(boards.HOT_ITEMS, once)
+    writer(first, 0)
+    writer(second, 1)
+    replaying = boards.leaderboard_writer(boards.HOT_ITEMS, twice)
+    replaying(first, 0)
+    replaying(second, 1)
+    replaying(second, 1)          # the last batch runs again after a failure
+    for root in (once, twice):
+        boards.finish(spark, boards.HOT_ITEMS, root)
+    a = boards.read_ranked(spark, boards.HOT_ITEMS, once)
+    b = boards.read_ranked(spark, boards.HOT_ITEMS, twice)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    assert b.exceptAll(items.hot_items_from(log, in_arrival_order=True)).count() == 0
+    upsert = versioned_upsert(str(tmp_path / "counts"))
+    c = log.groupBy("item_id").count()
+    upsert(c, 0)
+    upsert(c, 0)
+    assert read_latest(spark, str(tmp_path / "counts"), ["item_id"]).count() == c.count()
