@@ -61,11 +61,17 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
     bucket = buckets.bucket()
     if descending:
         bucket = -bucket
+    # Keys as non-null columns (value or a default, plus a null flag): the window and the
+    # join back then partition on the same columns, so the input is shuffled only once.
+    part_keys = _null_safe_keys(df, keys)
+    part_names = [name for name, _ in part_keys]
     d = df.withColumn("__ksb", bucket)
+    for name, expr in part_keys:
+        d = d.withColumn(name, expr)
     for i, (_, _, value) in enumerate(aggs):
         d = d.withColumn(f"__ksv{i}", col_of(value))
     upper = 0 if inclusive else -1
-    w = Window.partitionBy(*keys, "__ksb").orderBy(*sort)
+    w = Window.partitionBy(*part_names, "__ksb").orderBy(*sort)
     frame = w.rowsBetween(Window.unboundedPreceding, upper)
     for i, (_, kind, _) in enumerate(aggs):
         d = d.withColumn(f"__ksi{i}", _frame_agg(kind, F.col(f"__ksv{i}")).over(frame))
@@ -88,10 +94,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
             agg = _frame_agg(kind, v)
         summary_aggs.append(agg.alias(f"__ksb{i}"))
     summary_src = df.withColumn("__ksb", bucket)
+    for name, expr in part_keys:
+        summary_src = summary_src.withColumn(name, expr)
     for i, (_, _, value) in enumerate(aggs):
         summary_src = summary_src.withColumn(f"__ksv{i}", col_of(value))
-    summary = summary_src.groupBy(*keys, "__ksb").agg(*summary_aggs)
-    by_key = Window.partitionBy(*keys).orderBy("__ksb")
+    summary = summary_src.groupBy(*part_names, "__ksb").agg(*summary_aggs)
+    by_key = Window.partitionBy(*part_names).orderBy("__ksb")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     carries = []
     for i, (_, kind, _) in enumerate(aggs):
@@ -103,10 +111,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
         else:
             carry = _frame_agg(kind, b).over(before)
         carries.append(carry.alias(f"__ksc{i}"))
-    carry = summary.select(*[F.col(k).alias(f"__ksk_{k}") for k in keys],
-                           F.col("__ksb").alias("__ksk_b"), *carries)
-    cond = [d[k].eqNullSafe(carry[f"__ksk_{k}"]) for k in keys] + [d["__ksb"] == carry["__ksk_b"]]
-    d = d.join(carry, cond, "left")
+    carry = summary.select(*part_names, "__ksb", *carries)
+    d = d.join(carry, [*part_names, "__ksb"], "left")
     for i, (out, kind, _) in enumerate(aggs):
         inner, outer = F.col(f"__ksi{i}"), F.col(f"__ksc{i}")
         if kind in ("count", "sum"):
@@ -130,6 +136,16 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
     return d.drop(*[c for c in d.columns if c.startswith("__ks")])
 
 
+def _null_safe_keys(df: DataFrame, keys: list[str]) -> list[tuple[str, Column]]:
+    types = dict(df.dtypes)
+    out = []
+    for i, k in enumerate(keys):
+        default = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
+        out.append((f"__ksn{i}", F.coalesce(F.col(k), default)))
+        out.append((f"__ksz{i}", F.isnull(F.col(k))))
+    return out
+
+
 def keyed_row_number(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """1-based position of each row within its key in ``order``, hot-key safe."""
