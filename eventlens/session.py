@@ -60,3 +60,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark application).
+
+    Jobs whose Python functions live in this package (keyed-state streams)
+    need it on every worker; on a cluster it is usually passed with
+    ``--py-files``. Here it is zipped on the driver and added with
+    ``addPyFile``, which ships it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    handle, archive = tempfile.mkstemp(prefix="eventlens-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -1,4 +1,4 @@
-"""Keyed state in a stream: per-callee intervals and running word counts.
+"""Keyed state in a stream: per-callee intervals, failure pairs and timer-flushed bursts.
 
 ``applyInPandasWithState`` keeps one small state per key across
 micro-batches, checkpointed with the stream. Rows of a key can reach the
@@ -12,8 +12,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventlens.session import ship_package
+
 INTERVAL_SCHEMA = "seq long, call_in string, interval_ms long"
 
 
@@ -36,6 +39,7 @@ def interval_since_first_stream(calls: DataFrame) -> DataFrame:
     The state per callee is its first call time, kept for as long as the
     stream runs (no expiry), as the callee may call again at any time.
     """
+    ship_package(calls.sparkSession)
     return calls.select("seq", "call_in", "call_time").groupBy("call_in").applyInPandasWithState(
         _since_first, INTERVAL_SCHEMA, "first_time long", "append", GroupStateTimeout.NoTimeout)
 
@@ -73,6 +77,90 @@ def fail_pairs_stream(events: DataFrame, fail: str = "fail", gap_s: int = 2,
 
     The state per user is the type and time of its latest event.
     """
+    ship_package(events.sparkSession)
     return events.select("seq", "user_id", "event_type", "event_time").groupBy("user_id") \
         .applyInPandasWithState(_fail_pairs(fail, gap_s, message), PAIR_SCHEMA, PAIR_STATE,
                                 "append", GroupStateTimeout.NoTimeout)
+
+
+BURST_SCHEMA = ("user_id long, flush_time long, first_fail_time long, last_fail_time long, "
+                "fail_count long")
+# Events not yet behind the watermark, the buffered failure times and the timers set.
+BURST_STATE = ("pending array<struct<t:long, seq:long, hit:boolean>>, buffer array<long>, "
+               "timers array<long>")
+
+
+def _replay(events: list[tuple[int, int, bool]], buffer: list[int], timers: list[int],
+            horizon: int, timer_s: int) -> tuple[list[tuple], list[int], list[int]]:
+    """Apply events and timers up to ``horizon`` (seconds) in time order.
+
+    A failure buffers its time and sets a timer ``timer_s`` later; another
+    event clears the buffer; a timer fires after every event at or before its
+    time, reporting the buffer when it holds more than one failure, and always
+    emptying it.
+    """
+    out = []
+    for t, _, hit in sorted(events):
+        for due in sorted(x for x in timers if x < t):
+            timers.remove(due)
+            if len(buffer) > 1:
+                out.append((due, min(buffer), max(buffer), len(buffer)))
+            buffer = []
+        if hit:
+            buffer.append(t)
+            timers.append(t + timer_s)
+        else:
+            buffer = []
+    for due in sorted(x for x in timers if x <= horizon):
+        timers.remove(due)
+        if len(buffer) > 1:
+            out.append((due, min(buffer), max(buffer), len(buffer)))
+        buffer = []
+    return out, buffer, timers
+
+
+def _bursts(fail: str, timer_s: int):
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, buffer, timers = [], [], []
+        if state.exists:
+            stored_pending, stored_buffer, stored_timers = state.get
+            pending = [(int(p["t"]), int(p["seq"]), bool(p["hit"])) for p in stored_pending]
+            buffer, timers = [int(x) for x in stored_buffer], [int(x) for x in stored_timers]
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                pending += [(int(t), int(s), k == fail) for t, s, k in
+                            zip(chunk["event_time"], chunk["seq"], chunk["event_type"])]
+        watermark_s = state.getCurrentWatermarkMs() // 1000
+        ready = [e for e in pending if e[0] <= watermark_s]
+        later = [e for e in pending if e[0] > watermark_s]
+        out, buffer, timers = _replay(ready, buffer, timers, watermark_s, timer_s)
+        if later or timers:
+            state.update(([{"t": t, "seq": s, "hit": h} for t, s, h in later], buffer, timers))
+            next_due = min([e[0] for e in later] + timers)
+            state.setTimeoutTimestamp(next_due * 1000 + 1)
+        else:
+            state.remove()
+        yield pd.DataFrame([(key[0], *o) for o in out],
+                           columns=["user_id", "flush_time", "first_fail_time", "last_fail_time",
+                                    "fail_count"], dtype="int64")
+
+    return fold
+
+
+def fail_bursts_stream(events: DataFrame, delay: str, fail: str = "fail",
+                       timer_s: int = 2) -> DataFrame:
+    """Failure bursts of a stream, flushed by event-time timers as the watermark passes them.
+
+    The watermark trails the largest event time by ``delay``; events later than
+    that are dropped by Spark, so with a delay covering the input's disorder the
+    result equals the batch job. Each user's state holds only its events not
+    yet behind the watermark, the buffered failures and the timers set.
+    """
+    ship_package(events.sparkSession)
+    timed = events.select("seq", "user_id", "event_type", "event_time",
+                          F.timestamp_seconds("event_time").alias("__ts")) \
+        .withWatermark("__ts", delay)
+    return timed.groupBy("user_id").applyInPandasWithState(
+        _bursts(fail, timer_s), BURST_SCHEMA, BURST_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
