@@ -119,3 +119,45 @@ def test_fail_bursts_stream_with_timers_equals_batch(spark, small_dir, tmp_path)
     got = spark.table("fail_bursts_stream_test")
     expected = logins.fail_bursts(events)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_user_aggregate_and_table_function(spark, small_dir):
+    from eventlens.operators.udfs import aggregate, table_function
+    from eventlens.plans import words
+    c = read_table(spark, small_dir, "station_calls")
+    longest = aggregate(lambda s: int(s.max()), "long")
+    got = c.groupBy("sid").agg(longest("duration").alias("m"))
+    expected = c.groupBy("sid").agg(F.max("duration").alias("m"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    class TrimmedWords:
+        def eval(self, line):
+            text = line.strip("".join(chr(i) for i in range(0x21)))
+            parts = text.split(" ")
+            while len(parts) > 1 and parts[-1] == "":
+                parts.pop()
+            for p in parts:
+                yield p, 1
+
+    table_function(TrimmedWords, "word string, one int", spark, "trimmed_words")
+    read_table(spark, small_dir, "text_lines").createOrReplaceTempView("lines_for_udtf")
+    got = spark.sql("SELECT w.word, SUM(w.one) AS count FROM lines_for_udtf, "
+                    "LATERAL trimmed_words(line) w GROUP BY w.word")
+    expected = words.word_count_trimmed(spark, small_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_text_reader_and_keyed_records(spark, small_dir, tmp_path):
+    from eventlens.sinks.topic import as_records
+    from eventlens.sources.files import read_lines
+    from eventlens.plans import words
+    path = str(tmp_path / "text")
+    lines = read_table(spark, small_dir, "text_lines").select(F.col("line").alias("value"))
+    lines.write.text(path)
+    assert read_lines(spark, path).exceptAll(lines).count() == 0
+    assert read_lines(spark, path, stream=True).isStreaming
+    recs = as_records(words.word_count_to_topic(spark, small_dir), "value", "key")
+    decoded = {bytes(r["key"]).decode("utf-8"): bytes(r["value"]).decode("utf-8")
+               for r in recs.collect()}
+    expected = {r["key"]: r["value"] for r in words.word_count_to_topic(spark, small_dir).collect()}
+    assert decoded == expected
