@@ -173,7 +173,7 @@ def call_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(calls(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 # A call at t ms lies in the 10 s windows starting at (t // 5000 - i) * 5000, i = 0, 1.
 _ARRIVAL_MAX = """max(call_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
                                         AND 1 PRECEDING)"""

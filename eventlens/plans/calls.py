@@ -235,7 +235,7 @@ def call_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
     return duration_quantiles(calls(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 CALLS_SELECT_SQL = """
 SELECT seq, sid, call_type AS type, call_time, call_out FROM station_calls
 """

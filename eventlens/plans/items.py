@@ -98,7 +98,7 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_report(hot_items(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 # A row at second t lies in the 12 windows ending at (t // 300 + 1 + i) * 300, i = 0..11.
 ITEM_VIEW_COUNTS_SQL = """
 WITH pv AS (SELECT item_id, event_time FROM behavior_log WHERE trim(behavior, ' ') = 'pv'),

@@ -80,7 +80,7 @@ def login_fail_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return fail_sequence(logins(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 LOGIN_FAIL_PAIRS_SQL = """
 WITH l AS (SELECT seq, user_id, event_type, event_time,
                   lag(event_type) OVER (PARTITION BY user_id ORDER BY seq) AS pt,

@@ -89,7 +89,7 @@ def order_timeout_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(order_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 _NEXT_PAY = """
 WITH e AS (
   SELECT *,

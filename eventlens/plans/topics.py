@@ -63,7 +63,7 @@ def topic_sensor_window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_window_min_from_topic(records(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 # Sensor values are parsed as in the sensor ingest; invalid UTF-8 decodes to null there.
 TOPIC_SENSOR_WINDOW_MIN_SQL = r"""
 WITH v AS (SELECT "timestamp" AS ats, partition, "offset", try(decode(value)) AS line

@@ -82,7 +82,7 @@ def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_report(hot_urls(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 ACCESS_LOG_PARSED_SQL = r"""
 WITH s AS (
   SELECT seq, line,

@@ -159,7 +159,7 @@ def word_count_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
 
 
-# Reference SQL (DuckDB) for the same results, over views named after the tables.
+# Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 # JVM-style split: trailing separators dropped, "" gives [''], separators only give [].
 def _jvm_split_sql(text: str, sep_regex: str, sep: str) -> str:
     stripped = f"regexp_replace({text}, '({sep_regex})+$', '')"
