@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import col_of, floor_div
 
 # Rows one task handles in an ordered pass; a bucket of this size sorts in
-# executor memory with room to spare.
+# executor memory with room to spare. A session can set its own with
+# ``spark.eventlens.orderBucketRows``.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+BUCKET_ROWS_CONF = "spark.eventlens.orderBucketRows"
 # Upper bound on the number of buckets, which bounds the broadcast carry table
 # (a few bytes per bucket).
 MAX_BUCKETS = 200_000
@@ -43,9 +45,17 @@ class OrderBuckets:
         return bucket * F.lit(self.width) + F.lit(self.low)
 
 
+def bucket_rows(df: DataFrame, rows_per_bucket: int | None) -> int:
+    """``rows_per_bucket`` if given, else the session setting, else the default."""
+    if rows_per_bucket is not None:
+        return rows_per_bucket
+    return int(df.sparkSession.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+
+
 def order_buckets(df: DataFrame, order_col: Column | str,
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> OrderBuckets:
+                  rows_per_bucket: int | None = None) -> OrderBuckets:
     """Choose buckets over ``order_col`` (integer) from one pass of statistics."""
+    rows_per_bucket = bucket_rows(df, rows_per_bucket)
     c = col_of(order_col)
     stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
@@ -57,7 +67,7 @@ def order_buckets(df: DataFrame, order_col: Column | str,
 
 
 def max_before(df: DataFrame, order: list[str], value: Column | str, out: str,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among all rows strictly earlier in ``order``.
 
     ``order`` must identify rows uniquely; its first column is an integer

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import col_of
-from eventlens.operators.ordering import DEFAULT_ROWS_PER_BUCKET, order_buckets
+from eventlens.operators.ordering import order_buckets
 
 KINDS = ("count", "sum", "min", "max", "last")
 
@@ -42,7 +42,7 @@ def _frame_agg(kind: str, c: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
                aggs: list[tuple[str, str, Column | str]], *, inclusive: bool = True,
                descending: bool = False,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int | None = None) -> DataFrame:
     """Add one column per ``(out, kind, value)`` with the running aggregate.
 
     Rows are ordered by ``order`` (ascending, or descending for a scan from the
@@ -147,7 +147,7 @@ def _null_safe_keys(df: DataFrame, keys: list[str]) -> list[tuple[str, Column]]:
 
 
 def keyed_row_number(df: DataFrame, keys: list[str], order: list[str], out: str = "rn",
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """1-based position of each row within its key in ``order``, hot-key safe."""
     return keyed_scan(df, keys, order, [(out, "count", F.lit(1))],
                       rows_per_bucket=rows_per_bucket)
@@ -155,7 +155,7 @@ def keyed_row_number(df: DataFrame, keys: list[str], order: list[str], out: str
 
 def keyed_previous(df: DataFrame, keys: list[str], order: list[str],
                    columns: dict[str, Column | str],
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int | None = None) -> DataFrame:
     """For each ``out: value``, the value on the key's previous row (null on its first)."""
     return keyed_scan(df, keys, order, [(o, "last", v) for o, v in columns.items()],
                       inclusive=False, rows_per_bucket=rows_per_bucket)
