@@ -117,11 +117,10 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
         inner, outer = F.col(f"__ksi{i}"), F.col(f"__ksc{i}")
         if kind in ("count", "sum"):
             zero = F.lit(0)
-            if kind == "sum" and not inclusive:
+            if kind == "sum":
+                # A sum over only null values is null, as in a window frame.
                 value = F.when(inner.isNull() & outer.isNull(), F.lit(None)) \
                     .otherwise(F.coalesce(inner, zero) + F.coalesce(outer, zero))
-            elif kind == "sum":
-                value = F.when(outer.isNull(), inner).otherwise(inner + outer)
             else:
                 value = inner + F.coalesce(outer, zero)
         elif kind == "min":

@@ -18,6 +18,8 @@ def skewed(spark):
     # One hot key with most rows, a few cold ones, a null key and repeated values.
     rows = [(i * 7 % 1009, "hot" if i % 5 else f"k{i % 3}", i % 13, f"v{i % 4}") for i in range(1009)]
     rows += [(2000 + i, None, i, None) for i in range(20)]
+    # A stretch of null values for the hot key, so some buckets sum only nulls.
+    rows += [(3000 + i, "hot", None, "n") for i in range(60)] + [(3100, "hot", 5, "z")]
     return spark.createDataFrame(rows, "seq long, key string, x long, s string")
 
 
