@@ -58,7 +58,11 @@ def order_buckets(df: DataFrame, order_col: Column | str,
     rows_per_bucket = bucket_rows(df, rows_per_bucket)
     c = col_of(order_col)
     stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    return buckets_from_stats(c, stats["lo"], stats["hi"], stats["n"], rows_per_bucket)
+
+
+def buckets_from_stats(c: Column, lo, hi, n: int, rows_per_bucket: int) -> OrderBuckets:
+    """Buckets over ``c`` given its smallest and largest value and its row count."""
     if lo is None:
         return OrderBuckets(c, 0, 1, 1)
     nb = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
@@ -67,27 +71,33 @@ def order_buckets(df: DataFrame, order_col: Column | str,
 
 
 def max_before(df: DataFrame, order: list[str], value: Column | str, out: str,
-               rows_per_bucket: int | None = None) -> DataFrame:
+               rows_per_bucket: int | None = None,
+               buckets: OrderBuckets | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among all rows strictly earlier in ``order``.
 
     ``order`` must identify rows uniquely; its first column is an integer
-    arrival number (such as ``seq``) or an arrival timestamp. The first row gets null. This is the
-    watermark a stream delivered in that order would hold when the row arrives.
+    arrival number (such as ``seq``) or an arrival timestamp. The first row
+    gets null. This is the watermark a stream delivered in that order would
+    hold when the row arrives. ``buckets`` may be passed when the caller
+    already knows the range of the first order column.
     """
     v = col_of(value)
-    first = F.col(order[0])
-    if dict(df.dtypes)[order[0]].startswith("timestamp"):
-        first = F.unix_micros(first)
-    buckets = order_buckets(df, first, rows_per_bucket)
+    if buckets is None:
+        first = F.col(order[0])
+        if dict(df.dtypes)[order[0]].startswith("timestamp"):
+            first = F.unix_micros(first)
+        buckets = order_buckets(df, first, rows_per_bucket)
     d = df.withColumn("__obk", buckets.bucket()).withColumn("__obv", v)
-    within = Window.partitionBy("__obk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("__obk").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__obm", F.max("__obv").over(within))
     if buckets.count <= 1:
         return d.withColumnRenamed("__obm", out).drop("__obk", "__obv")
     # One row per bucket: the largest value of all earlier buckets.
     per_bucket = df.select(buckets.bucket().alias("__obk"), v.alias("__obv")) \
-        .groupBy("__obk").agg(F.max("__obv").alias("_bm"))
+        .groupBy("__obk").agg(F.max("__obv").alias("__obb"))
     earlier = Window.orderBy("__obk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("__obk", F.max("_bm").over(earlier).alias("__obc"))
+    carry = per_bucket.select("__obk", F.max("__obb").over(earlier).alias("__obc"))
     d = d.join(F.broadcast(carry), "__obk", "left")
-    return d.withColumn(out, F.greatest("__obm", "__obc")).drop("__obk", "__obv", "__obm", "__obc")
+    return d.withColumn(out, F.greatest("__obm", "__obc")) \
+        .drop("__obk", "__obv", "__obm", "__obc")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import seconds_to_us, timestamp_to_us
-from eventlens.operators.ordering import max_before
+from eventlens.operators.ordering import bucket_rows, buckets_from_stats, max_before
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import kept_from_watermark, window_agg
 from eventlens.plans import items, urls
@@ -113,12 +113,15 @@ def leaderboard_writer(board: Leaderboard, root: str):
         spark = batch.sparkSession
         prev_max, open_counts = _previous(spark, board, root, batch_id)
         timed = board.timed(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        batch_max = timed.agg(F.max("__t")).first()[0]
+        stats = timed.agg(F.min("seq"), F.max("seq"), F.count("seq"), F.max("__t")).first()
+        batch_max = stats[3]
         new_max = prev_max if batch_max is None else \
             batch_max if prev_max is None else max(prev_max, batch_max)
         merged = open_counts
         if batch_max is not None:
-            rows = max_before(timed, ["seq"], F.col("__t"), "__wm")
+            buckets = buckets_from_stats(F.col("seq"), stats[0], stats[1], stats[2],
+                                         bucket_rows(timed, None))
+            rows = max_before(timed, ["seq"], F.col("__t"), "__wm", buckets=buckets)
             if prev_max is not None:
                 rows = rows.withColumn("__wm", F.greatest("__wm", F.lit(prev_max)))
             first_kept = kept_from_watermark(F.col("__wm"), board.close_delay_us, board.size_us,
