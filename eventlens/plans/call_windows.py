@@ -9,7 +9,7 @@ station, any outcome) minus the delay, exactly as a stream delivered in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import US_PER_MS, US_PER_S, millis_to_us, us_to_timestamp
@@ -152,6 +152,34 @@ def late_window_counts(df: DataFrame) -> DataFrame:
         F.count(F.when(F.col("__state") == LATE, 1)).alias("late_count"))
 
 
+def late_window_firings(df: DataFrame) -> DataFrame:
+    """Every result each window emits: the first firing, then one per late row.
+
+    The first firing (``firing`` 0) counts the on-time records; each record
+    counted late makes the window fire again (``firing`` 1, 2, ... in arrival
+    order) with the corrected count. The last firing of a window equals its row
+    in ``late_window_counts``. A window whose records all came late fires only
+    for them.
+    """
+    wm = with_watermark_ms(df.select("seq", "sid", "call_time"), LATE_DISORDER_MS)
+    pairs = assign_windows(wm, call_us(), HOP_SIZE_US, HOP_SLIDE_US)
+    state = window_state(F.col("watermark_ms") * US_PER_MS, F.unix_micros("window_end"),
+                         ALLOWED_LATENESS_MS * US_PER_MS)
+    counted = pairs.withColumn("__state", state).where(F.col("__state") != REJECTED)
+    window = ["sid", "window_start", "window_end"]
+    on_time = counted.groupBy(*window).agg(
+        F.count(F.when(F.col("__state") != LATE, 1)).alias("__on_time"))
+    late = counted.where(F.col("__state") == LATE).select(*window, "seq")
+    w = Window.partitionBy(*window).orderBy("seq")
+    corrections = late.withColumn("firing", F.row_number().over(w)) \
+        .join(on_time, window).select(*window, "firing", "seq",
+                                      (F.col("__on_time") + F.col("firing")).alias("call_count"))
+    first = on_time.where(F.col("__on_time") > 0).select(
+        *window, F.lit(0).alias("firing"), F.lit(None).cast("bigint").alias("seq"),
+        F.col("__on_time").alias("call_count"))
+    return first.unionByName(corrections)
+
+
 def call_window_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_window_counts(calls(spark, data_dir))
 

@@ -224,3 +224,19 @@ def test_union_in_one_pass_equals_literal_union(spark, small_dir):
                                               parsed.where("NOT temperature > 30"))
     one = sensors.connect_warnings(parsed)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_late_rows_make_windows_fire_again(spark, small_dir):
+    from eventlens.plans.calls import calls as read_calls
+    c = read_calls(spark, small_dir)
+    firings = call_windows.late_window_firings(c)
+    last = firings.groupBy("sid", "window_start", "window_end").agg(
+        F.max_by("call_count", "firing").alias("call_count"),
+        (F.max("firing")).alias("late_count"))
+    final = call_windows.late_window_counts(c)
+    assert last.exceptAll(final).count() == 0 and final.exceptAll(last).count() == 0
+    rows = [call(1, "a", 20_000), call(2, "a", 9_000), call(3, "a", 14_000)]
+    got = collect(call_windows.late_window_firings(frame(spark, "station_calls", rows))
+                  .where("window_start = timestamp'1970-01-01 00:00:05'"), "firing")
+    # [5, 15): no on-time firing; rows 2 and 3 each make it fire, with 1 then 2 records.
+    assert [(r[3], r[4], r[5]) for r in got] == [(1, 2, 1), (2, 3, 2)]
