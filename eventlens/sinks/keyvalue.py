@@ -59,3 +59,31 @@ class RedisHashClient:
         except ImportError as exc:
             raise ImportError("writing to Redis needs the 'redis' package") from exc
         return redis.Redis(host=self.host, port=self.port, db=self.db, password=self.password)
+
+
+def hash_batch_writer(key: str, value: str, hash_name: str, client_factory: Callable[[], Any]):
+    """A foreachBatch writer setting each updated key of a stream's aggregate in a hash.
+
+    In ``update`` mode every micro-batch carries the new value of the keys it
+    changed, so writing them (replays included) leaves the hash equal to the
+    aggregate.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col(key).cast("string").alias(key),
+                            F.col(value).cast("string").alias(value))
+
+        def write_partition(part):
+            client = client_factory()
+            chunk: dict[str, str] = {}
+            for row in part:
+                chunk[row[key]] = row[value]
+                if len(chunk) >= BATCH_FIELDS:
+                    client.hset(hash_name, mapping=chunk)
+                    chunk = {}
+            if chunk:
+                client.hset(hash_name, mapping=chunk)
+
+        rows.foreachPartition(write_partition)
+
+    return write

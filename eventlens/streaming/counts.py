@@ -1,4 +1,4 @@
-"""The per-station call count as a checkpointed, restartable stream.
+"""Running counts as checkpointed, restartable streams: per station and per word.
 
 The running count lives in Spark's state store, checkpointed with the read
 position of the source after every micro-batch. Each micro-batch's updated
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import tokens
 from eventlens.streaming.runs import read_latest, run_available, versioned_upsert
 
 
@@ -27,3 +28,9 @@ def run_station_counts(calls_stream: DataFrame, output: str, checkpoint: str) ->
 
 def read_station_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_latest(spark, output, ["sid"]).select("sid", "call_count")
+
+
+def running_token_counts(lines: DataFrame, mode: str = "space") -> DataFrame:
+    """Running count per token of a stream of ``line`` rows (update mode emits changes)."""
+    return lines.select(F.explode(tokens("line", mode)).alias("word")) \
+        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))

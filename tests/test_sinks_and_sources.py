@@ -1,5 +1,6 @@
 """Sinks with in-memory stand-in clients, file sources, and topic decoding."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ class FakeStore:
     def hset(self, name, mapping):
         with open(self.path, "a", encoding="utf-8") as f:
             for k, v in mapping.items():
-                f.write(f"{name}\t{k}\t{v}\n")
+                f.write(json.dumps([name, k, v]) + "\n")
 
     def bulk(self, index, docs):
         with open(self.path, "a", encoding="utf-8") as f:
@@ -37,7 +38,7 @@ def test_hash_upsert_keeps_latest_and_replays_cleanly(spark, small_dir, tmp_path
         upsert_hash(readings, "id", "temperature", "seq", "sensor_temp", lambda: FakeStore(path))
     final = {}
     for line in open(path, encoding="utf-8"):
-        name, k, v = line.rstrip("\n").split("\t")
+        name, k, v = json.loads(line)
         assert name == "sensor_temp"
         final[k] = v
     expected = {r["id"]: r["temperature"] for r in sensors.latest_per_sensor(readings).collect()}

@@ -1,5 +1,6 @@
 """Streams stopped and restarted from their checkpoints give the batch results."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -111,3 +112,25 @@ def test_replayed_batches_leave_the_same_files(spark, small_dir, tmp_path):
     upsert(c, 0)
     upsert(c, 0)
     assert read_latest(spark, str(tmp_path / "counts"), ["item_id"]).count() == c.count()
+
+
+def test_running_word_counts_upserted_into_a_hash(spark, small_dir, tmp_path):
+    from eventlens.plans import words
+    from eventlens.sinks.keyvalue import hash_batch_writer
+    from eventlens.streaming.runs import run_available
+    from tests.test_sinks_and_sources import FakeStore
+    lines = read_table(spark, small_dir, "text_lines")
+    inbox = str(tmp_path / "inbox")
+    deliver(spark, lines, inbox, 3, 0, 3, str(tmp_path))
+    path = str(tmp_path / "hash.tsv")
+    writer = hash_batch_writer("word", "count", "t_wc", lambda: FakeStore(path))
+    stream = read_stream_parts(spark, inbox, "text_lines")
+    run_available(counts.running_token_counts(stream), str(tmp_path / "ckpt"), writer)
+    final = {}
+    for line in open(path, encoding="utf-8"):
+        name, k, v = json.loads(line)
+        assert name == "t_wc"
+        final[k] = int(v)
+    expected = {r["word"]: r["count"] for r in
+                words.word_count_hash_upsert(spark, small_dir).collect()}
+    assert final == expected
