@@ -186,6 +186,7 @@ def test_client_factories_need_their_packages():
     from eventlens.sinks.keyvalue import RedisHashClient
     from eventlens.sinks.search import ElasticsearchBulkClient
     import importlib.util
+    # The service addresses are made up for the test; nothing connects to them.
     for factory in (RedisHashClient("kv.example", 6379), ElasticsearchBulkClient(["http://es:9200"])):
         assert pickle.loads(pickle.dumps(factory)).__class__ is factory.__class__
     if importlib.util.find_spec("redis") is None:
