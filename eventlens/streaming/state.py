@@ -62,6 +62,8 @@ def _fail_pairs(fail: str, gap_s: int, message: str):
         last = rows.iloc[-1]
         state.update((last["event_type"], int(last["event_time"])))
         hits = rows[warn]
+        if hits.empty:
+            return
         yield pd.DataFrame({"seq": hits["seq"].astype("int64"),
                             "user_id": hits["user_id"].astype("int64"),
                             "first_fail_time": prev_time[warn].astype("int64"),
@@ -141,9 +143,10 @@ def _bursts(fail: str, timer_s: int):
             state.setTimeoutTimestamp(next_due * 1000 + 1)
         else:
             state.remove()
-        yield pd.DataFrame([(key[0], *o) for o in out],
-                           columns=["user_id", "flush_time", "first_fail_time", "last_fail_time",
-                                    "fail_count"], dtype="int64")
+        if out:
+            yield pd.DataFrame([(key[0], *o) for o in out],
+                               columns=["user_id", "flush_time", "first_fail_time",
+                                        "last_fail_time", "fail_count"], dtype="int64")
 
     return fold
 
@@ -164,3 +167,88 @@ def fail_bursts_stream(events: DataFrame, delay: str, fail: str = "fail",
     return timed.groupBy("user_id").applyInPandasWithState(
         _bursts(fail, timer_s), BURST_SCHEMA, BURST_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
+
+
+TIMEOUT_SCHEMA = ("order_id long, create_seq long, create_time long, pay_time long, "
+                  "result string")
+# Events not yet behind the watermark, and creations waiting for their first payment.
+TIMEOUT_STATE = ("pending array<struct<t:long, seq:long, kind:string>>, "
+                 "waiting array<struct<t:long, seq:long>>")
+
+
+def _settle(events: list[tuple[int, int, str]], waiting: list[tuple[int, int]], horizon: int,
+            deadline_s: int, create: str, pay: str):
+    """Apply events up to ``horizon`` in (time, seq) order.
+
+    A payment settles every creation waiting before it: paid when it came
+    less than ``deadline_s`` later, timed out otherwise. A creation still
+    waiting once ``horizon`` reaches its time plus ``deadline_s`` - 1 can only
+    be followed by a later payment, so it has timed out.
+    """
+    out = []
+    for t, seq, kind in sorted(events):
+        if kind == create:
+            waiting.append((t, seq))
+        elif kind == pay:
+            for ct, cs in waiting:
+                out.append((cs, ct, t if t - ct < deadline_s else None))
+            waiting = []
+    still = []
+    for ct, cs in waiting:
+        if horizon >= ct + deadline_s - 1:
+            out.append((cs, ct, None))
+        else:
+            still.append((ct, cs))
+    return out, still
+
+
+def _timeouts(create: str, pay: str, deadline_s: int, paid: str, timed_out: str):
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, waiting = [], []
+        if state.exists:
+            stored_pending, stored_waiting = state.get
+            pending = [(int(p["t"]), int(p["seq"]), p["kind"]) for p in stored_pending]
+            waiting = [(int(w["t"]), int(w["seq"])) for w in stored_waiting]
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                pending += [(int(t), int(s), k) for t, s, k in
+                            zip(chunk["event_time"], chunk["seq"], chunk["event_type"])
+                            if k in (create, pay)]
+        horizon = state.getCurrentWatermarkMs() // 1000
+        ready = [e for e in pending if e[0] <= horizon]
+        later = [e for e in pending if e[0] > horizon]
+        out, waiting = _settle(ready, waiting, horizon, deadline_s, create, pay)
+        if later or waiting:
+            state.update(([{"t": t, "seq": s, "kind": k} for t, s, k in later],
+                          [{"t": t, "seq": s} for t, s in waiting]))
+            due = [e[0] for e in later] + [t + deadline_s - 1 for t, _ in waiting]
+            state.setTimeoutTimestamp(min(due) * 1000 + 1)
+        else:
+            state.remove()
+        if out:
+            rows = [(key[0], cs, ct, pt, paid if pt is not None else timed_out)
+                    for cs, ct, pt in out]
+            frame = pd.DataFrame(rows, columns=["order_id", "create_seq", "create_time",
+                                                "pay_time", "result"])
+            yield frame.astype({"order_id": "int64", "create_seq": "int64",
+                                "create_time": "int64", "pay_time": "Int64"})
+
+    return fold
+
+
+def order_timeout_stream(events: DataFrame, delay: str, deadline_s: int = 900) -> DataFrame:
+    """Order creations classified paid or timed out as the watermark passes their deadline.
+
+    Each creation takes the first later payment of its order (time, then
+    ``seq``): paid within ``deadline_s``, otherwise timed out. The watermark
+    trails the largest event time by ``delay``; with a delay covering the
+    input's disorder the result equals the batch job.
+    """
+    ship_package(events.sparkSession)
+    timed = events.select("seq", "order_id", "event_type", "event_time",
+                          F.timestamp_seconds("event_time").alias("__ts")) \
+        .withWatermark("__ts", delay)
+    return timed.groupBy("order_id").applyInPandasWithState(
+        _timeouts("create", "pay", deadline_s, "order payed successfully", "order time out"),
+        TIMEOUT_SCHEMA, TIMEOUT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
