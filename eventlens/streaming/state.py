@@ -131,8 +131,9 @@ def _bursts(fail: str, timer_s: int):
             buffer, timers = [int(x) for x in stored_buffer], [int(x) for x in stored_timers]
         if not state.hasTimedOut:
             for chunk in chunks:
-                pending += [(int(t), int(s), k == fail) for t, s, k in
-                            zip(chunk["event_time"], chunk["seq"], chunk["event_type"])]
+                pending += [(t, s, k == fail) for t, s, k in
+                            zip(chunk["event_time"].tolist(), chunk["seq"].tolist(),
+                                chunk["event_type"].tolist())]
         watermark_s = state.getCurrentWatermarkMs() // 1000
         ready = [e for e in pending if e[0] <= watermark_s]
         later = [e for e in pending if e[0] > watermark_s]
@@ -212,9 +213,10 @@ def _timeouts(create: str, pay: str, deadline_s: int, paid: str, timed_out: str)
             waiting = [(int(w["t"]), int(w["seq"])) for w in stored_waiting]
         if not state.hasTimedOut:
             for chunk in chunks:
-                pending += [(int(t), int(s), k) for t, s, k in
-                            zip(chunk["event_time"], chunk["seq"], chunk["event_type"])
-                            if k in (create, pay)]
+                pending += [(t, s, k) for t, s, k in
+                            zip(chunk["event_time"].tolist(), chunk["seq"].tolist(),
+                                chunk["event_type"].tolist())
+                            if k == create or k == pay]
         horizon = state.getCurrentWatermarkMs() // 1000
         ready = [e for e in pending if e[0] <= horizon]
         later = [e for e in pending if e[0] > horizon]
