@@ -36,6 +36,9 @@ ORDERED_SHINGLES = 1_000_000
 # Shingles found in fewer documents than this need no place in that order.
 COMMON_FROM = 8
 BLOCK_MEMBERS = 1024
+SKETCH_BITS = 1024
+# Size of the table that tells which texts to read again.
+SIEVE_BITS = 1 << 25
 
 
 def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
@@ -70,7 +73,7 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     that keeps the broadcast within its bound.
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 16 << 20):
+        for part in text_slices(batches, "text", 8 << 20):
             sets = [s for piece in text_slices(iter([part]), "text")
                     for s in shingle_sets(scan_words(piece.column("text")), n)]
             grams = np.sort(np.concatenate(sets))
@@ -112,6 +115,9 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             if len(known):
                 at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 place = np.where(known[at] == grams, rank[at], 0)
+            bit = np.repeat(np.arange(len(sets)), sizes) * SKETCH_BITS + (grams % np.uint64(SKETCH_BITS)).astype(np.int64)
+            odd = np.bincount(bit, minlength=len(sets) * SKETCH_BITS) & 1
+            sketch = np.packbits(odd.astype(bool)).view(np.int64)
             prefixes, start = [], 0
             for size in sizes:
                 own, where = grams[start:start + size], place[start:start + size]
@@ -123,11 +129,13 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 part.column("id"), pa.array(sizes.astype(np.int64)),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                         pa.array(np.concatenate(prefixes).view(np.int64)))],
-                ["id", "n", "set", "prefix"])
+                                         pa.array(np.concatenate(prefixes).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64)),
+                                         pa.array(sketch))],
+                ["id", "n", "set", "prefix", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return materialize(docs.mapInArrow(sign, f"id {kind}, n long, set long, prefix array<long>"),
+    return materialize(docs.mapInArrow(sign, f"id {kind}, n long, set long, prefix array<long>, sketch array<long>"),
                        "signatures")
 
 
@@ -137,8 +145,13 @@ def _may_link(percent: int, n1, n2, open1, open2):
             & ((100 + percent) * F.least(open1, open2) >= percent * (n1 + n2)))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets reach the threshold."""
+def _links(pairs: DataFrame, docs: DataFrame, owners: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids whose whole sets reach the threshold.
+
+    Sketches go first. Each bit of a sketch tells whether an odd number of the
+    set's shingles fall on it, so two sketches differ in no more bits than their
+    sets in shingles, and too many different bits rule a link out.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -149,9 +162,16 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]) \
                 .filter(pa.array(keep, pa.bool_()))
 
+    sizes = owners.select("set", "n", "sketch")
+    both = pairs.join(sizes.toDF("a", "na", "sa"), "a").join(sizes.toDF("b", "nb", "sb"), "b")
+    apart = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + v)
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))
+    pairs = materialize(both.where(close).select("a", "b"), "pairs")
+    ends = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
+    sets = _whole_sets(docs, materialize(owners.select("set", "id").join(ends, "set"), "wanted"), n)
     joined = pairs.join(sets.select(F.col("set").alias("b"), F.col("grams").alias("gb")), "b") \
         .join(sets.select(F.col("set").alias("a"), F.col("grams").alias("ga")), "a")
-    return materialize(joined.select("a", "b", "ga", "gb").mapInArrow(compare, "a long, b long"), "links")
+    return materialize(joined.select("a", "b", "ga", "gb").mapInArrow(compare, "a long, b long").distinct(), "links")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -182,25 +202,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = materialize(shared.select("gram", "set", "n", (F.col("n") - F.col("at") + earlier).alias("open")),
                          "index")
 
-    owners = signed.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    wanted = owners.join(shared.select("set").distinct(), "set")
-    sets = _whole_sets(docs, wanted, shingle_words)
-
+    owners = materialize(signed.where("n > 0").groupBy("set", "n")
+                         .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")), "sets")
     hubs = shared.groupBy("gram").agg(
-        F.max(F.struct((F.col("open") / F.col("n")).alias("share"), "set", "n", "open")).alias("hub"))
+        F.max(F.struct((F.col("open") / F.col("n")).alias("share"), "set", "n", "open")).alias("hub"),
+        F.count("*").alias("members"))
     first = shared.join(hubs, "gram").where(F.col("set") != F.col("hub.set")) \
         .where(_may_link(percent, F.col("n"), F.col("hub.n"), F.col("open"), F.col("hub.open"))) \
         .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct()
     first = materialize(first, "pairs")
-    links = _links(first, sets, percent)
+    links = _links(first, docs, owners, shingle_words, percent)
     groups = materialize(connected_components(links), "groups")
 
     rest = _undecided(shared, hubs, groups, percent).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(_links(rest, sets, percent))
+    links = links.unionByName(_links(rest, docs, owners, shingle_words, percent))
     groups = materialize(connected_components(links), "groups")
 
     # Name each component by its least document id.
-    named = owners.join(groups.withColumnRenamed("node", "set"), "set", "left") \
+    named = owners.select("set", "id").join(groups.withColumnRenamed("node", "set"), "set", "left") \
         .withColumn("component", F.coalesce("component", "set"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(least, "component").select("set", "component_id")
@@ -210,31 +229,46 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The shingles of every set in ``wanted (set, id)``, taken again from its document's text."""
+    """The shingles of every set in ``wanted (set, id)``, taken again from its document's text.
+
+    A bit table of fixed size, filled from the wanted ids' hashes, tells each
+    task which texts to look at, so no text moves. A few other sets pass by
+    chance, and a set may come more than once.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(SIEVE_BITS))
+    filled = wanted.select(place.alias("bit")).groupBy(F.expr("bit div 64").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
+    table = np.zeros(SIEVE_BITS // 64, np.int64)
+    table[filled["word"]] = filled["bits"]
+    sieve = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+                                                     if len(filled) else np.zeros(SIEVE_BITS, bool))
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            sets = [s for s in shingle_sets(scan_words(part.column("text")), n) if len(s)]
-            yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  ["set", "grams"])
+        for batch in batches:
+            chosen = batch.filter(pa.array(sieve.value[batch.column("bit").to_numpy()]))
+            for part in text_slices(iter([chosen]), "text"):
+                sets = [s for s in shingle_sets(scan_words(part.column("text")), n) if len(s)]
+                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()),
+                                       pa.array([s.tobytes() for s in sets], pa.binary())],
+                                      ["set", "grams"])
 
-    ids = wanted.select(F.col("id").alias("wanted_id")).distinct()
-    texts = docs.join(ids.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    found = texts.select("text").mapInArrow(collect, "set long, grams binary")
-    return materialize(found.join(wanted.select("set"), "set", "left_semi").dropDuplicates(["set"]), "sets")
+    found = docs.select("text", place.alias("bit")).mapInArrow(collect, "set long, grams binary")
+    return materialize(found, "sets")
 
 
 def _undecided(shared: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of one index list in different components so far, at least one not in the hub's."""
-    labelled = shared.join(groups.withColumnRenamed("node", "set"), "set", "left") \
-        .withColumn("component", F.coalesce("component", "set"))
-    own = labelled.select(F.col("set").alias("hub_set"), F.col("component").alias("hub_component")).distinct()
-    centres = hubs.select("gram", F.col("hub.set").alias("hub_set")).join(own, "hub_set")
-    outside = labelled.join(centres, "gram").where("component != hub_component") \
+    # The hub has met the only other member of a list of two.
+    long_lists = hubs.where("members > 2").select("gram", "members", F.col("hub.set").alias("hub_set")) \
+        .join(groups.toDF("hub_set", "hub_component"), "hub_set", "left")
+    labelled = shared.join(long_lists, "gram").join(groups.toDF("set", "component"), "set", "left").select(
+        "gram", "set", "n", "open", "members", F.coalesce("component", "set").alias("component"),
+        F.coalesce("hub_component", "hub_set").alias("hub_component"))
+    labelled = materialize(labelled, "long-lists")
+    outside = labelled.where("component != hub_component") \
         .select("gram", F.col("set").alias("y"), F.col("n").alias("yn"), F.col("open").alias("yopen"),
                 F.col("component").alias("ycomponent"))
-    length = shared.groupBy("gram").agg(F.count("*").alias("members"))
-    blocks = labelled.join(outside.select("gram").distinct(), "gram", "left_semi").join(length, "gram") \
+    blocks = labelled.join(outside.select("gram").distinct(), "gram", "left_semi") \
         .withColumn("block", F.pmod("set", F.ceil(F.col("members") / BLOCK_MEMBERS))) \
         .groupBy("gram", "block").agg(
             F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("open").alias("most_open"),
