@@ -108,9 +108,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     sized = materialize(sized, "sizes")
     sources = source_targets(sized, weights, share, most)
     blocks = F.ceil(F.col("source_size") / block_words)
-    fill = F.col("source_size") / blocks
+    fill = F.try_divide("source_size", blocks)  # null for a source without words
     sources = materialize(sources.withColumn("blocks", blocks).withColumn(
-        "slots", F.coalesce(F.least(most * blocks, F.round(F.col("target") / fill)), F.lit(0)).cast("long")), "sources")
+        "slots", F.coalesce(F.least(most * blocks, F.round(F.try_divide("target", fill))), F.lit(0)).cast("long")), "sources")
 
     # A document's place in its source's stream: cells of documents, then documents in a cell.
     cells = max(1, sized.count() // CELL_ROWS)
