@@ -38,7 +38,7 @@ def jvm_split(c: Column | str, separator: str, is_regex: bool = False) -> Column
     """Split like ``String.split``: trailing empty tokens dropped, "" gives [""]."""
     text = col_of(c)
     pattern = separator if is_regex else re.escape(separator)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{pattern})+\z", "")
     parts = F.split(stripped, pattern, -1)
     return F.when(text == "", F.array(F.lit(""))) \
         .when(stripped == "", F.array().cast("array<string>")) \

@@ -18,6 +18,7 @@ from eventlens.operators.ordering import max_before
 from eventlens.operators.windows import (assign_windows, kept_from_watermark, last_window,
                                          window_agg)
 from eventlens.plans.calls import SUCCESS, calls
+from eventlens.session import written
 
 TUMBLE_US = 5 * US_PER_S
 UNEVEN_SIZE_US, UNEVEN_SLIDE_US = 5 * US_PER_S, 3 * US_PER_S
@@ -198,7 +199,7 @@ def late_rows(df: DataFrame) -> DataFrame:
 
 
 def call_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_rows(calls(spark, data_dir))
+    return written(late_rows(calls(spark, data_dir)), "late-calls")
 
 
 # Equivalent SQL (DuckDB) for the same results, over views named after the tables.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.lookup import broadcast_if_small, enrich, one_name_per_key
 from eventlens.operators.routing import route
 from eventlens.operators.scan import keyed_previous, keyed_scan
+from eventlens.session import written
 from eventlens.sources.files import register_csv_table
 from eventlens.sources.ingest import Parsed, parse_call_lines
 from eventlens.sources.tables import read_table
@@ -44,7 +45,7 @@ def calls_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its route: ``main`` for successful calls, ``side`` for the rest."""
-    return route(calls(spark, data_dir), F.col("call_type") == SUCCESS)
+    return written(route(calls(spark, data_dir), F.col("call_type") == SUCCESS), "call-routes", "route")
 
 
 def call_count_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.patterns import first_following
 from eventlens.operators.routing import route
+from eventlens.session import written
 from eventlens.sources.tables import read_table
 
 CREATE, PAY = "create", "pay"
@@ -57,7 +58,8 @@ def timeouts(events: DataFrame) -> DataFrame:
 
 
 def order_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeouts(order_events(spark, data_dir))
+    """Every creation as paid or timed out; the two outputs are written to folders of their own."""
+    return written(timeout_routes(order_events(spark, data_dir)), "order-timeouts", "route").drop("route")
 
 
 def timeout_routes(events: DataFrame) -> DataFrame:

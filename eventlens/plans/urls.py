@@ -32,7 +32,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed request rows of the log lines that parse; see ``parse_access_lines``."""
-    return requests(spark, data_dir)
+    return parse_access_lines(read_table(spark, data_dir, "access_log")).stored(spark, "access-log")
 
 
 def url_counts(parsed: DataFrame, in_arrival_order: bool = False) -> DataFrame:

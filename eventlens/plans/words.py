@@ -15,6 +15,7 @@ from eventlens.functions.text import MODES, tokens
 from eventlens.functions.time import US_PER_S, timestamp_to_us, us_to_timestamp
 from eventlens.operators.scan import keyed_previous, keyed_scan
 from eventlens.operators.windows import window_agg
+from eventlens.session import scratch_path
 from eventlens.sources.tables import read_table
 
 ARRIVAL_WINDOW_US, ARRIVAL_SLIDE_US = 5 * US_PER_S, 2 * US_PER_S
@@ -63,8 +64,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case-insensitive count of words made of ASCII letters, digits and '_'."""
-    return count_tokens(lines(spark, data_dir), "word")
+    """Case-insensitive count of words made of ASCII letters, digits and '_', written as CSV files."""
+    path = scratch_path(spark, "word-counts")
+    counts = count_tokens(lines(spark, data_dir), "word")
+    write_counts_csv(counts, path)
+    return spark.read.schema(counts.schema).option("header", True).csv(path)
 
 
 def write_counts_csv(counts: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -75,9 +79,9 @@ def write_counts_csv(counts: DataFrame, path: str, mode: str = "overwrite") -> N
 def trimmed_count_sql(spark: SparkSession, df: DataFrame, view: str = "text_lines") -> DataFrame:
     """Word count through a table function in SQL: each trimmed line yields (word, 1) rows."""
     df.createOrReplaceTempView(view)
-    trimmed = r"regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '')"
+    trimmed = r"regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+\\z', '')"
     split = (f"CASE WHEN {trimmed} = '' THEN array('') "
-             f"ELSE split(regexp_replace({trimmed}, ' +$', ''), ' ', -1) END")
+             f"ELSE split(regexp_replace({trimmed}, ' +\\\\z', ''), ' ', -1) END")
     return spark.sql(f"""
         SELECT word, SUM(one) AS count
         FROM {view} LATERAL VIEW explode({split}) w AS word

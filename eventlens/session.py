@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for all date formatting and
 # parsing, adaptive execution for runtime re-planning (partition coalescing to
@@ -46,14 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Intermediate tables, streaming checkpoints and job outputs without an
     explicit path live below it, so that every executor sees them and they
-    survive the loss of an executor. It is an error to run such a job on a
-    session without the setting.
+    survive the loss of an executor. On a cluster it is an error to run such a job
+    without the setting; a session that is one local process gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -62,6 +67,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write one output of a job below the checkpoint root and return the rows read back."""
+    path = scratch_path(df.sparkSession, name)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -74,7 +87,6 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, which ships it to every executor.
     """
     import os
-    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import jvm_split, jvm_trim
 from eventlens.functions.time import parse_log_time
+from eventlens.session import scratch_path
 
 WHOLE = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -29,6 +30,12 @@ class Parsed(NamedTuple):
         self.rows.write.mode(mode).format(fmt).save(f"{path}/rows")
         self.rejects.write.mode(mode).format(fmt).save(f"{path}/rejects")
 
+    def stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """Write rows and rejects below the session's checkpoint folder; the rows read back."""
+        path = scratch_path(spark, name)
+        self.write(path)
+        return spark.read.schema(self.rows.schema).parquet(f"{path}/rows")
+
 
 def whole_number(text: Column) -> Column:
     """A long when the text is an optionally signed run of digits in range, else null."""
@@ -41,13 +48,15 @@ def decimal_number(text: Column) -> Column:
 
 
 def _fields(lines: DataFrame, line: str, separator: str, keep: list[str],
-            count: int, trim: bool) -> DataFrame:
+            count: int, trim: bool, all_fields: bool = False) -> DataFrame:
     """``keep``, the raw line, ``__n`` (number of fields) and ``__f0``.. ``__f{count-1}``.
 
     The split is computed once in its own projection; each field is then read
-    from the array (null past its end), JVM-trimmed when ``trim`` is set.
+    from the array (null past its end), JVM-trimmed when ``trim`` is set. Empty
+    fields at the end count only with ``all_fields``.
     """
-    split = lines.select(*keep, line, jvm_split(F.col(line), separator).alias("__f"))
+    parts = F.split(F.col(line), separator, -1) if all_fields else jvm_split(F.col(line), separator)
+    split = lines.select(*keep, line, parts.alias("__f"))
     fields = []
     for i in range(count):
         f = F.get(F.col("__f"), i)
@@ -84,6 +93,10 @@ def _struct_ddl(typed: DataFrame, keep: list[str], columns: list[Column]) -> str
     return probe.schema["s"].dataType.simpleString()
 
 
+# Epoch seconds of the years 1 to 9999, which every sink can hold.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def parse_sensor_lines(lines: DataFrame, line: str = "line",
                        keep: list[str] | None = None) -> Parsed:
     """``id, epoch_seconds, temperature`` lines into ``seq, id, ts, temperature``.
@@ -95,7 +108,8 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line",
     keep = keep or ["seq"]
     f = _fields(lines, line, ",", keep, 3, trim=True)
     typed = f.select(*keep, line, "__n", F.col("__f0").alias("id"),
-                     whole_number(F.col("__f1")).alias("__secs"),
+                     F.when(whole_number(F.col("__f1")).between(*TIMESTAMP_SECONDS),
+                            whole_number(F.col("__f1"))).alias("__secs"),
                      decimal_number(F.col("__f2")).alias("temperature"))
     ok = (F.col("__n") >= 3) & F.col("__secs").isNotNull() & F.col("temperature").isNotNull()
     return _split_parse(typed, line, ok, [F.col("id"), F.timestamp_seconds("__secs").alias("ts"),
@@ -112,7 +126,7 @@ def parse_access_lines(lines: DataFrame, line: str = "line",
     are ignored, and text is kept byte for byte.
     """
     keep = keep or ["seq"]
-    f = _fields(lines, line, " ", keep, 7, trim=False)
+    f = _fields(lines, line, " ", keep, 7, trim=False, all_fields=True)
     typed = f.select(*keep, line, "__n", F.col("__f0").alias("ip"),
                      F.col("__f2").alias("user_name"),
                      parse_log_time(F.col("__f3")).alias("event_time"),

@@ -195,3 +195,36 @@ def test_client_factories_need_their_packages():
     if importlib.util.find_spec("elasticsearch") is None:
         with pytest.raises(ImportError):
             ElasticsearchBulkClient(["http://es:9200"])()
+
+
+def test_split_keeps_tokens_before_a_final_line_terminator(spark):
+    from eventlens.functions.text import tokens
+    from eventlens.plans.words import trimmed_count_sql
+    lines = ["a \n", "a b \r", "a \u2028"]
+    rows = spark.createDataFrame([(t,) for t in lines], "line string")
+    assert [r[0] for r in rows.select(tokens("line", "space")).collect()] == [t.split(" ") for t in lines]
+    commas = spark.createDataFrame([("x,\n",)], "line string")
+    assert commas.select(tokens("line", "comma")).first()[0] == ["x", "\n"]
+    counted = {r["word"]: r["count"] for r in trimmed_count_sql(spark, rows, "terminated_lines").collect()}
+    assert counted == {"a": 3, "b": 1, "\u2028": 1}
+
+
+def test_out_of_range_seconds_and_empty_last_fields(spark):
+    from eventlens.sources.ingest import parse_access_lines, parse_sensor_lines
+    sensor = spark.createDataFrame([(1, "s, 9223372036854775807, 20.5"), (2, "s, 10, 20.5")], "seq long, line string")
+    parsed = parse_sensor_lines(sensor)
+    assert [r.seq for r in parsed.rows.collect()] == [2] and [r.seq for r in parsed.rejects.collect()] == [1]
+    access = spark.createDataFrame([(1, "1.2.3.4 - - 03/03/2025:00:00:00 +0000 GET ")], "seq long, line string")
+    assert [r.url for r in parse_access_lines(access).rows.collect()] == [""]
+
+
+def test_jobs_leave_all_their_outputs(spark, small_dir):
+    from eventlens.plans.calls import call_side_output
+    from eventlens.plans.sensors import sensor_ingest
+    rows = sensor_ingest(spark, small_dir)
+    folder = rows.inputFiles()[0].rsplit("/rows/", 1)[0]
+    rejects = spark.read.parquet(f"{folder}/rejects")
+    total = spark.read.parquet(f"{small_dir}/sensor_lines.parquet").count()
+    assert rejects.count() > 0 and rows.count() + rejects.count() == total
+    routes = call_side_output(spark, small_dir)
+    assert {f.split("route=")[1].split("/")[0] for f in routes.inputFiles()} == {"main", "side"}
