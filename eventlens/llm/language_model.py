@@ -28,9 +28,9 @@ from eventlens.llm.textscan import scan_words
 from eventlens.session import ship_package
 
 # Text bytes per chunk.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 # Vocabulary entries that one task adds up at once.
-SEGMENT_WORDS = 4_000_000
+SEGMENT_WORDS = 2_000_000
 # Words that make up this share of the text have a state: 4,000 words at most.
 STATE_SHARE = 1 / 4000
 # A pair of words seen less often has no arc.
