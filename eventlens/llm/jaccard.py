@@ -102,7 +102,10 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: its set's id and size, and the rarest shingles a similar set must share one of."""
+    """Per document: its set's id and size, and the rarest shingles a similar set must share one of.
+
+    The first ``rare`` of these shingles are not among the corpus's common ones.
+    """
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, n))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,25 +121,47 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             bit = np.repeat(np.arange(len(sets)), sizes) * SKETCH_BITS + (grams % np.uint64(SKETCH_BITS)).astype(np.int64)
             odd = np.bincount(bit, minlength=len(sets) * SKETCH_BITS) & 1
             sketch = np.packbits(odd.astype(bool)).view(np.int64)
-            prefixes, start = [], 0
+            prefixes, rare, start = [], [], 0
             for size in sizes:
                 own, where = grams[start:start + size], place[start:start + size]
                 start += size
                 length = size - -(-percent * size // 100) + 1 if size else 0
                 prefixes.append(own[np.argsort(where, kind="stable")[:length]])
+                rare.append(min(length, int((where == 0).sum())))
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
             yield pa.record_batch([
                 part.column("id"), pa.array(sizes.astype(np.int64)),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
                                          pa.array(np.concatenate(prefixes).view(np.int64))),
+                pa.array(rare, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64)),
                                          pa.array(sketch))],
-                ["id", "n", "set", "prefix", "sketch"])
+                ["id", "n", "set", "prefix", "rare", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return materialize(docs.mapInArrow(sign, f"id {kind}, n long, set long, prefix array<long>, sketch array<long>"),
-                       "signatures")
+    return materialize(docs.mapInArrow(
+        sign, f"id {kind}, n long, set long, prefix array<long>, rare int, sketch array<long>"), "signatures")
+
+
+def _shared_postings(signed: DataFrame) -> DataFrame:
+    """``(gram, set, n, at)``: the index lists that hold at least two different sets, each set once.
+
+    Most shingles are rare, and most of them belong to one set only. They move
+    once: sorted by set, a list shows its copies and its other members side by
+    side. A common shingle may sit in a large share of all documents, so its
+    lists are summed up in each task first, and no task gets a whole one.
+    """
+    postings = signed.where("n > 0").select("set", "n", "rare", F.posexplode("prefix").alias("at", "gram"))
+    by_set = Window.partitionBy("gram").orderBy("set")
+    rare = postings.where("at < rare").select("gram", "set", "n", "at", F.lag("set").over(by_set).alias("before")) \
+        .where("before is null or before != set").drop("before") \
+        .withColumn("other", F.coalesce(F.lag("set").over(by_set), F.lead("set").over(by_set))) \
+        .where("other is not null").drop("other")
+    common = postings.where("at >= rare").select("gram", "set", "n", "at")
+    lists = common.groupBy("gram").agg(F.min("set").alias("lo"), F.max("set").alias("hi")) \
+        .where("lo < hi").select("gram")
+    return materialize(rare.unionByName(common.join(lists, "gram").distinct()), "index")
 
 
 def _may_link(percent: int, n1, n2, open1, open2):
@@ -191,11 +216,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = _signatures(docs, shingle_words, percent)
 
-    # Index lists with at least two different sets. Copies of a set collapse in each task.
-    postings = signed.where("n > 0").select("set", "n", F.posexplode("prefix").alias("at", "gram"))
-    lists = postings.groupBy("gram").agg(F.min("set").alias("lo"), F.max("set").alias("hi")) \
-        .where("lo < hi").select("gram")
-    shared = materialize(postings.join(lists, "gram").distinct(), "index")
+    shared = _shared_postings(signed)
     # A match found in a list also rules out the set's earlier, rarer shingles that are in no
     # other list: ``open`` counts the shingles that two members can still have in common.
     earlier = F.row_number().over(Window.partitionBy("set").orderBy("at")) - 1
