@@ -95,10 +95,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _previous(spark: SparkSession, board: Leaderboard, root: str, batch_id: int):
-    """The largest event time and the open-window counts left by batch ``batch_id - 1``."""
-    prev = f"batch_id={batch_id - 1}"
-    if batch_id == 0 or not _exists(spark, f"{root}/seen/{prev}"):
+    """The largest event time and the open-window counts left by batch ``batch_id - 1``.
+
+    Every batch leaves both; without them the open windows would be lost, so that is an error.
+    """
+    if batch_id == 0:
         return None, spark.createDataFrame([], board.counts_schema)
+    prev = f"batch_id={batch_id - 1}"
+    if not _exists(spark, f"{root}/seen/{prev}"):
+        raise FileNotFoundError(f"state of the previous batch is missing: {root}/seen/{prev}")
     seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen/{prev}").first()[0]
     open_path = f"{root}/merged/{prev}/closed=false"
     if not _exists(spark, open_path):

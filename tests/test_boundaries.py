@@ -206,6 +206,23 @@ def test_running_reduce_matches_fold(spark):
     assert got == expected
 
 
+def test_running_sums_do_not_depend_on_bucket_size(spark):
+    df = spark.range(1, 601).select(
+        F.col("id").alias("seq"), F.concat(F.lit("s"), F.col("id") % 3).alias("id"),
+        F.timestamp_seconds(F.lit(T0) + F.col("id")).alias("ts"),
+        F.when(F.col("id") == 400, 1e30).otherwise(20 + F.sin(F.col("id").cast("double"))).alias("temperature"))
+    results = []
+    for size in ("97", "300", "2000000"):
+        spark.conf.set("spark.eventlens.orderBucketRows", size)
+        try:
+            results.append(collect(sensors.running_reduce(df), "seq"))
+        finally:
+            spark.conf.unset("spark.eventlens.orderBucketRows")
+    assert results[0] == results[1] == results[2]
+    assert results[0][0][3] == df.where("seq = 1").first().temperature
+    assert results[0][399][3] == 1e30
+
+
 def test_top_n_ties_and_few_keys(spark):
     counts = spark.createDataFrame(
         [(dt.datetime(2025, 3, 3, 1), "/b", 5), (dt.datetime(2025, 3, 3, 1), "/a", 5),

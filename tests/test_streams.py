@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import items
@@ -134,3 +135,9 @@ def test_running_word_counts_upserted_into_a_hash(spark, small_dir, tmp_path):
     expected = {r["word"]: r["count"] for r in
                 words.word_count_hash_upsert(spark, small_dir).collect()}
     assert final == expected
+
+
+def test_leaderboard_refuses_to_go_on_without_its_state(spark, tmp_path, small_dir):
+    writer = boards.leaderboard_writer(boards.HOT_ITEMS, str(tmp_path / "board"))
+    with pytest.raises(FileNotFoundError, match="previous batch"):
+        writer(read_table(spark, small_dir, "behavior_log").limit(10), 1)
