@@ -129,9 +129,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start"))) \
         .withColumn("n_words", F.least("size", (F.col("block") + 1) * block_words - F.col("start")) - F.col("from_word"))
 
-    # Runs of slot numbers are dealt to tasks before they become single slots.
+    # Runs of slot numbers are dealt to tasks before they become single slots. The number of
+    # tasks is fixed: by their few bytes, adaptive execution would put all runs into one.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = sources.where("slots > 0").withColumn(
-        "run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {shard_slots}")))).repartition("source_no", "run")
+        "run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {shard_slots}")))) \
+        .repartition(tasks, "source_no", "run")
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * shard_slots, F.least("slots", (F.col("run") + 1) * shard_slots) - 1)))
     shards = F.greatest(F.lit(1), F.expr(f"total div {shard_slots}"))
@@ -141,7 +144,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         "source_no", turn.alias("turn"),
         F.pmod(F.xxhash64("source_no", "slot", F.lit(seed)), shards).alias("shard"),
         permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("source_no"), turn, F.lit(seed)).alias("block"))
-    takes = pieces.join(slots, ["source_no", "block"]) \
+    # Slots grow with the corpus, but are estimated by the few rows they come from: never broadcast them.
+    takes = pieces.join(slots.hint("merge"), ["source_no", "block"]) \
         .select("id", "shard", "source_no", "turn", "from_word", "n_words")
     return Mix(numbered.select("id", "source_no", "size"), sources, takes)
 
