@@ -36,7 +36,6 @@ ORDERED_SHINGLES = 1_000_000
 # Shingles found in fewer documents than this need no place in that order.
 COMMON_FROM = 8
 BLOCK_MEMBERS = 1024
-SKETCH_BITS = 1024
 # Size of the table that tells which texts to read again.
 SIEVE_BITS = 1 << 25
 
@@ -65,6 +64,26 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total ^ np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def _sketches(grams: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Per set, bits that tell whether an odd number of its shingles fall on them.
+
+    A sketch has the least power of two of bits, 64 or more, that is not below the set's size.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    ends = np.cumsum(words)
+    bit = np.repeat((ends - words) * 64, sizes) + (grams & np.repeat(words * 64 - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(bit, minlength=int(ends[-1]) * 64) & 1
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
+                                    pa.array(np.packbits(odd.astype(bool)).view(np.int64)))
+
+
+def sketch_distance(x: np.ndarray, y: np.ndarray) -> int:
+    """Bits in which two sketches differ, the longer one folded to the shorter one's length."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+
+
 def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles with their rank from rare to frequent, at most ``ORDERED_SHINGLES``.
 
@@ -118,9 +137,6 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
             if len(known):
                 at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 place = np.where(known[at] == grams, rank[at], 0)
-            bit = np.repeat(np.arange(len(sets)), sizes) * SKETCH_BITS + (grams % np.uint64(SKETCH_BITS)).astype(np.int64)
-            odd = np.bincount(bit, minlength=len(sets) * SKETCH_BITS) & 1
-            sketch = np.packbits(odd.astype(bool)).view(np.int64)
             prefixes, rare, start = [], [], 0
             for size in sizes:
                 own, where = grams[start:start + size], place[start:start + size]
@@ -134,9 +150,7 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
                                          pa.array(np.concatenate(prefixes).view(np.int64))),
-                pa.array(rare, pa.int32()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64)),
-                                         pa.array(sketch))],
+                pa.array(rare, pa.int32()), _sketches(grams, sizes)],
                 ["id", "n", "set", "prefix", "rare", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -175,8 +189,16 @@ def _links(pairs: DataFrame, docs: DataFrame, owners: DataFrame, n: int, percent
 
     Sketches go first. Each bit of a sketch tells whether an odd number of the
     set's shingles fall on it, so two sketches differ in no more bits than their
-    sets in shingles, and too many different bits rule a link out.
+    sets in shingles, and too many different bits rule a link out. They grow with
+    their sets, so that they also tell very long texts apart.
     """
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([sketch_distance(x.values.to_numpy(), y.values.to_numpy())
+                              for x, y in zip(batch.column("sa"), batch.column("sb"))], np.int64)
+            size = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * size))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -189,9 +211,7 @@ def _links(pairs: DataFrame, docs: DataFrame, owners: DataFrame, n: int, percent
 
     sizes = owners.select("set", "n", "sketch")
     both = pairs.join(sizes.toDF("a", "na", "sa"), "a").join(sizes.toDF("b", "nb", "sb"), "b")
-    apart = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + v)
-    close = (100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))
-    pairs = materialize(both.where(close).select("a", "b"), "pairs")
+    pairs = materialize(both.select("a", "b", "na", "nb", "sa", "sb").mapInArrow(near, "a long, b long"), "pairs")
     ends = pairs.select(F.col("a").alias("set")).unionByName(pairs.select(F.col("b").alias("set"))).distinct()
     sets = _whole_sets(docs, materialize(owners.select("set", "id").join(ends, "set"), "wanted"), n)
     joined = pairs.join(sets.select(F.col("set").alias("b"), F.col("grams").alias("gb")), "b") \
