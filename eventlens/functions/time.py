@@ -38,7 +38,7 @@ def us_to_timestamp(c: Column | str) -> Column:
 def floor_div(a: Column, b: int | Column) -> Column:
     """Integer division rounding toward minus infinity, exact for any sign."""
     b = b if isinstance(b, Column) else F.lit(int(b))
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def parse_log_time(c: Column | str) -> Column:

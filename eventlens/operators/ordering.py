@@ -24,14 +24,20 @@ from eventlens.functions.time import col_of, floor_div
 # ``spark.eventlens.orderBucketRows``.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 BUCKET_ROWS_CONF = "spark.eventlens.orderBucketRows"
-# Upper bound on the number of buckets, which bounds the broadcast carry table
-# (a few bytes per bucket).
+# Upper bound on the number of buckets that most rows fall into. There are at most
+# three times as many, which bounds the broadcast carry table (a few bytes per bucket).
 MAX_BUCKETS = 200_000
+# The share of rows between these ranks decides how wide buckets are, so that a few
+# values far away (one wrong clock) do not put all other rows into one bucket.
+INNER_RANKS = (0.001, 0.999)
 
 
 @dataclass(frozen=True)
 class OrderBuckets:
-    """Contiguous, equal-width ranges of one integer ordering column."""
+    """Contiguous, equal-width ranges of one integer ordering column.
+
+    The first and the last bucket also take all values below and above them.
+    """
 
     column: Column
     low: int
@@ -39,10 +45,9 @@ class OrderBuckets:
     count: int
 
     def bucket(self) -> Column:
-        return floor_div(self.column - F.lit(self.low), self.width)
-
-    def start_of(self, bucket: Column) -> Column:
-        return bucket * F.lit(self.width) + F.lit(self.low)
+        last = min(self.low + self.width * self.count - 1, (1 << 63) - 1)
+        inside = F.greatest(F.lit(self.low), F.least(F.lit(last), self.column))
+        return F.when(self.column.isNotNull(), floor_div(inside - F.lit(self.low), self.width))
 
 
 def bucket_rows(df: DataFrame, rows_per_bucket: int | None) -> int:
@@ -57,17 +62,26 @@ def order_buckets(df: DataFrame, order_col: Column | str,
     """Choose buckets over ``order_col`` (integer) from one pass of statistics."""
     rows_per_bucket = bucket_rows(df, rows_per_bucket)
     c = col_of(order_col)
-    stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    return buckets_from_stats(c, stats["lo"], stats["hi"], stats["n"], rows_per_bucket)
+    stats = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n"),
+                   F.percentile_approx(c, list(INNER_RANKS)).alias("inner")).first()
+    return buckets_from_stats(c, stats["lo"], stats["hi"], stats["n"], rows_per_bucket, stats["inner"])
 
 
-def buckets_from_stats(c: Column, lo, hi, n: int, rows_per_bucket: int) -> OrderBuckets:
-    """Buckets over ``c`` given its smallest and largest value and its row count."""
+def buckets_from_stats(c: Column, lo, hi, n: int, rows_per_bucket: int, inner=None) -> OrderBuckets:
+    """Buckets over ``c`` given its smallest and largest value and its row count.
+
+    ``inner`` holds the values between which nearly all rows lie, by default
+    the smallest and the largest.
+    """
     if lo is None:
         return OrderBuckets(c, 0, 1, 1)
     nb = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-    return OrderBuckets(c, int(lo), int(width), int(math.ceil((hi - lo + 1) / width)))
+    if nb == 1:
+        return OrderBuckets(c, int(lo), int(hi - lo + 1), 1)
+    first, last = inner or (lo, hi)
+    width = max(1, -(-(last - first + 1) // nb))
+    low = max(lo, first - nb * width)
+    return OrderBuckets(c, int(low), int(width), int(min(3 * nb, -(-(hi - low + 1) // width))))
 
 
 def max_before(df: DataFrame, order: list[str], value: Column | str, out: str,

@@ -15,8 +15,10 @@ from eventlens.functions.text import MODES, tokens
 from eventlens.functions.time import US_PER_S, timestamp_to_us, us_to_timestamp
 from eventlens.operators.scan import keyed_previous, keyed_scan
 from eventlens.operators.windows import window_agg
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, written
+from eventlens.sinks.topic import as_records
 from eventlens.sources.tables import read_table
+from eventlens.streaming.runs import upserted
 
 ARRIVAL_WINDOW_US, ARRIVAL_SLIDE_US = 5 * US_PER_S, 2 * US_PER_S
 SESSION_GAP_US = 30 * US_PER_S
@@ -147,20 +149,33 @@ def word_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(lines(spark, data_dir))
 
 
-def word_count_hash_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final state of the running-count hash: one field per space token with its total."""
-    return count_tokens(lines(spark, data_dir), "space")
+def word_count_hash_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert each space token's total into the table at ``store``; returns the table's rows.
+
+    ``sinks.keyvalue`` writes the same counts to a key-value server.
+    """
+    counts = count_tokens(lines(spark, data_dir), "space")
+    return upserted(counts, store or scratch_path(spark, "word-hash"), ["word"])
 
 
 def words_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per space token, value = the token, in (seq, position) order."""
-    return token_rows(lines(spark, data_dir), "space", token="value")
+    """Write one record per space token, its value in UTF-8, and return the records as read back.
+
+    ``sinks.topic`` publishes such records to a message broker.
+    """
+    tokens_out = token_rows(lines(spark, data_dir), "space", token="value")
+    records = written(tokens_out.withColumn("value", F.encode("value", "UTF-8")), "word-records")
+    return records.withColumn("value", F.decode("value", "UTF-8"))
 
 
 def word_count_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest record per key of the running-count topic: word as key, total as text."""
+    """Write one record per word with its total as text, and return the records as read back.
+
+    A key's latest record holds its total, so records that arrive twice do no harm.
+    """
     counts = count_tokens(lines(spark, data_dir), "space")
-    return counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
+    records = written(as_records(counts, "count", "word"), "word-count-records")
+    return records.select(*[F.decode(c, "UTF-8").alias(c) for c in ("key", "value")])
 
 
 # Equivalent SQL (DuckDB) for the same results, over views named after the tables.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for all date formatting and
 # parsing, adaptive execution for runtime re-planning (partition coalescing to
-# about 128 MB, skew-join splitting, broadcast conversion), Arrow for pandas
-# exchange, and min/max/count answered from Parquet footers where possible.
+# about 128 MB, skew-join splitting, broadcast conversion), and Arrow for pandas
+# exchange.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -83,6 +83,9 @@ def hash_batch_writer(key: str, value: str, hash_name: str, client_factory: Call
                     chunk = {}
             if chunk:
                 client.hset(hash_name, mapping=chunk)
+            close = getattr(client, "close", None)
+            if close:
+                close()
 
         rows.foreachPartition(write_partition)
 

@@ -45,6 +45,15 @@ def versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def upserted(df: DataFrame, path: str, keys: list[str], batch_id: int = 0) -> DataFrame:
+    """Upsert ``df`` into the table at ``path`` as one batch and return the table's current rows.
+
+    Repeating a batch under its id leaves the same table.
+    """
+    versioned_upsert(path)(df, batch_id)
+    return read_latest(df.sparkSession, path, keys).select(*df.columns)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current table of a versioned upsert folder: per key, the row of the largest batch id."""
     versions = spark.read.parquet(path)

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import tokens
+from eventlens.functions.time import floor_div
+from eventlens.operators.ordering import max_before, order_buckets
 from eventlens.plans import call_windows, calls, logins, orders, sensors, urls, words
 from eventlens.sources.ingest import parse_access_lines, parse_sensor_lines
 from tests.rows import collect, frame
@@ -223,6 +225,32 @@ def test_running_sums_do_not_depend_on_bucket_size(spark):
     assert results[0][399][3] == 1e30
 
 
+def test_far_values_leave_other_rows_in_buckets_of_the_intended_size(spark):
+    times = spark.range(4000).select(F.col("id").alias("seq"), (F.col("id") * 1000 + T0).alias("t"))
+    far = spark.createDataFrame([(4000, 4_000_000_000_000), (4001, -(1 << 62)), (4002, None)], "seq long, t long")
+    rows = times.unionByName(far)
+    buckets = order_buckets(rows, "t", 100)
+    filled = rows.groupBy(buckets.bucket().alias("b")).agg(F.count("*").alias("n"), F.min("t"), F.max("t")).collect()
+    assert max(r.n for r in filled) <= 200 and len(filled) <= 3 * 41 + 1
+    ranges = sorted((r.b, r[2], r[3]) for r in filled if r.b is not None)
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+    one, many = (max_before(rows.where("t is not null"), ["t", "seq"], "seq", "m", n) for n in (10_000, 100))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_floor_division_is_exact(spark):
+    values = [(1 << 62) + 1, -(1 << 62) - 1, -7, 7, 0, None]
+    got = spark.createDataFrame([(v,) for v in values], "v long").select(floor_div(F.col("v"), 3)).collect()
+    assert [r[0] for r in got] == [None if v is None else v // 3 for v in values]
+
+
+def test_repeated_upserts_leave_the_same_tables(spark, small_dir, tmp_path):
+    for job in (words.word_count_hash_upsert, sensors.sensor_latest_upsert):
+        store = str(tmp_path / job.__name__)
+        first = sorted(job(spark, small_dir, store).collect(), key=str)
+        assert first and sorted(job(spark, small_dir, store).collect(), key=str) == first
+
+
 def test_top_n_ties_and_few_keys(spark):
     counts = spark.createDataFrame(
         [(dt.datetime(2025, 3, 3, 1), "/b", 5), (dt.datetime(2025, 3, 3, 1), "/a", 5),
