@@ -1,10 +1,11 @@
 """Benchmark items that documents contain, word for word or edited.
 
-Runs of three words seed the search. Of each item only the rarer half of its
-runs serves, by how often the corpus has them: runs of everyday words would match
-anywhere, while a copied passage keeps some rare ones. Around the seeds, a
-local alignment of words (Smith-Waterman) measures how much of the item is there.
-The benchmark is searched in blocks of bounded size against all documents.
+Every run of three words of an item seeds the search, however common it is: in an
+edited copy, any of them may be the one that is left. Runs of everyday words match
+in many places, so a bound that no alignment can exceed first rules out the places
+that have too few of the item's words. At the others, a local alignment of words
+(Smith-Waterman) measures how much of the item is there. The benchmark is searched
+in blocks of bounded size against all documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.corpus import materialize, read_table, text_slices
-from eventlens.llm.textscan import ALNUM_WORDS, gram_hashes, scan_words
+from eventlens.llm.textscan import ALNUM_WORDS, Words, gram_hashes, mix, scan_words
 from eventlens.session import ship_package
 
 SEED_WORDS = 3
@@ -28,6 +29,8 @@ BLOCK_CHARS = 50_000_000
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 _PAIRS_AT_ONCE = 256
+# Seeds, and words around them, that are looked at in one go.
+_SEEDS_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -35,17 +38,24 @@ class Benchmark:
     """Items as word hashes, and their seeds sorted by hash: item and place in the item."""
 
     words: list[np.ndarray]
+    size: np.ndarray
     seed: np.ndarray
     item: np.ndarray
     place: np.ndarray
     sieve: np.ndarray
+    vocabulary: np.ndarray
 
     @staticmethod
-    def of(words: list[np.ndarray], seed: np.ndarray, item: np.ndarray, place: np.ndarray) -> Benchmark:
+    def of(words: Words) -> Benchmark:
+        seed, first = gram_hashes(words, SEED_WORDS)
+        item = words.row[first]
         order = np.argsort(seed, kind="stable")
         sieve = np.zeros(1 << 22, dtype=bool)
         sieve[seed >> np.uint64(42)] = True
-        return Benchmark(words, seed[order], item[order], place[order], sieve)
+        vocabulary = np.zeros(1 << max(16, (8 * len(words.hash)).bit_length()), dtype=bool)
+        vocabulary[_slot(words.row, words.hash, len(vocabulary))] = True
+        return Benchmark(np.split(words.hash, words.bounds[1:-1]), words.counts, seed[order], item[order],
+                         (first - words.bounds[item])[order], sieve, vocabulary)
 
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Which of the corpus's word runs are seeds; a small table sorts out most of them."""
@@ -53,6 +63,14 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.seed, grams[maybe]), len(self.seed) - 1)
         return maybe[self.seed[at] == grams[maybe]]
 
+    def may_hold(self, item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether each item has the word; sometimes also true if it has not."""
+        return self.vocabulary[_slot(item, word, len(self.vocabulary))]
+
+
+def _slot(item: np.ndarray, word: np.ndarray, slots: int) -> np.ndarray:
+    return mix(word + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(slots - 1)
+
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of each item with its passage, and where in the passage it ends.
@@ -82,24 +100,65 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _candidates(found: Benchmark, grams: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """``(row, item, least, greatest)``: where items would start in the batch's words, close hits as one."""
-    hit = found.hits(grams)
-    low = np.searchsorted(found.seed, grams[hit], side="left")
-    high = np.searchsorted(found.seed, grams[hit], side="right")
-    each = np.repeat(np.arange(len(hit)), high - low)
-    entry = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
-    at = first[hit[each]]
-    rows, items, starts = row[at], found.item[entry], at - found.place[entry]
-    order = np.lexsort((starts, items, rows))
-    rows, items, starts = rows[order], items[order], starts[order]
-    size = np.array([len(w) for w in found.words], np.int64)
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (items[1:] != items[:-1]) | (np.diff(starts) > size[items[1:]] // 4 + 2)
-    begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(order)) - 1
-    return np.stack([rows[begin], items[begin], starts[begin], starts[last]], axis=1) if len(order) \
-        else np.empty((0, 4), np.int64)
+def _pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a list so that the sizes in each piece add up to about ``limit``, or it is one entry."""
+    upto, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        end = max(at + 1, int(np.searchsorted(upto, upto[at] - sizes[at] + limit, side="right")))
+        yield slice(at, end)
+        at = end
+
+
+def _ramps(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``start, start + 1, ...`` of each size in one array, and which entry each number belongs to."""
+    each = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(each)) - (np.cumsum(size) - size - start)[each], each
+
+
+def _candidates(tests: Benchmark, text: Words, similarity: float) -> Iterator[np.ndarray]:
+    """``(row, item, start, end)``: the passages around seeds that may hold a copy of the item.
+
+    A copy with a seed lies around the place where the item would start, shifted by
+    no more words than a copy that is close enough can have inserted.
+    """
+    grams, first = gram_hashes(text, SEED_WORDS)
+    hit = tests.hits(grams)
+    low = np.searchsorted(tests.seed, grams[hit], side="left")
+    many = np.searchsorted(tests.seed, grams[hit], side="right") - low
+    row_of = text.row
+    for piece in _pieces(many, _SEEDS_AT_ONCE):
+        entry, each = _ramps(low[piece], many[piece])
+        at = first[hit[piece]][each]
+        rows, items, starts = row_of[at], tests.item[entry], at - tests.place[entry]
+        order = np.lexsort((starts, items, rows))
+        rows, items, starts = rows[order], items[order], starts[order]
+        size = tests.size[items]
+        stretch = starts // size
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (items[1:] != items[:-1]) | (stretch[1:] != stretch[:-1])
+        begin = np.flatnonzero(new)
+        last = np.append(begin[1:], len(order)) - 1
+        rows, items, size = rows[begin], items[begin], size[begin]
+        room = np.ceil(MATCH * (1 - similarity) / -GAP * size).astype(np.int64)
+        start = np.maximum(starts[begin] - room, text.bounds[rows])
+        end = np.minimum(starts[last] + size + room, text.bounds[rows + 1])
+        for some in _pieces(end - start, _SEEDS_AT_ONCE):
+            enough = _bound(tests, text, items[some], start[some], end[some]) >= similarity * MATCH * size[some]
+            yield np.stack([rows[some], items[some], start[some], end[some]], axis=1)[enough]
+
+
+def _bound(tests: Benchmark, text: Words, items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """What no alignment of an item with its passage can exceed.
+
+    Each word of the passage adds a match at best if the item has it, and else costs
+    a mismatch or a gap; the best stretch of the passage counts.
+    """
+    width = end - start
+    at, each = _ramps(start, width)
+    gain = np.where(tests.may_hold(items[each], text.hash[at]), MATCH, max(MISMATCH, GAP))
+    # Every passage lies below all earlier ones, so that the running minimum starts anew.
+    total = np.cumsum(gain) - each * (6 * MATCH * (int(width.max()) + 1))
+    return np.maximum.reduceat(total - np.minimum.accumulate(total - gain), np.cumsum(width) - width)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,7 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``similarity`` is the alignment's score over that of the whole item, at least
     the given one; the words of the document's best copy are ``from_word`` to
-    ``to_word`` (exclusive). Case and punctuation do not matter. Texts and
+    ``to_word`` (exclusive). Case and punctuation do not matter. A copy must have kept
+    three words in a row somewhere. Texts and
     items of fewer than three words, empty and null ones match nothing. Rows that repeat an id
     or an item are one document or item: the best copy counts.
     """
@@ -136,43 +196,17 @@ def _search(rows: DataFrame, items: DataFrame, similarity: float, id_kind: str,
     listed = items.toPandas()
     names = pa.array(listed["item"].tolist())
     words = scan_words(pa.array(listed["text"].tolist(), pa.string()), ALNUM_WORDS)
-    grams, first = gram_hashes(words, SEED_WORDS)
-    item = words.row[first]
-    place = first - words.bounds[item]
-    contents = np.split(words.hash, words.bounds[1:-1]) if len(listed) else []
-    if not len(grams):
+    if not len(gram_hashes(words, SEED_WORDS)[0]):
         return spark.createDataFrame([], f"id {id_kind}, item {item_kind}, similarity double, from_word long, to_word long")
-    everything = spark.sparkContext.broadcast(Benchmark.of(contents, grams, item, place))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            seen, _ = gram_hashes(scan_words(part.column("text"), ALNUM_WORDS), SEED_WORDS)
-            gram, n = np.unique(seen[everything.value.hits(seen)], return_counts=True)
-            yield pa.record_batch([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
-
-    # At most one row per seed of the block.
-    usage = rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    known, n = usage["gram"].to_numpy(np.int64).view(np.uint64), usage["n"].to_numpy(np.int64)
-    order = np.argsort(known)
-    at = np.minimum(np.searchsorted(known[order], grams), max(len(known) - 1, 0))
-    often = np.where(known[order][at] == grams, n[order][at], 0) if len(known) else np.zeros(len(grams), np.int64)
-    by_item = np.lexsort((place, often, item))
-    rank = np.empty(len(grams), np.int64)
-    rank[by_item] = np.arange(len(grams)) - np.searchsorted(item[by_item], item[by_item])
-    rare = rank < (np.bincount(item)[item] + 1) // 2
-    chosen = spark.sparkContext.broadcast(Benchmark.of(contents, grams[rare], item[rare], place[rare]))
+    shared = spark.sparkContext.broadcast(Benchmark.of(words))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tests = chosen.value
+        tests = shared.value
         for part in text_slices(batches, "text"):
             text = scan_words(part.column("text"), ALNUM_WORDS)
-            places = _candidates(tests, *gram_hashes(text, SEED_WORDS), text.row)
-            for at in range(0, len(places), _PAIRS_AT_ONCE):
-                row, own, least, most = places[at:at + _PAIRS_AT_ONCE].T
-                wanted = [tests.words[i] for i in own]
-                size = np.array([len(w) for w in wanted])
-                start = np.maximum(least - size // 4 - 2, text.bounds[row])
-                end = np.minimum(most + size + size // 4 + 2, text.bounds[row + 1])
+            for places, at in ((p, k) for p in _candidates(tests, text, similarity) for k in range(0, len(p), _PAIRS_AT_ONCE)):
+                row, own, start, end = places[at:at + _PAIRS_AT_ONCE].T
+                wanted, size = [tests.words[i] for i in own], tests.size[own]
                 passage = [text.hash[a:b] for a, b in zip(start, end)]
                 score, upto = align(wanted, passage)
                 close = np.flatnonzero(score >= similarity * MATCH * size)
