@@ -1,21 +1,21 @@
 """Scores of texts under a backoff language model learned from the corpus.
 
-The model is a weighted automaton over words. A state stands for the word just
-read, if it is frequent enough to have continuations of its own; the root
-stands for any other. An arc for a known pair of words carries its smoothed
-probability. For all other words a state's failure arc hands over to the root at
-a cost, and the root knows every word. One pass from left to right scores a
-text: each word's arc starts where the last word left the automaton.
-
-Word counts are too many to broadcast, so they come to the texts instead. Texts
-are cut into chunks of words and vocabulary; every chunk asks for the counts of its own
-words, in segments by hash range, and gets them back as arrays. A word appears
-once per chunk at most, which leaves no hot keys.
+The model is a weighted automaton over words. A state stands for the words just
+read: every run of up to ``ORDER - 1`` words that the corpus repeats has one, and the
+root stands for any other. An arc for a repeated longer run carries its smoothed
+probability. For all other words a state's failure arc hands over, at a cost, to
+the state of the run without its first word, and the root knows every word.
+
+Neither words nor runs are few enough to broadcast, so their counts come to the texts
+instead. Texts are cut into chunks; every chunk asks for the totals of its own
+words and runs, in segments by hash range, and gets them back as arrays. A run
+appears once per chunk at most, which leaves no hot keys. The states' failure
+costs are added up in a second exchange of the same kind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,152 +24,182 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.corpus import materialize, read_table, text_slices
-from eventlens.llm.textscan import scan_words
+from eventlens.llm.textscan import mix, scan_words
 from eventlens.session import ship_package
 
 # Text bytes per chunk.
 CHUNK_BYTES = 6 << 20
-# Vocabulary entries that one task adds up at once.
-SEGMENT_WORDS = 2_000_000
-# Words that make up this share of the text have a state: 4,000 words at most.
-STATE_SHARE = 1 / 4000
-# A pair of words seen less often has no arc.
-ARC_COUNT = 2
+# Words and runs that one task adds up at once.
+SEGMENT_KEYS = 2_000_000
+# Words in the longest runs that have an arc.
+ORDER = 3
+# A run seen less often has no state and no arc.
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 # The hash that stands for the end of a text; no word has it.
 END = np.uint64(0)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: pa.BinaryScalar, kind: type, n: int) -> np.ndarray:
+    size = n * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data.as_buffer(), decompressed_size=size, codec="zstd"), kind)
+
+
 @dataclass
-class Automaton:
-    """Arcs between words with a state, sorted by ``state << 32 | word``, and each state's failure cost.
+class Chunk:
+    """The words and runs of some texts.
 
-    States are numbered by their words' places in ``words`` (sorted hashes).
+    ``keys`` are the sorted hashes of all words (even) and longer runs (odd);
+    ``at[n - 1]`` has the place there of the run of ``n`` words that ends at each word, or
+    -1 where the text has begun later.
     """
 
-    words: np.ndarray
-    arc: np.ndarray
-    weight: np.ndarray
-    failure: np.ndarray
-
-    def state(self, hashes: np.ndarray) -> np.ndarray:
-        """The state each word leads to; -1 is the root."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def score(self, state: np.ndarray, root: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word, given all words' states and root weights in text order.
-
-        ``first`` marks words that start a text; they start from the root.
-        """
-        source = np.concatenate([[-1], state[:-1]])
-        source[first] = -1
-        out = root + np.where(source >= 0, self.failure[source], 0.0)
-        both = np.flatnonzero((source >= 0) & (state >= 0)) if len(self.arc) else np.empty(0, np.int64)
-        key = source[both] << 32 | state[both]
-        at = np.minimum(np.searchsorted(self.arc, key), len(self.arc) - 1)
-        known = self.arc[at] == key
-        # An arc's probability has two parts: its own, and what the failure path gives the word.
-        own = both[known]
-        out[own] = np.log10(self.weight[at[known]] + 10.0 ** out[own])
-        return out
+    size: np.ndarray
+    training: np.ndarray
+    keys: np.ndarray
+    at: list[np.ndarray]
+
+    @staticmethod
+    def of(size: np.ndarray, held_out: np.ndarray, word: np.ndarray) -> Chunk:
+        place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+        runs = [word]
+        for _ in range(1, ORDER):
+            before = np.concatenate([runs[-1][:1], runs[-1][:-1]])
+            runs.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | np.uint64(1))
+        inside = [place >= n for n in range(ORDER)]
+        keys, which = np.unique(np.concatenate([r[i] for r, i in zip(runs, inside)]), return_inverse=True)
+        at, done = [], 0
+        for i in inside:
+            own = np.full(len(word), -1, np.int64)
+            n = int(i.sum())
+            own[i] = which[done:done + n]
+            at.append(own)
+            done += n
+        return Chunk(size, ~np.repeat(held_out, size), keys, at)
+
+    @staticmethod
+    def read(batch: pa.RecordBatch, row: int) -> Chunk:
+        sizes, held_out, numbers, vocabulary = (batch.column(c)[row] for c in ("sizes", "held_out", "numbers", "vocabulary"))
+        size = np.frombuffer(sizes.as_buffer(), np.int64)
+        words = np.frombuffer(vocabulary.as_buffer(), np.uint64)
+        return Chunk.of(size, np.array(held_out.as_py(), bool), words[_unpack(numbers, np.int32, int(size.sum()))])
+
+    def seen(self) -> np.ndarray:
+        """How often the training texts have each key."""
+        return sum(np.bincount(at[self.training & (at >= 0)], minlength=len(self.keys)) for at in self.at).astype(float)
+
+    def steps(self, total: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length of run: the words read in a state, the states' keys, and the keys of the runs with the word."""
+        for shorter, longer in zip(self.at, self.at[1:]):
+            word = np.flatnonzero(longer >= 0)
+            word = word[total[shorter[word - 1]] >= LEAST_COUNT]
+            yield word, shorter[word - 1], longer[word]
+
+    def taken(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that are states here, and what these texts add to the discounted counts of their arcs."""
+        is_state, share = np.zeros(len(self.keys), bool), np.zeros(len(self.keys))
+        for word, state, run in self.steps(total):
+            is_state[state] = True
+            # An arc's discounted count is spread evenly over the places where training texts have it.
+            use = self.training[word] & (total[run] >= LEAST_COUNT)
+            share += np.bincount(state[use], weights=1 - DISCOUNT / total[run[use]], minlength=len(self.keys))
+        states = np.flatnonzero(is_state)
+        return states, share[states]
+
+    def chances(self, total: np.ndarray, taken: np.ndarray, everything: int) -> np.ndarray:
+        """The probability of each word after those before it, from the root to the longest state."""
+        chance = (total[self.at[0]] + 1) / everything
+        arcs = np.zeros(len(self.keys))
+        arcs[self.taken(total)[0]] = taken
+        for word, state, run in self.steps(total):
+            own = np.where(total[run] >= LEAST_COUNT, total[run] - DISCOUNT, 0.0)
+            chance[word] = (own + (total[state] - arcs[state]) * chance[word]) / total[state]
+        return chance
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers into their chunk's sorted vocabulary, with counts over training texts."""
+    """Texts as word numbers into their chunk's sorted vocabulary."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", CHUNK_BYTES):
             hashes, counts = [], []
             for piece in text_slices(iter([part]), "text"):
                 words = scan_words(piece.column("text"))
                 # every text ends with the end word
-                hashes.append(np.insert(np.maximum(words.hash, np.uint64(1)), words.bounds[1:], END))
+                even = np.maximum(words.hash & ~np.uint64(1), np.uint64(2))
+                hashes.append(np.insert(even, words.bounds[1:], END))
                 counts.append(words.counts + 1)
             size = np.concatenate(counts)
             vocabulary, number = np.unique(np.concatenate(hashes), return_inverse=True)
-            training = ~np.repeat(np.array(part.column("held_out").to_pylist(), bool), size)
-            seen = np.bincount(number[training], minlength=len(vocabulary))
+            held_out = np.array(part.column("held_out").to_pylist(), bool)
             yield pa.record_batch([
                 pa.array([part.column("id").to_pylist()], pa.list_(part.schema.field("id").type)),
-                pa.array([part.column("held_out").to_pylist()], pa.list_(pa.bool_())),
-                *[pa.array([a.tobytes()], pa.binary()) for a in (
-                    size.astype(np.int64), number.astype(np.int32), vocabulary, seen.astype(np.int64))],
-                pa.array([len(vocabulary)], pa.int64()), pa.array([int(seen.sum())], pa.int64())],
-                ["ids", "held_out", "sizes", "numbers", "vocabulary", "seen", "n_words", "n_training"])
+                pa.array([held_out.tolist()], pa.list_(pa.bool_())),
+                *[pa.array([a], pa.binary()) for a in (
+                    size.astype(np.int64).tobytes(), _pack(number.astype(np.int32)), vocabulary.tobytes())],
+                pa.array([len(vocabulary) + (ORDER - 1) * len(number)], pa.int64()), pa.array([int(size[~held_out].sum())], pa.int64())],
+                ["ids", "held_out", "sizes", "numbers", "vocabulary", "n_keys", "n_training"])
 
     kind = docs.schema["id"].dataType.simpleString()
     chunks = docs.mapInArrow(cut, f"ids array<{kind}>, held_out array<boolean>, sizes binary, numbers binary, "
-                             "vocabulary binary, seen binary, n_words long, n_training long")
+                             "vocabulary binary, n_keys long, n_training long")
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
 
-def _word_counts(chunks: DataFrame, least: float, segments: int) -> DataFrame:
-    """Each chunk's words' counts over all training texts, by segment of the hash range.
+def _exchange(chunks: DataFrame, question: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]],
+              segments: int, name: str) -> DataFrame:
+    """Each chunk's keys' totals over all chunks, by segment of the hash range.
 
-    Rows without a chunk hold a segment's number of distinct training words and
-    its words with at least ``least`` occurrences.
+    ``question`` gives a chunk's sorted keys and what it adds to each. Rows without a
+    chunk hold the number of words in a segment whose total is above 0.
     """
     width = (1 << 64) // segments + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, words, seen in zip(*(batch.column(c) for c in ("chunk", "vocabulary", "seen"))):
-                words, seen = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(seen.as_buffer(), np.int64)
-                cuts = np.searchsorted(words, np.array([s * width for s in range(segments)], np.uint64))
-                cuts = np.append(cuts, len(words))
+            for row in range(batch.num_rows):
+                keys, values = question(batch, row)
+                cuts = np.append(np.searchsorted(keys, np.array([s * width for s in range(segments)], np.uint64)), len(keys))
                 yield pa.record_batch([
-                    pa.array(np.arange(segments)), pa.array([chunk.as_py()] * segments),
-                    pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([seen[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["segment", "chunk", "words", "seen"])
+                    pa.array(np.arange(segments)), pa.array([batch.column("chunk")[row].as_py()] * segments),
+                    pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    pa.array([_pack(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                    ["segment", "chunk", "keys", "values"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w.as_buffer(), np.uint64) for w in table.column("words")]
-        seen = np.concatenate([np.frombuffer(s.as_buffer(), np.int32) for s in table.column("seen")])
-        every, which = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(which, weights=seen, minlength=len(every)).astype(np.int64)
-        answers = np.split(total[which], np.cumsum([len(w) for w in words])[:-1])
-        often = total >= max(least, 1)
-        frequent = np.stack([every[often].view(np.int64), total[often]])
+        table = table.sort_by("chunk")  # the same order of addition in every run
+        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")]
+        size = [len(k) for k in keys]
+        values = np.concatenate([_unpack(v, np.float64, n) for v, n in zip(table.column("values"), size)])
+        every, which = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(which, weights=values, minlength=len(every))
+        answers = np.split(total[which], np.cumsum(size)[:-1])
+        words = int(((total > 0) & (every & np.uint64(1) == 0)).sum())
         return pa.table({
-            "segment": [table.column("segment")[0].as_py()] * (len(words) + 1),
+            "segment": [table.column("segment")[0].as_py()] * (len(keys) + 1),
             "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
-            "counts": pa.array([*[a.tobytes() for a in answers], frequent.tobytes()], pa.binary()),
-            "distinct": pa.array([*[None] * len(words), int((total > 0).sum())], pa.int64())})
+            "size": pa.array([*size, words], pa.int64()),
+            "totals": pa.array([*map(_pack, answers), None], pa.binary())})
 
-    asked = chunks.select("chunk", "vocabulary", "seen") \
-        .mapInArrow(ask, "segment long, chunk long, words binary, seen binary")
+    asked = chunks.mapInArrow(ask, "segment long, chunk long, keys binary, values binary")
     return materialize(asked.groupBy("segment").applyInArrow(
-        add_up, "segment long, chunk long, counts binary, distinct long"), "word-counts")
+        add_up, "segment long, chunk long, size long, totals binary"), name)
 
 
-def _automaton(chunks: DataFrame, words: np.ndarray, count: np.ndarray) -> Automaton:
-    """Count pairs of words with states over all training texts, and smooth them by absolute discounting."""
-    model = Automaton(words, np.empty(0, np.int64), np.empty(0), np.zeros(len(words)))
-    if not len(words):
-        return model
+def _with_answers(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
+    """Chunks with the totals that the exchanges gave them, in the order of their keys."""
+    for k, answer in enumerate(answers):
+        answer = answer.where("chunk is not null").select("chunk", F.struct(F.lit(k).alias("k"), "segment", "size", "totals").alias("answer"))
+        every = answer if k == 0 else every.unionByName(answer)
+    return chunks.join(every.groupBy("chunk").agg(F.sort_array(F.collect_list("answer")).alias("answers")), "chunk")
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers, vocabulary, sizes, held_out in zip(
-                    *(batch.column(c) for c in ("numbers", "vocabulary", "sizes", "held_out"))):
-                state = model.state(np.frombuffer(vocabulary.as_buffer(), np.uint64))[
-                    np.frombuffer(numbers.as_buffer(), np.int32)]
-                size = np.frombuffer(sizes.as_buffer(), np.int64)
-                use = (state[:-1] >= 0) & (state[1:] >= 0) & ~np.repeat(np.array(held_out.as_py(), bool), size)[1:]
-                use[np.cumsum(size)[:-1] - 1] = False  # from one text to the next
-                key, n = np.unique(state[:-1][use] << 32 | state[1:][use], return_counts=True)
-                yield pa.record_batch([pa.array(key), pa.array(n)], ["arc", "n"])
-
-    # At most the square of the number of states.
-    arcs = chunks.select("numbers", "vocabulary", "sizes", "held_out").mapInArrow(pairs, "arc long, n long") \
-        .groupBy("arc").agg(F.sum("n").alias("n")).where(F.col("n") >= ARC_COUNT).toPandas().sort_values("arc")
-    arc, n = arcs["arc"].to_numpy(np.int64), arcs["n"].to_numpy(float)
-    weight = (n - DISCOUNT) / count[arc >> 32]
-    left = 1 - np.bincount(arc >> 32, weights=weight, minlength=len(words))
-    return Automaton(words, arc, weight, np.log10(left))
+
+def _answer(batch: pa.RecordBatch, row: int, k: int) -> np.ndarray:
+    return np.concatenate([_unpack(a["totals"], np.float64, a["size"].as_py())
+                           for a in batch.column("answers")[row] if a["k"].as_py() == k])
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,39 +217,41 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                        F.col(text_col).cast("string").alias("text"))
     chunks = _chunks(rows)
-    size, train_tokens = chunks.agg(F.sum("n_words"), F.sum("n_training")).first()
-    train_tokens = train_tokens or 0
-    counts = _word_counts(chunks, train_tokens * STATE_SHARE, 1 + (size or 0) // SEGMENT_WORDS)
-    totals = counts.where("chunk is null").select("distinct", "counts").collect()  # one small row per segment
-    vocabulary = sum(r["distinct"] for r in totals)
-    frequent = np.concatenate([np.frombuffer(r["counts"], np.int64).reshape(2, -1) for r in totals]
-                              or [np.empty((2, 0), np.int64)], axis=1)
-    order = np.argsort(frequent[0].view(np.uint64))
-    model = spark.sparkContext.broadcast(_automaton(chunks, frequent[0].view(np.uint64)[order], frequent[1][order]))
-    unit = np.log10(train_tokens + vocabulary + 1)
+    size, train_tokens = chunks.agg(F.sum("n_keys"), F.sum("n_training")).first()
+    train_tokens, segments = train_tokens or 0, 1 + (size or 0) // SEGMENT_KEYS
+    texts = chunks.select("chunk", "held_out", "sizes", "numbers", "vocabulary")
+
+    def occurrences(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+        chunk = Chunk.read(batch, row)
+        return chunk.keys, chunk.seen()
+
+    def arcs(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+        chunk = Chunk.read(batch, row)
+        states, share = chunk.taken(_answer(batch, row, 0))
+        return chunk.keys[states], share
+
+    counts = _exchange(texts, occurrences, segments, "run-counts")
+    taken = _exchange(_with_answers(texts, counts), arcs, segments, "arc-counts")
+    vocabulary = counts.where("chunk is null").agg(F.sum("size")).first()[0] or 0
+    everything = train_tokens + vocabulary + 1
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, held, sizes, numbers, words, answers = (batch.column(c)[row] for c in (
-                    "ids", "held_out", "sizes", "numbers", "vocabulary", "answers"))
-                size = np.frombuffer(sizes.as_buffer(), np.int64)
-                number = np.frombuffer(numbers.as_buffer(), np.int32)
-                count = np.concatenate([np.frombuffer(a["counts"].as_buffer(), np.int64) for a in answers])
-                first = np.cumsum(size) - size
-                root = (np.log10(count + 1.0) - unit)[number]
-                state = model.value.state(np.frombuffer(words.as_buffer(), np.uint64))[number]
-                score = model.value.score(state, root, first)
+                chunk, total = Chunk.read(batch, row), _answer(batch, row, 0)
+                first = np.cumsum(chunk.size) - chunk.size
+                count = total[chunk.at[0]]
+                score = np.log10(chunk.chances(total, _answer(batch, row, 1), everything))
                 yield pa.record_batch([
-                    ids.values, held.values, pa.array(size), pa.array(np.add.reduceat((count > 0)[number].astype(np.int64), first)),
-                    pa.array(np.full(len(size), train_tokens)), pa.array(np.add.reduceat(root, first)),
+                    batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(chunk.size),
+                    pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
+                    pa.array(np.full(len(first), train_tokens)),
+                    pa.array(np.add.reduceat(np.log10(count + 1) - np.log10(everything), first)),
                     pa.array(np.add.reduceat(score, first))],
                     ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = counts.where("chunk is not null").groupBy("chunk") \
-        .agg(F.sort_array(F.collect_list(F.struct("segment", "counts"))).alias("answers"))
     kind = rows.schema["id"].dataType.simpleString()
-    return chunks.join(answers, "chunk").select("ids", "held_out", "sizes", "numbers", "vocabulary", "answers") \
+    return _with_answers(chunks.select("chunk", "ids", "held_out", "sizes", "numbers", "vocabulary"), counts, taken) \
         .mapInArrow(traverse, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                     "base_score double, score double").withColumnRenamed("id", id_col)
 
