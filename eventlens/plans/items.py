@@ -152,42 +152,29 @@ FROM ranked GROUP BY window_end
 """
 
 
-# Items a frequent-items sketch tracks per pane; memory per sketch is bounded by it.
-SKETCH_ITEMS = 50_000
+def hot_items_approx_from(log: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
+    """Top ``n`` items per window from counts per 5-minute pane.
 
-
-def hot_items_approx_from(log: DataFrame, n: int = TOP_ITEMS,
-                          max_items: int = SKETCH_ITEMS) -> DataFrame:
-    """Top ``n`` items per window from mergeable frequent-items sketches.
-
-    Page views are summarised per 5-minute pane by a sketch of at most
-    ``max_items`` tracked items (map-side partial aggregation, so a busy pane
-    is spread over tasks); the 12 pane sketches of each window are merged and
-    the top ``n`` estimated. Memory is bounded by the sketch size however many
-    distinct items there are; counts are exact while a window has fewer
-    distinct items than the sketch tracks.
+    Every item is counted, however many there are: a sketch of bounded size may
+    miss the error bound once a window has more items than it tracks. Page views are
+    counted per item and pane first, so each window adds up 12 counts per item at
+    most; aggregation spills to disk where memory is short.
     """
-    views = log.where(is_page_view()).select(
-        "item_id", F.floor(F.col("event_time") / 300).cast("bigint").alias("__pane"))
-    panes = views.groupBy("__pane").agg(
-        F.expr(f"approx_top_k_accumulate(item_id, {max_items})").alias("__sketch"))
+    panes = log.where(is_page_view()).groupBy(
+        "item_id", F.floor(F.col("event_time") / 300).cast("bigint").alias("__pane")) \
+        .agg(F.count(F.lit(1)).alias("__views"))
     per_window = WINDOW_US // SLIDE_US
-    fanned = panes.select(
-        F.explode(F.sequence(F.col("__pane") + 1, F.col("__pane") + per_window)).alias("__end"),
-        "__sketch")
-    merged = fanned.groupBy("__end").agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(__sketch, {max_items}), {n})")
-        .alias("__top"))
-    return merged.select(
-        F.timestamp_seconds(F.col("__end") * 300).alias("window_end"),
-        F.posexplode("__top").alias("__pos", "__item")) \
-        .select("window_end", F.col("__item.item").alias("item_id"),
-                F.col("__item.count").cast("double").alias("views_estimate"),
-                (F.col("__pos") + 1).alias("rank"))
+    counts = panes.select(
+        "item_id", "__views",
+        F.explode(F.sequence(F.col("__pane") + 1, F.col("__pane") + per_window)).alias("__end")) \
+        .groupBy("__end", "item_id").agg(F.sum("__views").alias("views")) \
+        .select(F.timestamp_seconds(F.col("__end") * 300).alias("window_end"), "item_id", "views")
+    return ranked(counts, "item_id", n).select(
+        "window_end", "item_id", F.col("views").cast("double").alias("views_estimate"), "rank")
 
 
 def hot_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top 3 items per window, with memory bounded per 5-minute pane."""
+    """Top 3 items per window within the error bound, for any number of items."""
     return hot_items_approx_from(read_table(spark, data_dir, "behavior_log"))
 
 

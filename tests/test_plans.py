@@ -47,3 +47,14 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
     from eventlens.plans import items
     plan = items.hot_items_batch(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "Partial" in plan
+
+
+def test_hot_items_stay_within_bounds_among_very_many_items(spark):
+    from eventlens.plans import items
+
+    once = spark.range(600_000).selectExpr("id + 10 AS item_id")
+    hot = spark.range(60).selectExpr("CASE WHEN id < 30 THEN 1 WHEN id < 50 THEN 2 ELSE 3 END AS item_id")
+    log = once.unionByName(hot).selectExpr("item_id", "'pv' AS behavior", "3000L AS event_time")
+    found = items.hot_items_approx_from(log).collect()
+    assert len(found) == 36
+    assert {(r.rank, r.item_id, r.views_estimate) for r in found} == {(1, 1, 30.0), (2, 2, 20.0), (3, 3, 10.0)}
