@@ -47,9 +47,8 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "
             "tr": {"tr", "td", "th"}, "tbody": {"tr", "td", "th", "thead", "tbody"}, "tfoot": {"tr", "td", "th", "tbody"}}
 SPACES = {"br", "td", "th"}
 
-# Never part of an article, and what may wrap one.
+# Never part of an article.
 OUTSIDE = set("aside button canvas dialog footer menu nav noscript object search select svg template".split())
-WRAPPERS = {"form", "header"}
 ROLES = set("alert banner complementary contentinfo dialog form menu navigation search".split())
 REPLIES = set("comment comments disqus related replies reply respond".split())
 LABELS = set("ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs consent cookie "
