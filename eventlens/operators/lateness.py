@@ -18,12 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import US_PER_MS
+
 ON_TIME, LATE, REJECTED = 0, 1, 2
 
 
 def window_state(watermark_us: Column, window_end_us: Column, lateness_us: int) -> Column:
-    """``ON_TIME``, ``LATE`` (counted; the window fires again) or ``REJECTED``."""
-    last = window_end_us - F.lit(1)
+    """``ON_TIME``, ``LATE`` (counted; the window fires again) or ``REJECTED``.
+
+    Times are whole milliseconds, so a window's last instant is one millisecond before its end.
+    """
+    last = window_end_us - F.lit(US_PER_MS)
     return F.when(watermark_us.isNull() | (watermark_us < last), F.lit(ON_TIME)) \
         .when(watermark_us < last + F.lit(lateness_us), F.lit(LATE)) \
         .otherwise(F.lit(REJECTED))

@@ -182,7 +182,10 @@ def late_window_firings(df: DataFrame) -> DataFrame:
 
 
 def call_window_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_window_counts(calls(spark, data_dir))
+    """The last result of each window; every result, also those corrected later, is written."""
+    firings = written(late_window_firings(calls(spark, data_dir)), "window-firings")
+    return firings.groupBy("sid", "window_start", "window_end").agg(
+        F.max("call_count").alias("call_count"), F.max("firing").cast("bigint").alias("late_count"))
 
 
 def late_rows(df: DataFrame) -> DataFrame:
@@ -279,3 +282,18 @@ WITH b AS (SELECT *, {_ARRIVAL_MAX} - 2000 AS wm FROM station_calls)
 SELECT seq, sid, call_out, call_in, call_type, call_time, duration FROM b
 WHERE wm IS NOT NULL AND wm >= call_time // 5000 * 5000 + 10000 - 1 + 5000
 """
+
+# Every result of the windows above, with the longest successful call so far; later arrivals win ties.
+WINDOW_FIRINGS_SQL = f"""
+WITH b AS (SELECT *, {_ARRIVAL_MAX} - 2000 AS wm FROM station_calls),
+w AS (SELECT *, (call_time // 5000 - i) * 5000 AS ws FROM b, range(2) r(i)),
+s AS (SELECT *, CASE WHEN wm IS NULL OR wm < ws + 10000 - 1 THEN NULL ELSE seq END AS late_seq,
+             CASE WHEN call_type = 'success' THEN {{'duration': duration, 'seq': seq}} END AS l
+      FROM w WHERE wm IS NULL OR wm < ws + 10000 - 1 + 5000),
+g AS (SELECT sid, ws, late_seq, count(*) AS n, max(l) AS l FROM s GROUP BY sid, ws, late_seq),
+f AS (SELECT sid, ws, count(late_seq) OVER o AS firing, sum(n) OVER o AS call_count, max(l) OVER o AS l
+      FROM g WINDOW o AS (PARTITION BY sid, ws ORDER BY late_seq NULLS FIRST))
+SELECT sid, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       firing, CAST(call_count AS BIGINT) AS call_count, l.seq AS longest_seq, l.duration AS longest_duration
+FROM f
+"""

@@ -58,8 +58,13 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_stream_parts(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of ``folder`` (deliveries of one table) in the order they arrive."""
+                      max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream the files of ``folder`` (deliveries of one table) in the order they arrive.
+
+    Without ``max_files_per_trigger`` a micro-batch takes all that has arrived.
+    """
     ensure_utc(spark)
-    return spark.readStream.schema(SCHEMAS[name]) \
-        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

@@ -37,7 +37,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import kept_from_watermark, window_agg
 from eventlens.plans import items, urls
 from eventlens.sources.ingest import parse_access_lines
-from eventlens.streaming.runs import run_available
+from eventlens.streaming.runs import path_exists, run_available
 
 SEEN_SCHEMA = "max_time_us bigint"
 FINAL = "final"
@@ -88,12 +88,6 @@ HOT_URLS = Leaderboard("url", "string", _timed_requests, urls.WINDOW_US, urls.SL
                        urls.DISORDER_US, urls.TOP_URLS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _previous(spark: SparkSession, board: Leaderboard, root: str, batch_id: int):
     """The largest event time and the open-window counts left by batch ``batch_id - 1``.
 
@@ -102,11 +96,11 @@ def _previous(spark: SparkSession, board: Leaderboard, root: str, batch_id: int)
     if batch_id == 0:
         return None, spark.createDataFrame([], board.counts_schema)
     prev = f"batch_id={batch_id - 1}"
-    if not _exists(spark, f"{root}/seen/{prev}"):
+    if not path_exists(spark, f"{root}/seen/{prev}"):
         raise FileNotFoundError(f"state of the previous batch is missing: {root}/seen/{prev}")
     seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen/{prev}").first()[0]
     open_path = f"{root}/merged/{prev}/closed=false"
-    if not _exists(spark, open_path):
+    if not path_exists(spark, open_path):
         return seen, spark.createDataFrame([], board.counts_schema)
     return seen, spark.read.schema(board.counts_schema).parquet(open_path)
 
@@ -143,7 +137,7 @@ def leaderboard_writer(board: Leaderboard, root: str):
             .parquet(f"{root}/merged/batch_id={batch_id}")
         done = f"{root}/merged/batch_id={batch_id}/closed=true"
         ranked = board.rank(spark.read.schema(board.counts_schema).parquet(done)) \
-            if _exists(spark, done) else board.rank(spark.createDataFrame([], board.counts_schema))
+            if path_exists(spark, done) else board.rank(spark.createDataFrame([], board.counts_schema))
         ranked.write.mode("overwrite").parquet(f"{root}/ranked/batch_id={batch_id}")
         spark.createDataFrame([(new_max,)], SEEN_SCHEMA).write.mode("overwrite") \
             .parquet(f"{root}/seen/batch_id={batch_id}")
@@ -159,13 +153,13 @@ def run_leaderboard(board: Leaderboard, stream: DataFrame, root: str, checkpoint
 
 def finish(spark: SparkSession, board: Leaderboard, root: str) -> None:
     """End of a bounded input: rank every window still open."""
-    if not _exists(spark, f"{root}/seen"):
+    if not path_exists(spark, f"{root}/seen"):
         return
     last = spark.read.schema(f"{SEEN_SCHEMA}, batch_id int").parquet(f"{root}/seen") \
         .agg(F.max("batch_id")).first()[0]
     open_path = f"{root}/merged/batch_id={last}/closed=false"
     still_open = spark.read.schema(board.counts_schema).parquet(open_path) \
-        if _exists(spark, open_path) else spark.createDataFrame([], board.counts_schema)
+        if path_exists(spark, open_path) else spark.createDataFrame([], board.counts_schema)
     board.rank(still_open).write.mode("overwrite").parquet(f"{root}/ranked/batch_id={FINAL}")
 
 

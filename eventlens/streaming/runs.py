@@ -36,6 +36,12 @@ def run_available(stream: DataFrame, checkpoint: str,
     return query
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def versioned_upsert(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer storing each batch's changed rows under ``path/batch_id=N``."""
 

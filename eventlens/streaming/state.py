@@ -1,4 +1,4 @@
-"""Keyed state in a stream: per-callee intervals, failure pairs and timer-flushed bursts.
+"""Keyed state in a stream: per-callee intervals and failure pairs.
 
 ``applyInPandasWithState`` keeps one small state per key across
 micro-batches, checkpointed with the stream. Rows of a key can reach the
@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.session import ship_package
@@ -83,174 +82,3 @@ def fail_pairs_stream(events: DataFrame, fail: str = "fail", gap_s: int = 2,
     return events.select("seq", "user_id", "event_type", "event_time").groupBy("user_id") \
         .applyInPandasWithState(_fail_pairs(fail, gap_s, message), PAIR_SCHEMA, PAIR_STATE,
                                 "append", GroupStateTimeout.NoTimeout)
-
-
-BURST_SCHEMA = ("user_id long, flush_time long, first_fail_time long, last_fail_time long, "
-                "fail_count long")
-# Events not yet behind the watermark, the buffered failure times and the timers set.
-BURST_STATE = ("pending array<struct<t:long, seq:long, hit:boolean>>, buffer array<long>, "
-               "timers array<long>")
-
-
-def _replay(events: list[tuple[int, int, bool]], buffer: list[int], timers: list[int],
-            horizon: int, timer_s: int) -> tuple[list[tuple], list[int], list[int]]:
-    """Apply events and timers up to ``horizon`` (seconds) in time order.
-
-    A failure buffers its time and sets a timer ``timer_s`` later; another
-    event clears the buffer; a timer fires after every event at or before its
-    time, reporting the buffer when it holds more than one failure, and always
-    emptying it.
-    """
-    out = []
-    for t, _, hit in sorted(events):
-        for due in sorted(x for x in timers if x < t):
-            timers.remove(due)
-            if len(buffer) > 1:
-                out.append((due, min(buffer), max(buffer), len(buffer)))
-            buffer = []
-        if hit:
-            buffer.append(t)
-            timers.append(t + timer_s)
-        else:
-            buffer = []
-    for due in sorted(x for x in timers if x <= horizon):
-        timers.remove(due)
-        if len(buffer) > 1:
-            out.append((due, min(buffer), max(buffer), len(buffer)))
-        buffer = []
-    return out, buffer, timers
-
-
-def _bursts(fail: str, timer_s: int):
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, buffer, timers = [], [], []
-        if state.exists:
-            stored_pending, stored_buffer, stored_timers = state.get
-            pending = [(int(p["t"]), int(p["seq"]), bool(p["hit"])) for p in stored_pending]
-            buffer, timers = [int(x) for x in stored_buffer], [int(x) for x in stored_timers]
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                pending += [(t, s, k == fail) for t, s, k in
-                            zip(chunk["event_time"].tolist(), chunk["seq"].tolist(),
-                                chunk["event_type"].tolist())]
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        ready = [e for e in pending if e[0] <= watermark_s]
-        later = [e for e in pending if e[0] > watermark_s]
-        out, buffer, timers = _replay(ready, buffer, timers, watermark_s, timer_s)
-        if later or timers:
-            state.update(([{"t": t, "seq": s, "hit": h} for t, s, h in later], buffer, timers))
-            next_due = min([e[0] for e in later] + timers)
-            state.setTimeoutTimestamp(next_due * 1000 + 1)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame([(key[0], *o) for o in out],
-                               columns=["user_id", "flush_time", "first_fail_time",
-                                        "last_fail_time", "fail_count"], dtype="int64")
-
-    return fold
-
-
-def fail_bursts_stream(events: DataFrame, delay: str, fail: str = "fail",
-                       timer_s: int = 2) -> DataFrame:
-    """Failure bursts of a stream, flushed by event-time timers as the watermark passes them.
-
-    The watermark trails the largest event time by ``delay``; events later than
-    that are dropped by Spark, so with a delay covering the input's disorder the
-    result equals the batch job. Each user's state holds only its events not
-    yet behind the watermark, the buffered failures and the timers set.
-    """
-    ship_package(events.sparkSession)
-    timed = events.select("seq", "user_id", "event_type", "event_time",
-                          F.timestamp_seconds("event_time").alias("__ts")) \
-        .withWatermark("__ts", delay)
-    return timed.groupBy("user_id").applyInPandasWithState(
-        _bursts(fail, timer_s), BURST_SCHEMA, BURST_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-TIMEOUT_SCHEMA = ("order_id long, create_seq long, create_time long, pay_time long, "
-                  "result string")
-# Events not yet behind the watermark, and creations waiting for their first payment.
-TIMEOUT_STATE = ("pending array<struct<t:long, seq:long, kind:string>>, "
-                 "waiting array<struct<t:long, seq:long>>")
-
-
-def _settle(events: list[tuple[int, int, str]], waiting: list[tuple[int, int]], horizon: int,
-            deadline_s: int, create: str, pay: str):
-    """Apply events up to ``horizon`` in (time, seq) order.
-
-    A payment settles every creation waiting before it: paid when it came
-    less than ``deadline_s`` later, timed out otherwise. A creation still
-    waiting once ``horizon`` reaches its time plus ``deadline_s`` - 1 can only
-    be followed by a later payment, so it has timed out.
-    """
-    out = []
-    for t, seq, kind in sorted(events):
-        if kind == create:
-            waiting.append((t, seq))
-        elif kind == pay:
-            for ct, cs in waiting:
-                out.append((cs, ct, t if t - ct < deadline_s else None))
-            waiting = []
-    still = []
-    for ct, cs in waiting:
-        if horizon >= ct + deadline_s - 1:
-            out.append((cs, ct, None))
-        else:
-            still.append((ct, cs))
-    return out, still
-
-
-def _timeouts(create: str, pay: str, deadline_s: int, paid: str, timed_out: str):
-    def fold(key: tuple, chunks: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, waiting = [], []
-        if state.exists:
-            stored_pending, stored_waiting = state.get
-            pending = [(int(p["t"]), int(p["seq"]), p["kind"]) for p in stored_pending]
-            waiting = [(int(w["t"]), int(w["seq"])) for w in stored_waiting]
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                pending += [(t, s, k) for t, s, k in
-                            zip(chunk["event_time"].tolist(), chunk["seq"].tolist(),
-                                chunk["event_type"].tolist())
-                            if k == create or k == pay]
-        horizon = state.getCurrentWatermarkMs() // 1000
-        ready = [e for e in pending if e[0] <= horizon]
-        later = [e for e in pending if e[0] > horizon]
-        out, waiting = _settle(ready, waiting, horizon, deadline_s, create, pay)
-        if later or waiting:
-            state.update(([{"t": t, "seq": s, "kind": k} for t, s, k in later],
-                          [{"t": t, "seq": s} for t, s in waiting]))
-            due = [e[0] for e in later] + [t + deadline_s - 1 for t, _ in waiting]
-            state.setTimeoutTimestamp(min(due) * 1000 + 1)
-        else:
-            state.remove()
-        if out:
-            rows = [(key[0], cs, ct, pt, paid if pt is not None else timed_out)
-                    for cs, ct, pt in out]
-            frame = pd.DataFrame(rows, columns=["order_id", "create_seq", "create_time",
-                                                "pay_time", "result"])
-            yield frame.astype({"order_id": "int64", "create_seq": "int64",
-                                "create_time": "int64", "pay_time": "Int64"})
-
-    return fold
-
-
-def order_timeout_stream(events: DataFrame, delay: str, deadline_s: int = 900) -> DataFrame:
-    """Order creations classified paid or timed out as the watermark passes their deadline.
-
-    Each creation takes the first later payment of its order (time, then
-    ``seq``): paid within ``deadline_s``, otherwise timed out. The watermark
-    trails the largest event time by ``delay``; with a delay covering the
-    input's disorder the result equals the batch job.
-    """
-    ship_package(events.sparkSession)
-    timed = events.select("seq", "order_id", "event_type", "event_time",
-                          F.timestamp_seconds("event_time").alias("__ts")) \
-        .withWatermark("__ts", delay)
-    return timed.groupBy("order_id").applyInPandasWithState(
-        _timeouts("create", "pay", deadline_s, "order payed successfully", "order time out"),
-        TIMEOUT_SCHEMA, TIMEOUT_STATE, "append", GroupStateTimeout.EventTimeTimeout)

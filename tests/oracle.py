@@ -21,6 +21,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_over(tables: dict) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the given Spark DataFrames as its tables."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, df in tables.items():
+        con.register(name, df.toArrow())
+    return con
+
+
 def _value(v, digits: int):
     if v is None or v is pd.NaT or v is pd.NA:
         return None

@@ -1,7 +1,5 @@
 """Streaming forms with native watermarks and keyed state agree with the batch jobs."""
 
-import os
-
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -99,28 +97,6 @@ def test_fail_pairs_stream_equals_batch(spark, small_dir, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_fail_bursts_stream_with_timers_equals_batch(spark, small_dir, tmp_path):
-    from eventlens.plans import logins
-    from eventlens.streaming.state import fail_bursts_stream
-    events = read_table(spark, small_dir, "login_events")
-    inbox = str(tmp_path / "inbox")
-    deliver(spark, events, inbox, 3, 0, 3, str(tmp_path))
-    # A made-up event far in the future closes every timer of the real events.
-    closer = spark.createDataFrame([(2 ** 62, 2 ** 62, -1, None, None, "success", 4_000_000_000)],
-                                   SCHEMAS["login_events"])
-    closer.coalesce(1).write.parquet(str(tmp_path / "closer"))
-    part = [f for f in os.listdir(tmp_path / "closer") if f.endswith(".parquet")][0]
-    target = os.path.join(inbox, "d-999.parquet")
-    os.replace(os.path.join(tmp_path / "closer", part), target)
-    os.utime(target, (2_000_000, 2_000_000))
-    stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", 1) \
-        .parquet(inbox)
-    run_to_memory(fail_bursts_stream(stream, "3 hours"), "fail_bursts_stream_test")
-    got = spark.table("fail_bursts_stream_test")
-    expected = logins.fail_bursts(events)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
 def test_user_aggregate_and_table_function(spark, small_dir):
     from eventlens.operators.udfs import aggregate, table_function
     from eventlens.plans import words
@@ -161,25 +137,3 @@ def test_text_reader_and_keyed_records(spark, small_dir, tmp_path):
                for r in recs.collect()}
     expected = {r["key"]: r["value"] for r in words.word_count_to_topic(spark, small_dir).collect()}
     assert decoded == expected
-
-
-def test_order_timeout_stream_with_timers_equals_batch(spark, small_dir, tmp_path):
-    from eventlens.plans import orders
-    from eventlens.streaming.state import order_timeout_stream
-    events = read_table(spark, small_dir, "order_events")
-    inbox = str(tmp_path / "inbox")
-    deliver(spark, events, inbox, 3, 0, 3, str(tmp_path))
-    # A made-up event far in the future moves the watermark past every deadline.
-    closer = spark.createDataFrame([(2 ** 62, -1, "modify", 4_000_000_000)],
-                                   SCHEMAS["order_events"])
-    closer.coalesce(1).write.parquet(str(tmp_path / "closer"))
-    part = [f for f in os.listdir(tmp_path / "closer") if f.endswith(".parquet")][0]
-    target = os.path.join(inbox, "d-999.parquet")
-    os.replace(os.path.join(tmp_path / "closer", part), target)
-    os.utime(target, (2_000_000, 2_000_000))
-    stream = spark.readStream.schema(SCHEMAS["order_events"]).option("maxFilesPerTrigger", 1) \
-        .parquet(inbox)
-    run_to_memory(order_timeout_stream(stream, "5 hours"), "order_timeout_stream_test")
-    got = spark.table("order_timeout_stream_test")
-    expected = orders.timeouts(events)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
