@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import call_streams, call_windows, calls, items, logins, orders, sensors
-from eventlens.plans import topics, urls, words
+from eventlens.plans import billing, call_streams, call_windows, calls, items, logins, orders
+from eventlens.plans import sensors, shop, topics, urls, words
 from eventlens.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -24,6 +24,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items_report": items.hot_items_report,
     "hot_items_approx": items.hot_items_approx,
     "item_view_counts": items.item_view_counts,
+    "items_bought_together": shop.items_bought_together,
+    "purchase_funnel": shop.purchase_funnel,
+    "visitor_traffic_hourly": shop.visitor_traffic_hourly,
+    "station_peak_load": billing.station_peak_load,
+    "subscriber_statement": billing.subscriber_statement,
+    "payments_to_refund": orders.payments_to_refund,
     "hot_categories": items.hot_categories,
     "access_log_ingest": urls.access_log_ingest,
     "hot_urls": urls.hot_urls,

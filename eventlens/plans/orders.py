@@ -91,6 +91,23 @@ def order_timeout_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(order_events(spark, data_dir))
 
 
+def refunds(events: DataFrame) -> DataFrame:
+    """Payments that settle no order: the order was never created, or an earlier payment settled it.
+
+    Each order's summary is joined to its payments; a join splits an order with very many.
+    """
+    pay = F.col("event_type") == PAY
+    summary = events.where(pay | (F.col("event_type") == CREATE)).groupBy("order_id").agg(
+        F.bool_or(F.col("event_type") == CREATE).alias("created"), F.min(F.when(pay, F.struct("event_time", "seq"))).alias("first"))
+    reason = F.when(~F.col("created"), "no create").when(F.col("seq") != F.col("first.seq"), "already paid")
+    return events.where(pay).join(summary, "order_id").withColumn("reason", reason).where(F.col("reason").isNotNull()) \
+        .select("seq", "order_id", F.col("event_time").alias("pay_time"), "reason")
+
+
+def payments_to_refund(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds(order_events(spark, data_dir))
+
+
 # Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 _NEXT_PAY = """
 WITH e AS (
@@ -122,3 +139,11 @@ SELECT make_timestamp(create_time // 3600 * 3600 * 1000000) AS hour_start, count
        count(*) FILTER (WHERE paid) AS paid, count(*) FILTER (WHERE NOT paid) AS timed_out
 FROM c GROUP BY create_time // 3600
 """
+
+PAYMENTS_TO_REFUND_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, seq) AS n,
+                  order_id IN (SELECT order_id FROM order_events WHERE event_type = 'create') AS created
+           FROM order_events WHERE event_type = 'pay')
+SELECT seq, order_id, event_time AS pay_time, CASE WHEN created THEN 'already paid' ELSE 'no create' END AS reason
+FROM p WHERE n > 1 OR NOT created
+"""
