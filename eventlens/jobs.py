@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import billing, call_streams, call_windows, calls, items, logins, orders
-from eventlens.plans import sensors, shop, topics, urls, words
+from eventlens.plans import sensors, shop, topics, urls, warehouse, words
 from eventlens.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -70,6 +70,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sensor_latest_upsert": sensors.sensor_latest_upsert,
     "sensor_search_documents": sensors.sensor_search_documents,
     "sensor_top2_temperatures": sensors.sensor_top2_temperatures,
+    "sensor_expected_temperature": sensors.sensor_expected_temperature,
+    "warehouse_daily_load": warehouse.warehouse_daily_load,
     "login_fail_pairs": logins.login_fail_pairs,
     "login_fail_bursts": logins.login_fail_bursts,
     "login_fail_sequence": logins.login_fail_sequence,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import decode_utf8, is_utf8, tokens
 from eventlens.plans.sensors import window_min
-from eventlens.sources.ingest import parse_sensor_lines
+from eventlens.sources.ingest import Parsed, parse_sensor_lines
 from eventlens.sources.tables import read_table
 from eventlens.sources.topic import key_values_as_text, values_as_text
 
@@ -47,16 +47,19 @@ def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_word_count(records(spark, data_dir))
 
 
-def sensor_readings(recs: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
-    """Parsed readings of ``topic``; null, non-UTF-8 and malformed values set aside."""
-    valid = recs.where((F.col("topic") == topic) & F.col("value").isNotNull() & is_utf8("value"))
-    lines = valid.select(*ARRIVAL, decode_utf8("value").alias("line"))
-    return parse_sensor_lines(lines, keep=ARRIVAL).rows
+def sensor_records(recs: DataFrame, topic: str = SENSOR_TOPIC) -> Parsed:
+    """Parsed readings of ``topic``, and the records whose value is null, not UTF-8 or malformed.
+
+    A record set aside is known by its partition and offset; ``line`` is its text, null if it has none.
+    """
+    text = F.when(is_utf8("value"), decode_utf8("value"))
+    lines = recs.where(F.col("topic") == topic).select(*ARRIVAL, text.alias("line"))
+    return parse_sensor_lines(lines, keep=ARRIVAL)
 
 
 def sensor_window_min_from_topic(recs: DataFrame) -> DataFrame:
     """The sensor windowed minimum end to end from the topic, in arrival order."""
-    return window_min(sensor_readings(recs), order=ARRIVAL)
+    return window_min(sensor_records(recs).rows, order=ARRIVAL)
 
 
 def topic_sensor_window_min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Live jobs, stopped and restarted, against the same rules over all rows at once (rows made up for the tests)."""
 
+import datetime as dt
 import random
 
 import pytest
 
-from eventlens.plans import call_windows, logins, orders
+from eventlens.plans import call_windows, logins, orders, topics
 from eventlens.sources.tables import SCHEMAS, read_stream_parts
 from eventlens.streaming import alerts, station_monitor
+from eventlens.streaming.closing_windows import read_windows, run_windows, sensor_minimum
 from eventlens.streaming.corrections import read_corrected, run_corrections
 from tests.oracle import assert_same, duck_over
 from tests.rows import frame
@@ -89,3 +91,23 @@ def test_an_incident_of_a_busy_account_is_found_in_pieces(spark):
         assert_same(logins.attack_incidents(frame(spark, "login_events", rows)), db, logins.LOGIN_ATTACK_INCIDENTS_SQL)
     finally:
         spark.conf.unset("spark.eventlens.orderBucketRows")
+
+
+def test_sensor_minimum_reads_on_from_where_it_stopped(spark, tmp_path):
+    rng = random.Random(11)
+    rows, arrived = [], dt.datetime(2025, 3, 3)
+    for i in range(300):
+        reading = f"s{rng.randrange(3)}, {T0 + i - rng.choice([0, 0, 1, 2, 9, 40])}, {rng.randrange(400) / 10}"
+        value = rng.choice([reading.encode()] * 12 + [None, b"\xe4\xbd", b"s1; 5; 6", b""])
+        arrived += dt.timedelta(seconds=rng.choice([0, 1]))
+        rows.append(("sensor-readings" if i % 9 else "text-lines", rng.randrange(2), i, None, value, arrived))
+    cuts = [i for i in (40, 41, 200) if rows[i - 1][5] < rows[i][5]]
+    job = sensor_minimum()
+    out = run_in_parts(spark, "topic_records", rows, cuts, str(tmp_path), lambda *a: run_windows(job, *a))
+    found = read_windows(spark, job, out, ended=True).select("id", "window_start", "window_end", "min_temperature")
+    records = frame(spark, "topic_records", rows)
+    assert_same(found, duck_over({"topic_records": records}), topics.TOPIC_SENSOR_WINDOW_MIN_SQL)
+    readings = sum(r[0] == "sensor-readings" for r in rows)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() + topics.sensor_records(records).rows.count() == readings
+    assert read_windows(spark, job, out).count() < found.count()  # the last windows are still open
