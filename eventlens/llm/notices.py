@@ -24,19 +24,26 @@ from eventlens.session import ship_package
 # Phrases of whole words that are reported wherever they stand: words, label.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 
-# Short notices that are searched with errors (lower case): notice, label.
+# Short notices that are searched with errors (lower case): notice, label, and the word that tells it
+# from notices of other licenses. That word must stand in the text as it is.
 NOTICES = (
-    ("licensed under the apache license", "apache"),
-    ("under the terms of the mit license", "mit"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted, free of charge", "mit"),
-    ("redistribution and use in source and binary forms", "bsd"),
-    ("licensed under the gnu general public license", "gpl"),
-    ("gnu lesser general public license", "lgpl"),
-    ("mozilla public license", "mpl"),
-    ("creative commons attribution", "cc-by"),
-    ("licensed under cc by-nc", "cc-by-nc"),
-    ("all rights reserved", "reserved"),
+    ("licensed under the apache license", "apache", "apache"),
+    ("under the terms of the mit license", "mit", "mit"),
+    ("released under the mit license", "mit", "mit"),
+    ("permission is hereby granted, free of charge", "mit", "granted"),
+    ("under the terms of the bsd license", "bsd", "bsd"),
+    ("released under the bsd license", "bsd", "bsd"),
+    ("redistribution and use in source and binary forms", "bsd", "redistribution"),
+    ("under the terms of the gpl license", "gpl", "gpl"),
+    ("released under the gpl license", "gpl", "gpl"),
+    ("licensed under the gnu general public license", "gpl", "gnu"),
+    ("gnu lesser general public license", "lgpl", "lesser"),
+    ("mozilla public license", "mpl", "mozilla"),
+    ("creative commons attribution", "cc-by", "attribution"),
+    ("licensed under cc by-nc", "cc-by-nc", "nc"),
+    ("licensed under cc by-nd", "cc-by-nd", "nd"),
+    ("licensed under cc by-sa", "cc-by-sa", "sa"),
+    ("all rights reserved", "reserved", "reserved"),
 )
 # One error for so many characters of a notice.
 CHARS_PER_ERROR = 10
@@ -66,15 +73,23 @@ def _places(haystack: str | bytes, needle: str | bytes) -> list[int]:
     return out
 
 
-def find_notice(text: str, notice: str) -> list[tuple[int, int, int]]:
-    """``(start, end, errors)`` of every occurrence of ``notice`` in a lower-case text."""
+@lru_cache
+def _word(word: str) -> regex.Pattern:
+    return regex.compile(rf"(?<![a-z0-9]){word}(?![a-z0-9])")
+
+
+def find_notice(text: str, notice: str, telling: str) -> list[tuple[int, int, int]]:
+    """``(start, end, errors)`` of every occurrence of ``notice`` in a lower-case text.
+
+    The word ``telling`` must be free of errors.
+    """
     slack = allowed_errors(notice)
     starts = sorted({max(0, at - offset - slack) for offset, piece in pieces(notice) for at in _places(text, piece)})
     found, done = [], 0
     for start in starts:
         start = max(start, done)
         match = _pattern(notice).search(text, start, start + len(notice) + 3 * slack)
-        if match:
+        if match and _word(telling).search(text, *match.span()):
             found.append((match.start(), match.end(), sum(match.fuzzy_counts)))
             done = match.end()
     return found
@@ -110,12 +125,12 @@ def scan_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         phrases[row[at]].append({"label": label, "word": at - words.bounds[row[at]]})
             data = LOWER_ASCII[words.data].tobytes()
             notices: list[list] = [[] for _ in range(part.num_rows)]
-            for notice, label in NOTICES:
+            for notice, label, telling in NOTICES:
                 at = np.array([p for _, piece in pieces(notice) for p in _places(data, piece.encode())], np.int64)
                 for r in np.unique(np.searchsorted(words.offsets, at, side="right") - 1):
                     text = data[words.offsets[r]:words.offsets[r + 1]].decode()
                     notices[r] += [{"label": label, "start": a, "end": b, "errors": e, "size": len(notice)}
-                                   for a, b, e in find_notice(text, notice)]
+                                   for a, b, e in find_notice(text, notice, telling)]
             yield pa.record_batch([part.column("id"), pa.array(words.counts.astype(np.int64)),
                                    pa.array(phrases, place), pa.array(notices, span)],
                                   ["id", "n_words", "phrases", "notices"])

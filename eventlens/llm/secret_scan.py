@@ -67,7 +67,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .repartition("row")
     so_far = Window.partitionBy("row", "kind").orderBy("at")
     parts = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far)) \
-        .withColumn("start", F.col("end") - F.col("size")).where("kind is null or valid")
+        .withColumn("start", F.col("end") - F.col("size"))
+    # Of a text in which no part holds, the first one stays as the row without a span.
+    whole, first = Window.partitionBy("row"), Window.partitionBy("row").orderBy("kind", "at")
+    parts = parts.withColumn("holds", F.coalesce("valid", F.lit(False))) \
+        .withColumn("only", (F.row_number().over(first) == 1) & ~F.bool_or("holds").over(whole)).where("holds or only") \
+        .withColumns({c: F.when(F.col("holds"), F.col(c)) for c in ("kind", "start", "end", "value")})
 
     def role(name: str) -> Column:
         return F.col("kind").isin([i for i, k in enumerate(KINDS) if KINDS[k][2] == name])
@@ -75,7 +80,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     certain = F.col("kind") < len(CERTAIN)
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
     before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("row").orderBy("start").rangeBetween(0, Window.unboundedFollowing)
+    # From the end of the text on, so that the frame grows row by row.
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     has = {name: F.coalesce(F.max(role(name)).over(near), F.lit(False))
            for name in ("identifier", "secret", "endpoint")}
     covered = F.coalesce(F.max(F.when(certain, F.col("end"))).over(before) > F.col("start"), F.lit(False)) \
