@@ -76,9 +76,22 @@ def tokens(line: Column | str, mode: str) -> Column:
     raise ValueError(f"unknown tokenizer mode {mode!r}")
 
 
+# UTF-8 characters of two to four bytes, each byte read as one Latin-1 character.
+UTF8_CHARACTER = (r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+                  r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
 def decode_utf8(b: Column | str) -> Column:
-    """Bytes as text; each invalid UTF-8 sequence becomes U+FFFD; null stays null."""
-    return F.make_valid_utf8(col_of(b).cast("string"))
+    """Bytes as text; each byte that is not part of a UTF-8 character becomes U+FFFD; null stays null.
+
+    Only values that need it are repaired: in them, a mark on both sides tells a single
+    byte from the characters.
+    """
+    data = col_of(b)
+    marked = F.regexp_replace(F.decode(data, "ISO-8859-1"), f"({UTF8_CHARACTER})|([\\x80-\\xFF])", "$1\uFFFE$2\uFFFE")
+    repaired = F.regexp_replace(marked, "\uFFFE[\\x80-\\xFF]\uFFFE", "\u00EF\u00BF\u00BD")
+    repaired = F.decode(F.encode(F.replace(repaired, F.lit("\uFFFE"), F.lit("")), "ISO-8859-1"), "UTF-8")
+    return F.when(is_utf8(data), data.cast("string")).otherwise(repaired)
 
 
 def is_utf8(b: Column | str) -> Column:

@@ -14,7 +14,7 @@ from eventlens.functions.text import decode_utf8, is_utf8, tokens
 from eventlens.plans.sensors import window_min
 from eventlens.sources.ingest import Parsed, parse_sensor_lines
 from eventlens.sources.tables import read_table
-from eventlens.sources.topic import key_values_as_text, values_as_text
+from eventlens.sources.topic import key_values_as_text, read_topic, values_as_text
 
 SENSOR_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
@@ -25,9 +25,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records")
 
 
-def topic_values(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """Record values as text, for one topic or (by default) every topic read."""
-    return values_as_text(records(spark, data_dir), topic)
+def topic_values(spark: SparkSession, data_dir: str, topic: str | None = None, brokers: str | None = None) -> DataFrame:
+    """Record values as text, for one topic or (by default) every topic.
+
+    Records come from the saved ones in ``data_dir``, or from ``topic`` on ``brokers`` if these are given.
+    """
+    saved = records(spark, data_dir) if brokers is None else read_topic(spark, brokers, topic, stream=False)
+    return values_as_text(saved, topic)
 
 
 def topic_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

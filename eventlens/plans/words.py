@@ -16,7 +16,7 @@ from eventlens.functions.time import US_PER_S, timestamp_to_us, us_to_timestamp
 from eventlens.operators.scan import keyed_previous, keyed_scan
 from eventlens.operators.windows import window_agg
 from eventlens.session import scratch_path, written
-from eventlens.sinks.topic import as_records
+from eventlens.sinks.topic import as_records, write_topic
 from eventlens.sources.tables import read_table
 from eventlens.streaming.runs import upserted
 
@@ -158,13 +158,15 @@ def word_count_hash_upsert(spark: SparkSession, data_dir: str, store: str | None
     return upserted(counts, store or scratch_path(spark, "word-hash"), ["word"])
 
 
-def words_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one record per space token, its value in UTF-8, and return the records as read back.
+def words_to_topic(spark: SparkSession, data_dir: str, brokers: str | None = None, topic: str = "words") -> DataFrame:
+    """Write one record per space token, its value in UTF-8, and return the records as written.
 
-    ``sinks.topic`` publishes such records to a message broker.
+    With ``brokers`` (their addresses) the records are also published to ``topic``.
     """
     tokens_out = token_rows(lines(spark, data_dir), "space", token="value")
     records = written(tokens_out.withColumn("value", F.encode("value", "UTF-8")), "word-records")
+    if brokers:
+        write_topic(records.select("value"), brokers, topic)
     return records.withColumn("value", F.decode("value", "UTF-8"))
 
 

@@ -2,9 +2,12 @@
 
 import json
 import os
+import random
+import re
 
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import decode_utf8
 from eventlens.plans import calls, items, sensors, topics, words
 from eventlens.sinks.keyvalue import upsert_hash
 from eventlens.sinks.search import index_documents
@@ -31,6 +34,20 @@ class FakeStore:
                 f.write(f"{index}\t{d['sensor_id']}\t{d['timestamp']}\t{d['temperature']}\n")
 
 
+def by_bytes(data) -> str:
+    """UTF-8 text with U+FFFD for each single byte that is none."""
+    return re.sub("[\udc80-\udcff]", "\ufffd", bytes(data).decode("utf-8", "surrogateescape"))
+
+
+def test_every_byte_outside_a_character_is_replaced(spark):
+    rng = random.Random(1)
+    pieces = ["é".encode(), "中".encode(), "😀".encode(), b"a", b"\xe4\xbd", b"\xed\xa0\x80", b"\xff", b"\x80", b"\xf0\x9f", b"\xc0\xaf", b"\n", b"$1"]
+    values = [b"", None, b"\xe4\xbd", ("中é " * 20_000).encode() + b"\xff"] + \
+        [b"".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, b binary").select("i", decode_utf8("b").alias("t")).collect()
+    assert {r.i: r.t for r in rows} == {i: None if v is None else by_bytes(v) for i, v in enumerate(values)}
+
+
 def test_hash_upsert_keeps_latest_and_replays_cleanly(spark, small_dir, tmp_path):
     readings = sensors.readings(spark, small_dir)
     path = str(tmp_path / "hash.tsv")
@@ -68,8 +85,8 @@ def test_topic_decoding_matches_python(spark, odd_dir):
            topics.topic_key_values(spark, odd_dir).collect()}
     raw = read_table(spark, odd_dir, "topic_records").collect()
     for r in raw:
-        key = bytes(r["key"]).decode("utf-8", "replace") if r["key"] is not None else "null"
-        value = bytes(r["value"]).decode("utf-8", "replace") if r["value"] is not None else "null"
+        key = by_bytes(r["key"]) if r["key"] is not None else "null"
+        value = by_bytes(r["value"]) if r["value"] is not None else "null"
         assert got[(r["topic"], r["partition"], r["offset"])] == (key, value)
     values = {(r[0], r[1], r[2]): r[3] for r in topics.topic_values(spark, odd_dir).collect()}
     assert all(values[k] is None for k, r in
@@ -82,7 +99,7 @@ def test_topic_word_count_matches_python(spark, odd_dir):
     for r in read_table(spark, odd_dir, "topic_records").collect():
         if r["topic"] != "text-lines" or r["value"] is None:
             continue
-        text = bytes(r["value"]).decode("utf-8", "replace").lower()
+        text = by_bytes(r["value"]).lower()
         for tok in re.split(r"[^a-z0-9_]+", text):
             if tok:
                 counts[tok] = counts.get(tok, 0) + 1
