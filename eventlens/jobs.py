@@ -27,6 +27,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "items_bought_together": shop.items_bought_together,
     "purchase_funnel": shop.purchase_funnel,
     "visitor_traffic_hourly": shop.visitor_traffic_hourly,
+    "shop_visits": shop.shop_visits,
+    "sales_report": shop.sales_report,
+    "visitor_retention": shop.visitor_retention,
     "station_peak_load": billing.station_peak_load,
     "subscriber_statement": billing.subscriber_statement,
     "payments_to_refund": orders.payments_to_refund,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.patterns import first_following
 from eventlens.operators.routing import route
+from eventlens.operators.scan import keyed_previous, keyed_scan
 from eventlens.session import written
 from eventlens.sources.tables import read_table
 
@@ -108,6 +109,15 @@ def payments_to_refund(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds(order_events(spark, data_dir))
 
 
+def status_history(events: DataFrame) -> DataFrame:
+    """Each status an order has had: seq, order_id, status, valid_from, valid_to (null for the last one)."""
+    order = ["event_time", "seq"]
+    known = keyed_previous(events.select("order_id", "seq", "event_type", "event_time"), ["order_id"], order, {"before": "event_type"})
+    starts = known.where(F.col("before").isNull() | (F.col("before") != F.col("event_type")))
+    ended = keyed_scan(starts, ["order_id"], order, [("valid_to", "last", "event_time")], inclusive=False, descending=True)
+    return ended.select("seq", "order_id", F.col("event_type").alias("status"), F.col("event_time").alias("valid_from"), "valid_to")
+
+
 # Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 _NEXT_PAY = """
 WITH e AS (
@@ -147,3 +157,10 @@ WITH p AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_tim
 SELECT seq, order_id, event_time AS pay_time, CASE WHEN created THEN 'already paid' ELSE 'no create' END AS reason
 FROM p WHERE n > 1 OR NOT created
 """
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH e AS (SELECT *, lag(event_type) OVER (PARTITION BY order_id ORDER BY event_time, seq) AS before FROM order_events)
+SELECT seq, order_id, event_type AS status, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY order_id ORDER BY event_time, seq) AS valid_to
+FROM e WHERE before IS NULL OR before <> event_type
+"""

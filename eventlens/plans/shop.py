@@ -1,4 +1,4 @@
-"""Shop reports over the whole behaviour log: recommendations, the purchase funnel and traffic.
+"""Shop reports over the whole behaviour log: recommendations, funnel, traffic, visits, retention and sales.
 
 Behaviours are compared exactly once surrounding spaces are removed (``PV`` is no page
 view). Re-sent rows change nothing but the number of page views.
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_div
+from eventlens.operators.scan import keyed_previous, keyed_scan
 from eventlens.operators.together import most_together
 from eventlens.plans.items import is_page_view
 from eventlens.sources.tables import read_table
 
 PARTNERS = 3
+VISIT_GAP_S = 30 * 60
 HOUR_S, DAY_HOURS = 3_600, 24
 
 
@@ -71,6 +73,62 @@ def visitor_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_traffic(read_table(spark, data_dir, "behavior_log"))
 
 
+def visits(log: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
+    """Visits per user: a user's actions with at most ``gap_s`` seconds from one to the next.
+
+    Actions are scanned in time ranges that know the visit before them, so neither a
+    very busy user nor an endless visit fills one task.
+    """
+    action = ["event_time", "item_id", "category_id", "behavior"]
+    actions = log.select("user_id", *action).distinct()
+    known = keyed_previous(actions, ["user_id"], action, {"before": "event_time"})
+    begins = F.col("before").isNull() | (F.col("event_time") - F.col("before") > gap_s)
+    numbered = keyed_scan(known, ["user_id"], action, [("visit", "count", F.when(begins, 1))])
+    items = numbered.groupBy("user_id", "visit", "item_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("n"),
+        F.bool_or(F.trim("behavior") == "buy").alias("bought"))
+    return items.groupBy("user_id", "visit").agg(
+        F.timestamp_seconds(F.min("first")).alias("visit_start"), F.timestamp_seconds(F.max("last")).alias("visit_end"),
+        F.sum("n").alias("actions"), F.count("*").alias("items"), F.bool_or("bought").alias("bought")).drop("visit")
+
+
+def shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits(read_table(spark, data_dir, "behavior_log"))
+
+
+def sales(log: DataFrame) -> DataFrame:
+    """Purchases and distinct buyers per day and category, per day, per category and in all.
+
+    A buyer is one row per group before groups are counted, so no task holds the buyers of a whole group.
+    """
+    bought = log.where(F.trim("behavior") == "buy").select("user_id", "item_id", "category_id", "behavior", "event_time").distinct()
+    day, category = F.to_date(F.timestamp_seconds("event_time")), F.col("category_id")
+    levels = [("day and category", day, category), ("day", day, None), ("category", None, category), ("all", None, None)]
+    groups = F.array(*[F.struct(F.lit(name).alias("level"), (F.lit(None).cast("date") if d is None else d).alias("day"),
+                                (F.lit(None).cast("int") if c is None else c).alias("category_id")) for name, d, c in levels])
+    buyers = bought.select("user_id", F.explode(groups).alias("g")).groupBy("g.level", "g.day", "g.category_id", "user_id") \
+        .agg(F.count("*").alias("n"))
+    return buyers.groupBy("level", "day", "category_id").agg(F.sum("n").alias("purchases"), F.count("*").alias("buyers"))
+
+
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales(read_table(spark, data_dir, "behavior_log"))
+
+
+def retention(log: DataFrame) -> DataFrame:
+    """For users first seen on the same day, how many are active on each later day."""
+    day = F.to_date(F.timestamp_seconds("event_time"))
+    users = log.groupBy("user_id").agg(F.min(day).alias("cohort_day"), F.collect_set(day).alias("days"))  # a day is in the set once
+    active = users.select("cohort_day", F.explode("days").alias("day")).groupBy(
+        "cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count("*").alias("users"))
+    everyone = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_users", everyone)
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention(read_table(spark, data_dir, "behavior_log"))
+
+
 # Equivalent SQL (DuckDB) for the same results, over views named after the tables.
 ITEMS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE trim(behavior, ' ') = 'buy'),
@@ -98,3 +156,28 @@ SELECT make_timestamp(h * 3600 * 1000000) AS hour_start, count(*) AS views, coun
        count(DISTINCT user_id) FILTER (WHERE h = first) AS new_visitors
 FROM v GROUP BY h
 """
+
+SHOP_VISITS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, item_id, category_id, behavior, event_time AS t FROM behavior_log),
+b AS (SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t) AS before FROM a),
+v AS (SELECT *, sum(CASE WHEN t - before <= 1800 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM b)
+SELECT user_id, make_timestamp(min(t) * 1000000) AS visit_start, make_timestamp(max(t) * 1000000) AS visit_end, count(*) AS actions,
+       count(DISTINCT item_id) AS items, bool_or(trim(behavior, ' ') = 'buy') AS bought
+FROM v GROUP BY user_id, visit
+"""
+
+SALES_REPORT_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, category_id, behavior, event_time, CAST(make_timestamp(event_time * 1000000) AS DATE) AS day
+           FROM behavior_log WHERE trim(behavior, ' ') = 'buy')
+SELECT CASE grouping(day, category_id) WHEN 0 THEN 'day and category' WHEN 1 THEN 'day' WHEN 2 THEN 'category' ELSE 'all' END AS level,
+       day, category_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers
+FROM b GROUP BY GROUPING SETS ((day, category_id), (day), (category_id), ()) HAVING count(*) > 0
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, event_time // 86400 AS d FROM behavior_log),
+c AS (SELECT *, min(d) OVER (PARTITION BY user_id) AS first FROM a)
+SELECT CAST(make_timestamp(first * 86400 * 1000000) AS DATE) AS cohort_day, CAST(d - first AS INTEGER) AS days_later, count(*) AS users,
+       (SELECT count(DISTINCT user_id) FROM c o WHERE o.first = c.first) AS cohort_users
+FROM c GROUP BY first, d
+"""

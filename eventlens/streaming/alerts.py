@@ -1,4 +1,4 @@
-"""Sign-in and order alerts as streams that correct themselves when late events arrive."""
+"""Sign-in and order alerts, and order histories, as streams that correct themselves when late events arrive."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ ATTACK_INCIDENTS = Correction(
     "user_name string, first_event_id bigint, start_time bigint, end_time bigint, failures bigint, broke_in boolean",
     result_time="start_time", days=False, once="event_id")
 
+# A batch that is loaded again, also under another number, brings no new events.
+ORDER_HISTORY = Correction(
+    orders.status_history, "order_id", SCHEMAS["order_events"],
+    "seq bigint, order_id bigint, status string, valid_from bigint, valid_to bigint", result_time="valid_from", days=False, once="seq")
+
 
 def due_timeouts(spark: SparkSession, root: str, deadline_s: int = orders.DEADLINE_S) -> DataFrame:
     """The order alerts to act on now: paid orders, and unpaid ones whose deadline has passed.

@@ -65,10 +65,11 @@ def correction_writer(job: Correction, root: str):
         batch = batch.where(F.col(job.key).isNotNull())
         history = _read(spark, f"{root}/{EVENTS}", job.event_schema, day=True) if batch_id else None
         if job.once:
-            first = batch.groupBy(job.once).agg(F.min("seq").alias("seq"))
+            batch = batch.dropDuplicates(["seq"])
+            first = batch.groupBy(F.col(job.once).alias("same")).agg(F.min("seq").alias("seq"))
             if history is not None:
-                known = history.where(F.col(BATCH) < batch_id).select(job.once)
-                first = first.join(known, job.once, "left_anti")
+                known = history.where(F.col(BATCH) < batch_id).select(F.col(job.once).alias("same"))
+                first = first.join(known, "same", "left_anti")
             batch = batch.join(first.select("seq"), "seq", "left_semi")
         batch.withColumn(DAY, job.day(job.event_time)).write.mode("overwrite").partitionBy(DAY) \
             .parquet(f"{root}/{EVENTS}/{BATCH}={batch_id}")
@@ -102,7 +103,7 @@ def read_corrected(spark: SparkSession, job: Correction, root: str) -> DataFrame
     results = _read(spark, f"{root}/{RESULTS}", job.result_schema, day=True)
     latest = spark.read.schema(f"{_field(job)}, {DAY} int, {BATCH} int").parquet(f"{root}/{RENEWED}") \
         .groupBy(job.key, DAY).agg(F.max(BATCH).alias(BATCH))
-    return results.join(latest, [job.key, DAY, BATCH], "left_semi").drop(BATCH, DAY)
+    return results.join(latest, [job.key, DAY, BATCH], "left_semi").select(*[c for c in results.columns if c not in (BATCH, DAY)])
 
 
 def _field(job: Correction) -> str:

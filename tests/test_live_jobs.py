@@ -57,6 +57,14 @@ def test_order_alerts_count_a_payment_a_day_late_and_survive_a_wrong_clock(spark
     assert_same(found, duck_over({"order_events": frame(spark, "order_events", rows)}), orders.ORDER_TIMEOUT_SQL)
 
 
+def test_order_history_is_corrected_and_ignores_a_batch_loaded_again(spark, tmp_path):
+    rng = random.Random(14)
+    rows = [(seq, rng.randrange(12), rng.choice(["create", "pay", "modify"]), T0 + rng.randrange(50) * 10_000) for seq in range(200)]
+    out = run_in_parts(spark, "order_events", rows + rows[40:90], [90, 200], str(tmp_path), lambda *a: run_corrections(alerts.ORDER_HISTORY, *a))
+    assert_same(read_corrected(spark, alerts.ORDER_HISTORY, out), duck_over({"order_events": frame(spark, "order_events", rows)}),
+                orders.ORDER_STATUS_HISTORY_SQL)
+
+
 def test_unpaid_orders_are_reported_once_their_deadline_has_passed(spark, tmp_path):
     rows = [(1, 1, "create", T0), (2, 2, "create", T0 + 100), (3, 3, "create", T0 + 880), (4, 3, "pay", T0 + 900)]
     out = run_in_parts(spark, "order_events", rows, [], str(tmp_path), lambda *a: run_corrections(alerts.ORDER_TIMEOUTS, *a))

@@ -58,3 +58,15 @@ def test_only_the_first_payment_of_a_created_order_settles_it(spark):
     rows = [(1, 1, "pay", T0 + 5), (2, 1, "create", T0 + 9), (3, 1, "pay", T0 + 5), (4, 1, "pay", T0), (5, 2, "pay", T0), (6, 3, "create", T0)]
     found = orders.refunds(frame(spark, "order_events", rows)).orderBy("seq").collect()
     assert [tuple(r) for r in found] == [(1, 1, T0 + 5, "already paid"), (3, 1, T0 + 5, "already paid"), (5, 2, T0, "no create")]
+
+
+def test_visits_sales_and_retention_of_a_busy_user(spark, small_buckets):
+    rng = random.Random(21)
+    rows = [(seq, rng.choice([1, 1, 1, 2, 3, 4]), rng.randrange(5), rng.choice([1, None]), rng.choice(["pv", "buy", " buy", "Buy"]),
+             T0 + rng.randrange(3) * 86_400 + rng.randrange(40) * 900) for seq in range(500)]
+    rows += [(1000 + i, 5, 1, 1, "pv", T0 + t) for i, t in enumerate([0, 1_800, 3_601])]
+    log = frame(spark, "behavior_log", rows)
+    db = duck_over({"behavior_log": log})
+    assert_same(shop.visits(log), db, shop.SHOP_VISITS_SQL)
+    assert_same(shop.sales(log), db, shop.SALES_REPORT_SQL)
+    assert_same(shop.retention(log), db, shop.VISITOR_RETENTION_SQL)
