@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import billing, call_streams, call_windows, calls, items, logins, orders
-from eventlens.plans import sensors, shop, topics, urls, warehouse, words
+from eventlens.plans import account_security, billing, call_streams, call_windows, calls, delays, items
+from eventlens.plans import logins, orders, sensors, shop, topics, urls, warehouse, words
 from eventlens.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -74,10 +74,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sensor_search_documents": sensors.sensor_search_documents,
     "sensor_top2_temperatures": sensors.sensor_top2_temperatures,
     "sensor_expected_temperature": sensors.sensor_expected_temperature,
+    "sensor_hourly_series": sensors.sensor_hourly_series,
+    "stream_delay_report": delays.stream_delay_report,
     "warehouse_daily_load": warehouse.warehouse_daily_load,
     "login_fail_pairs": logins.login_fail_pairs,
     "login_fail_bursts": logins.login_fail_bursts,
     "login_fail_sequence": logins.login_fail_sequence,
+    "login_attack_sources": account_security.login_attack_sources,
+    "login_risk_scores": account_security.login_risk_scores,
+    "account_rings": account_security.account_rings,
     "order_timeout": orders.order_timeout,
     "order_pay_match": orders.order_pay_match,
     "order_timeout_hourly": orders.order_timeout_hourly,

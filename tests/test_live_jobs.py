@@ -5,9 +5,9 @@ import random
 
 import pytest
 
-from eventlens.plans import call_windows, logins, orders, topics
+from eventlens.plans import call_windows, logins, orders, sensors, topics
 from eventlens.sources.tables import SCHEMAS, read_stream_parts
-from eventlens.streaming import alerts, station_monitor
+from eventlens.streaming import alerts, silences, station_monitor
 from eventlens.streaming.closing_windows import read_windows, run_windows, sensor_minimum
 from eventlens.streaming.corrections import read_corrected, run_corrections
 from tests.oracle import assert_same, duck_over
@@ -119,3 +119,26 @@ def test_sensor_minimum_reads_on_from_where_it_stopped(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/rejects")
     assert rejects.count() + topics.sensor_records(records).rows.count() == readings
     assert read_windows(spark, job, out).count() < found.count()  # the last windows are still open
+
+
+@pytest.mark.parametrize("cuts", [[], [1, 60, 61, 150]])
+def test_silence_alarms_do_not_depend_on_batches(spark, tmp_path, cuts):
+    rng = random.Random(21)
+    rows = []
+    for seq in range(240):
+        late = rng.choice([0, 0, 0, 3_600, 9_000, 90_000])
+        rows.append((seq, f"s{rng.choice([1, 1, 1, 2, 3])}, {T0 + seq * 1_200 - late}, 20.5" if seq % 17 else "s1; broken"))
+    rows += [(240, f"edge, {T0}, 1"), (241, f"edge, {T0 + 3_600}, 1"), (242, f"edge, {T0 + 7_201}, 1")]
+    out = run_in_parts(spark, "sensor_lines", rows, cuts, str(tmp_path), silences.run_alarms)
+    db = duck_over({"sensor_lines": frame(spark, "sensor_lines", rows)})
+    assert_same(silences.read_alarms(spark, out), db, sensors.SENSOR_SILENCE_ALARMS_SQL)
+
+
+def test_a_silence_is_reported_while_it_lasts_and_withdrawn_by_a_late_reading(spark, tmp_path):
+    rows = [(1, f"a, {T0}, 1"), (2, f"b, {T0 + 5_000}, 1"),  # a is silent
+            (3, f"a, {T0 + 6_000}, 1"),  # a is back
+            (4, f"a, {T0 + 3_000}, 1")]  # it had only been late
+    out = run_in_parts(spark, "sensor_lines", rows, [2, 3], str(tmp_path), silences.run_alarms)
+    notices = silences.read_notices(spark, out).where("id = 'a'").orderBy("batch_id").collect()
+    assert [(r["resumed_at"] is not None, r["withdrawn"]) for r in notices] == [(False, False), (True, False), (True, True)]
+    assert silences.read_alarms(spark, out).count() == 0
