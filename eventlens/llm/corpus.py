@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventlens.llm.textscan import text_bytes
 from eventlens.session import scratch_path
@@ -31,6 +33,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` that tells its rows apart, whatever their ids.
+
+    The number follows from a row's file and place there: it is the same each time the table is
+    read, and no text moves. A table that does not come from Parquet files is written first.
+    """
+    try:
+        located = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:
+        return numbered(materialize(docs, "rows"))
+    # One row per file.
+    files = located.select("_file").distinct() \
+        .withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    return located.join(F.broadcast(files), "_file") \
+        .select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_index")).alias(ROW))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``limit`` bytes of text, or one row."""

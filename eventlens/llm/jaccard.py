@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.components import connected_components
 from eventlens.llm.corpus import materialize, read_table, text_slices
 from eventlens.llm.textscan import Words, gram_hashes, mix, scan_words
+from eventlens.operators.components import connected_components
 from eventlens.session import ship_package
 
 # Shingles whose frequencies are broadcast to order the sets (16 bytes each). More
@@ -321,7 +321,7 @@ def _undecided(shared: DataFrame, hubs: DataFrame, groups: DataFrame, percent: i
         (m["component"] != F.col("ycomponent"))
         & _may_link(percent, F.col("yn"), m["n"], F.col("yopen"), m["open"])))) \
         .withColumn("list", F.transform("list", lambda m: m["set"])).where(F.size("list") > 0)
-    found = found.groupBy("y", "block").agg(F.array_distinct(F.flatten(F.collect_list("list"))).alias("list"))
+    # Each task drops the pairs it has already, so a set that is in many lists is never gathered.
     pairs = found.select("y", F.explode("list").alias("x"))
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 

@@ -151,21 +151,27 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
 
 def mixed_texts(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mix as documents: ``docs`` with each text cut to the words taken, once for every turn.
+    """The mix as documents: a row of ``docs`` for each unbroken run of words taken from its text.
 
-    A document all of whose blocks are taken comes whole, from its first word on.
+    Neighbouring blocks of a turn join into one run, so words that were apart in the text never
+    meet. A document all of whose blocks are taken comes whole, from its first word on, once
+    for every turn. Rows that repeat an id are each cut where their common document is.
     """
-    parts = mix.takes.groupBy(F.col("id").alias("taken_id"), "turn") \
-        .agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("parts"))
+    order = Window.partitionBy("id", "turn").orderBy("from_word")
+    follows = F.col("from_word") == F.lag(F.col("from_word") + F.col("n_words")).over(order)
+    runs = mix.takes.withColumn("breaks", F.when(follows, 0).otherwise(1)) \
+        .withColumn("run", F.sum("breaks").over(order)) \
+        .groupBy("id", "turn", "run").agg(F.min("from_word").alias("from_word"), F.sum("n_words").alias("n_words"))
+    parts = runs.groupBy(F.col("id").alias("_taken_id")) \
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "from_word", "n_words"))).alias("_parts"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    one = docs.withColumn("copy", F.row_number().over(Window.partitionBy(id_col).orderBy(
-        F.xxhash64(text), F.col("source")))).where("copy = 1").drop("copy")
     units = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    # The one-element array makes Spark split each text once, not once per part.
-    cut = F.transform(F.array(units), lambda u: F.array_join(F.flatten(F.transform(
-        "parts", lambda p: F.slice(u, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))), ""))[0]
-    return one.join(parts, F.col(id_col).eqNullSafe(F.col("taken_id"))) \
-        .withColumn(text_col, cut).select(*docs.columns)
+    # The one-element array makes Spark split each text once, not once per run.
+    cut = F.transform(F.array(units), lambda u: F.transform("_parts", lambda p: F.array_join(
+        F.slice(u, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")), "")))[0]
+    others = [c for c in docs.columns if c != text_col]
+    return docs.join(parts, F.col(id_col).eqNullSafe(F.col("_taken_id"))) \
+        .select(*others, F.explode(cut).alias(text_col)).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 from eventlens.llm.corpus import materialize, read_table
 from eventlens.session import scratch_path
+from eventlens.streaming.runs import path_exists
 
 SLOTS = 4096
 # Bytes a record takes besides its text.
@@ -67,20 +68,38 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return maps.where(F.col("version") == version).select("virtual_slot", "shard")
 
 
+def current_map(spark: SparkSession, folder: str, shards: int, slots: int = SLOTS) -> tuple[int, np.ndarray]:
+    """The latest version of a map and the shard of each slot; a new folder gets an even map as version 1.
+
+    Slots of shards that are no more are dealt out anew; added shards are still empty.
+    """
+    if not path_exists(spark, folder):
+        save_map(spark, folder, 1, even_map(shards, slots))
+    version = spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    owner = np.array([r["shard"] for r in load_map(spark, folder, version).orderBy("virtual_slot").collect()])
+    if len(owner) != slots:
+        raise ValueError(f"the map in {folder} has {len(owner)} slots, not {slots}")
+    return version, np.where(owner < shards, owner, even_map(shards, slots))
+
+
 def slot_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
-    """``(id_col, size, text_crc32, virtual_slot)`` for every row; a null text has no bytes."""
+    """``(id_col, size, text_crc32, virtual_slot)`` for every row; a null text has no bytes.
+
+    The id alone decides the slot, so a record is found by its id. Rows without one are spread by their text.
+    """
     data = F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b""))
     sized = docs.select(id_col, (F.octet_length(data) + RECORD_OVERHEAD).cast("long").alias("size"),
                         F.crc32(data).alias("text_crc32"))
-    return sized.withColumn("virtual_slot", F.pmod(F.xxhash64(id_col, "text_crc32"), F.lit(slots)).cast("int"))
+    key = F.when(F.col(id_col).isNull(), F.xxhash64("text_crc32")).otherwise(F.xxhash64(id_col))
+    return sized.withColumn("virtual_slot", F.pmod(key, F.lit(slots)).cast("int"))
 
 
 def shard_records(docs: DataFrame, shards: int, map_folder: str, id_col: str = "doc_id",
                   text_col: str = "text", slots: int = SLOTS) -> DataFrame:
     """Every row's shard, with shards of nearly equal size, and its place in the shard.
 
-    Adds up the bytes of each slot, deals the slots out, edits that map until the
-    shards are even and stores both versions in ``map_folder``. Returns
+    Adds up the bytes of each slot, edits the latest map in ``map_folder`` until the
+    shards are even and stores it as the next version, unless nothing moves. Returns
     ``(id_col, size, text_crc32, virtual_slot, shard, slot)``; ``slot`` counts a
     shard's records from 0 without gaps. Null ids and repeated rows are records
     like any other; an empty table gives an empty result.
@@ -91,17 +110,19 @@ def shard_records(docs: DataFrame, shards: int, map_folder: str, id_col: str = "
     filled = records.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).toPandas()
     load, count = np.zeros(slots), np.zeros(slots, np.int64)
     load[filled["virtual_slot"]], count[filled["virtual_slot"]] = filled["size"], filled["n"]
-    first = even_map(shards, slots)
-    save_map(spark, map_folder, 1, first)
-    owner = rebalanced(first, load, shards)
-    save_map(spark, map_folder, 2, owner)
+    version, latest = current_map(spark, map_folder, shards, slots)
+    owner = rebalanced(latest, load, shards)
+    stored = load_map(spark, map_folder, version).orderBy("virtual_slot").toPandas()["shard"].to_numpy()
+    if not np.array_equal(stored, owner):
+        version += 1
+        save_map(spark, map_folder, version, owner)
 
     before = np.zeros(slots, np.int64)
     for shard in range(shards):
         own = np.flatnonzero(owner == shard)
         before[own] = np.cumsum(count[own]) - count[own]
     places = spark.createDataFrame([(i, int(n)) for i, n in enumerate(before)], "virtual_slot int, before long")
-    places = places.join(load_map(spark, map_folder, 2), "virtual_slot")
+    places = places.join(load_map(spark, map_folder, version), "virtual_slot")
     order = Window.partitionBy("virtual_slot").orderBy(id_col, "text_crc32", "size")
     return records.withColumn("place", F.row_number().over(order)) \
         .join(F.broadcast(places), "virtual_slot") \
