@@ -2,6 +2,9 @@
 
 Each step takes ``(spark, docs, data_dir)`` and returns the documents it keeps;
 ``run`` writes every step's result as Parquet and hands it to the next.
+
+Steps judge rows, not ids: rows that share an id, or have none, stay or go each by its own
+text, and of repeated rows one is left. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.corpus import materialize, read_table
+from eventlens.llm.corpus import ROW, materialize, numbered, read_table
 from eventlens.llm.decontaminate import find_leaks
 from eventlens.llm.jaccard import similar_documents
 from eventlens.llm.mixing import mix_sources, mixed_texts
@@ -21,35 +24,42 @@ SHARDS = 24
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of numbered ``docs`` whose number is not in ``rejected``, without the number."""
+    return docs.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = judge_quality(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    labels = read_table(spark, data_dir, "labels").join(rows.select("doc_id", ROW), "doc_id").select(ROW, "quality")
+    return without(rows, judge_quality(rows, labels, id_col=ROW).where("not kept"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one of least id."""
-    extra = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near duplicates, the first in the table."""
+    rows = numbered(docs)
+    return without(rows, similar_documents(rows, id_col=ROW).where(F.col(ROW) != F.col("component_id")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    return without(rows, find_leaks(rows, read_table(spark, data_dir, "benchmark"), id_col=ROW))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' texts as the source mix takes them: whole, cut or twice, by their sources' weights."""
-    mixed = mixed_texts(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    """The documents' texts as the source mix takes them: whole, in unbroken parts or twice, by their sources' weights."""
+    rows = numbered(docs)
+    mixed = mixed_texts(rows, mix_sources(rows, SOURCE_WEIGHTS, id_col=ROW), id_col=ROW)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's text with its shard and place."""
-    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "mixed")
-    places = shard_records(numbered, SHARDS, scratch_path(spark, "shard-map"), id_col="row")
-    return numbered.join(places.select("row", "shard", "slot"), "row").drop("row")
+    rows = numbered(docs)
+    places = shard_records(rows, SHARDS, scratch_path(spark, "shard-map"), id_col=ROW)
+    return rows.join(places.select(ROW, "shard", "slot"), ROW).drop(ROW)
 
 
 STAGES = [
