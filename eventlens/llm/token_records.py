@@ -34,7 +34,8 @@ from eventlens.llm.textscan import KEEP_CASE, scan_words
 from eventlens.session import scratch_path, ship_package
 
 END_OF_DOCUMENT = 2
-FILE_RECORDS = 100_000
+# A record file ends with the record that brings it to this size: a task reads it as one piece.
+FILE_BYTES = 256 << 20
 # Words whose ids a task remembers (about 200 bytes each).
 REMEMBERED_WORDS = 600_000
 NULL_ID = -(1 << 63)
@@ -139,7 +140,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str = "doc_id",
-                  text_col: str = "text", end_id: int = END_OF_DOCUMENT) -> None:
+                  text_col: str = "text", end_id: int = END_OF_DOCUMENT, file_bytes: int = FILE_BYTES) -> None:
     """Encode whole texts and write them in ascending id order; null ids come first.
 
     A null text is an empty one: its record holds the end id alone. Rows that
@@ -151,16 +152,21 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(tokenizer_path), struct.pack("<H", end_id)
+        written = number = 0
         for part in text_slices(batches, "text"):
             ids = [NULL_ID if i is None else i for i in part.column("id").to_pylist()]
             frames = [frame(b"".join((struct.pack("<q", i), tokens.tobytes(), end)))
                       for i, tokens in zip(ids, tokenizer.encode(part.column("text")))]
-            yield pa.record_batch([pa.array([f[:-1] for f in frames], pa.binary())], ["frame"])
+            before = written + np.cumsum([0, *map(len, frames)])
+            yield pa.record_batch([pa.array(before[:-1] // file_bytes), pa.array(np.arange(number, number + len(frames))),
+                                   pa.array([f[:-1] for f in frames], pa.binary())], ["piece", "number", "frame"])
+            written, number = int(before[-1]), number + len(frames)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, "frame binary") \
-        .select(F.col("frame").cast("string")) \
-        .write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_RECORDS).text(f"{folder}/records")
+    # The writer keeps this order, as it has each piece in one stretch.
+    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, "piece long, number long, frame binary") \
+        .sortWithinPartitions("piece", "number").select("piece", F.col("frame").cast("string")) \
+        .write.option("lineSep", "\n").partitionBy("piece").text(f"{folder}/records")
     _index(spark, folder).write.parquet(f"{folder}/index")
 
 
@@ -189,10 +195,11 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
 def record_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index with each record's place in the whole sequence of ids.
 
-    Files are in the order of their numbers; only their totals (one row per file) are added up in one task.
+    Files are in the order of the tasks that wrote them, then of their pieces; only their totals (one row per file) are
+    added up in one task.
     """
     index = spark.read.parquet(f"{folder}/index")
-    number = F.struct(*[F.regexp_extract("path", r"part-(\d+)-.*?-c(\d+)[^/]*$", g).cast("long") for g in (1, 2)])
+    number = F.struct(*[F.regexp_extract("path", r"piece=(\d+)/part-(\d+)-[^/]*$", g).cast("long") for g in (2, 1)])
     earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("path").agg(F.sum("n_tokens").alias("total")) \
         .select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
