@@ -15,21 +15,28 @@ from eventlens.session import scratch_path
 
 # Text bytes that a Python task turns into numpy arrays at once.
 SLICE_BYTES = 4 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back.
 
     Later steps reread the files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. With ``drop_shuffles`` Spark frees the disk that the shuffles took as
+    soon as the table is written, and not when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -3,14 +3,18 @@
 The model is a weighted automaton over words. A state stands for the words just
 read: every run of up to ``ORDER - 1`` words that the corpus repeats has one, and the
 root stands for any other. An arc for a repeated longer run carries its smoothed
-probability. For all other words a state's failure arc hands over, at a cost, to
-the state of the run without its first word, and the root knows every word.
+probability. Where a state has no arc for the next word, its failure arc hands over, at a
+cost, to the state of the run without its first word; the root has an arc for every word.
+A text is read once from left to right, and the state is carried from word to word.
 
 Neither words nor runs are few enough to broadcast, so their counts come to the texts
-instead. Texts are cut into chunks; every chunk asks for the totals of its own
-words and runs, in segments by hash range, and gets them back as arrays. A run
-appears once per chunk at most, which leaves no hot keys. The states' failure
-costs are added up in a second exchange of the same kind.
+instead. Texts are cut into chunks. Every chunk asks for the totals of its own words, then
+of its pairs, then of longer runs, in segments by hash range, and gets them back as
+arrays. A run can only repeat if both runs within it do that are one word shorter, so all
+others are dropped before they are asked for. A run appears once per chunk at most, which
+leaves no hot keys, and a message holds at least one run, so there are never more messages
+than runs. The states' failure costs are added up in a last exchange of the same kind.
+From all this a chunk builds the part of the automaton that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -29,96 +33,200 @@ from eventlens.session import ship_package
 
 # Text bytes per chunk.
 CHUNK_BYTES = 6 << 20
-# Words and runs that one task adds up at once.
+# Words or runs that one task adds up at once.
 SEGMENT_KEYS = 2_000_000
 # Words in the longest runs that have an arc.
 ORDER = 3
 # A run seen less often has no state and no arc.
 LEAST_COUNT = 2
 DISCOUNT = 0.75
+# Longer texts are read in pieces of so many words, side by side.
+PIECE_WORDS = 1000
 # The hash that stands for the end of a text; no word has it.
 END = np.uint64(0)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)
+    """Compressed numbers, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(data: pa.BinaryScalar, kind: type, n: int) -> np.ndarray:
-    size = n * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data.as_buffer(), decompressed_size=size, codec="zstd"), kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), decompressed_size=n * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: pa.BinaryScalar, n: int) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64, n), dtype=np.uint64)
 
 
 @dataclass
-class Chunk:
-    """The words and runs of some texts.
+class Runs:
+    """Runs of one length: ``keys[which[i]]`` is the hash of the one that ends at word ``at[i]``.
 
-    ``keys`` are the sorted hashes of all words (even) and longer runs (odd);
-    ``at[n - 1]`` has the place there of the run of ``n`` words that ends at each word, or
-    -1 where the text has begun later.
+    ``total`` has how often all training texts have each, once that is known.
     """
 
-    size: np.ndarray
-    training: np.ndarray
+    at: np.ndarray
     keys: np.ndarray
-    at: list[np.ndarray]
-
-    @staticmethod
-    def of(size: np.ndarray, held_out: np.ndarray, word: np.ndarray) -> Chunk:
-        place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-        runs = [word]
-        for _ in range(1, ORDER):
-            before = np.concatenate([runs[-1][:1], runs[-1][:-1]])
-            runs.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | np.uint64(1))
-        inside = [place >= n for n in range(ORDER)]
-        keys, which = np.unique(np.concatenate([r[i] for r, i in zip(runs, inside)]), return_inverse=True)
-        at, done = [], 0
-        for i in inside:
-            own = np.full(len(word), -1, np.int64)
-            n = int(i.sum())
-            own[i] = which[done:done + n]
-            at.append(own)
+    which: np.ndarray
+    total: np.ndarray | None = None
+
+    def repeated(self, n_words: int) -> np.ndarray:
+        """The repeated run that ends at each word, or -1."""
+        own = np.full(n_words, -1, np.int64)
+        use = self.total[self.which] >= LEAST_COUNT
+        own[self.at[use]] = self.which[use]
+        return own
+
+
+class Chunk:
+    """Some texts as word numbers, with their runs of each length as far as totals are known."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, n_answers: int):
+        sizes, held_out, numbers, vocabulary, n_vocabulary = (
+            batch.column(c)[row] for c in ("sizes", "held_out", "numbers", "vocabulary", "n_vocabulary"))
+        self.size = np.frombuffer(sizes.as_buffer(), np.int64)
+        self.begin = np.cumsum(self.size) - self.size
+        self.word = _unpack(numbers, np.int32, int(self.size.sum())).astype(np.int64)
+        self.training = ~np.repeat(np.array(held_out.as_py(), bool), self.size)
+        keys = _unpack_sorted(vocabulary, n_vocabulary.as_py())
+        self.runs = [Runs(np.arange(len(self.word)), keys, self.word)]
+        self.ends: list[np.ndarray] = []
+        for k in range(min(n_answers, ORDER)):
+            self.runs[k].total = _answer(batch, row, k)
+            self.ends.append(self.runs[k].repeated(len(self.word)))
+            if k + 1 < ORDER:
+                self.runs.append(self._longer())
+
+    def _longer(self) -> Runs:
+        """The runs that are one word longer and may repeat, as both runs within them do."""
+        last, end = self.runs[-1], self.ends[-1]
+        both = (end[1:] >= 0) & (end[:-1] >= 0)
+        both[self.begin[1:] - 1] = False
+        at = np.flatnonzero(both) + 1
+        run = mix(last.keys[end[at - 1]] * np.uint64(0x9E3779B97F4A7C15) + self.runs[0].keys[self.word[at]]) | np.uint64(1)
+        keys, which = np.unique(run, return_inverse=True)
+        return Runs(at, keys, which)
+
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The longest runs, and how often the training texts here have each."""
+        last = self.runs[-1]
+        return last.keys, np.bincount(last.which[self.training[last.at]], minlength=len(last.keys)).astype(float)
+
+    def _states(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sorted keys of all states met here, and for each length of run the places among them of its runs."""
+        used = [runs.total >= LEAST_COUNT for runs in self.runs[:-1]]
+        keys = np.concatenate([runs.keys[state] for runs, state in zip(self.runs, used)])
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        places, done = [], 0
+        for state in used:
+            own = np.full(len(state), -1, np.int64)
+            n = int(state.sum())
+            own[state] = place[done:done + n]
+            places.append(own)
             done += n
-        return Chunk(size, ~np.repeat(held_out, size), keys, at)
-
-    @staticmethod
-    def read(batch: pa.RecordBatch, row: int) -> Chunk:
-        sizes, held_out, numbers, vocabulary = (batch.column(c)[row] for c in ("sizes", "held_out", "numbers", "vocabulary"))
-        size = np.frombuffer(sizes.as_buffer(), np.int64)
-        words = np.frombuffer(vocabulary.as_buffer(), np.uint64)
-        return Chunk.of(size, np.array(held_out.as_py(), bool), words[_unpack(numbers, np.int32, int(size.sum()))])
-
-    def seen(self) -> np.ndarray:
-        """How often the training texts have each key."""
-        return sum(np.bincount(at[self.training & (at >= 0)], minlength=len(self.keys)) for at in self.at).astype(float)
-
-    def steps(self, total: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """By length of run: the words read in a state, the states' keys, and the keys of the runs with the word."""
-        for shorter, longer in zip(self.at, self.at[1:]):
-            word = np.flatnonzero(longer >= 0)
-            word = word[total[shorter[word - 1]] >= LEAST_COUNT]
-            yield word, shorter[word - 1], longer[word]
-
-    def taken(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys that are states here, and what these texts add to the discounted counts of their arcs."""
-        is_state, share = np.zeros(len(self.keys), bool), np.zeros(len(self.keys))
-        for word, state, run in self.steps(total):
-            is_state[state] = True
+        return keys[order], places
+
+    def taken(self) -> tuple[np.ndarray, np.ndarray]:
+        """The states met here, and what these texts add to the discounted counts of their arcs."""
+        keys, places = self._states()
+        share = np.zeros(len(keys))
+        for n in range(1, ORDER):
             # An arc's discounted count is spread evenly over the places where training texts have it.
-            use = self.training[word] & (total[run] >= LEAST_COUNT)
-            share += np.bincount(state[use], weights=1 - DISCOUNT / total[run[use]], minlength=len(self.keys))
-        states = np.flatnonzero(is_state)
-        return states, share[states]
-
-    def chances(self, total: np.ndarray, taken: np.ndarray, everything: int) -> np.ndarray:
-        """The probability of each word after those before it, from the root to the longest state."""
-        chance = (total[self.at[0]] + 1) / everything
-        arcs = np.zeros(len(self.keys))
-        arcs[self.taken(total)[0]] = taken
-        for word, state, run in self.steps(total):
-            own = np.where(total[run] >= LEAST_COUNT, total[run] - DISCOUNT, 0.0)
-            chance[word] = (own + (total[state] - arcs[state]) * chance[word]) / total[state]
-        return chance
+            end = np.flatnonzero((self.ends[n] >= 0) & self.training)
+            share += np.bincount(places[n - 1][self.ends[n - 1][end - 1]], minlength=len(keys),
+                                 weights=1 - DISCOUNT / self.runs[n].total[self.ends[n][end]])
+        return keys, share
+
+
+class Automaton:
+    """The states and arcs that the texts of a chunk can reach.
+
+    State 0 is the root. ``fail`` and ``cost`` are each state's failure arc; the arc for a word
+    is found by ``state * n_words + word`` in the sorted ``arcs``. Probabilities are log10.
+    """
+
+    def __init__(self, chunk: Chunk, taken: np.ndarray, everything: int):
+        _, places = chunk._states()
+        self.n_words = len(chunk.runs[0].keys)
+        sizes = [len(r.keys) for r in chunk.runs[:-1]]
+        first = 1 + np.cumsum([0, *sizes])
+        self.fail, left = np.zeros(first[-1], np.int64), np.ones(first[-1])
+        for n, (runs, place) in enumerate(zip(chunk.runs, places)):
+            used = place >= 0
+            left[first[n]:first[n + 1]][used] = 1 - taken[place[used]] / runs.total[used]
+        self.cost = np.log10(left)
+        # A word's own state, or the root where the word does not repeat.
+        words = chunk.runs[0]
+        target = np.where(words.total >= LEAST_COUNT, 1 + np.arange(self.n_words), 0)
+        arcs, chances, targets = [np.arange(self.n_words)], [(words.total + 1) / everything], [target]
+        shorter = chances[0]
+        for n in range(1, ORDER):
+            runs, end = chunk.runs[n], chunk.ends[n]
+            place = np.full(len(runs.keys), -1, np.int64)
+            place[end[end >= 0]] = np.flatnonzero(end >= 0)
+            own = np.flatnonzero(place >= 0)
+            at = place[own]
+            before, suffix = chunk.ends[n - 1][at - 1], chunk.ends[n - 1][at]
+            source = first[n - 1] + before
+            chance = np.zeros(len(runs.keys))
+            chance[own] = (runs.total[own] - DISCOUNT) / chunk.runs[n - 1].total[before] + left[source] * shorter[suffix]
+            if n + 1 < ORDER:
+                self.fail[first[n] + own] = first[n - 1] + suffix
+            arcs.append(source * self.n_words + chunk.word[at])
+            chances.append(chance[own])
+            targets.append(first[n] + own if n + 1 < ORDER else first[n - 1] + suffix)
+            shorter = chance
+        arcs = np.concatenate(arcs)
+        order = np.argsort(arcs)
+        self.arcs, self.target = arcs[order], np.concatenate(targets)[order]
+        self.chance = np.log10(np.concatenate(chances)[order])
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after each state has read its word, and the log10 probabilities of the words."""
+        after, score = np.zeros(len(state), np.int64), np.zeros(len(state))
+        todo = np.arange(len(state))
+        while len(todo):
+            wanted = state * self.n_words + word
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[arc] == wanted
+            after[todo[found]] = self.target[arc[found]]
+            score[todo[found]] += self.chance[arc[found]]
+            todo, state, word = todo[~found], state[~found], word[~found]
+            score[todo] += self.cost[state]
+            state = self.fail[state]
+        return after, score
+
+    def read(self, word: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The log10 probability of every word, all texts being read side by side.
+
+        A state depends on the last ``ORDER - 1`` words alone. So a later piece of a long text
+        starts that much earlier at the root, and is in the right state at its first own word.
+        """
+        pieces = -(-size // PIECE_WORDS)
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        warm = np.where(number > 0, ORDER - 1, 0)
+        start = np.repeat(begin, pieces) + number * PIECE_WORDS - warm
+        length = np.minimum(np.repeat(size, pieces) - number * PIECE_WORDS, PIECE_WORDS) + warm
+        order = np.argsort(-length, kind="stable")
+        start, length, warm = start[order], length[order], warm[order]
+        score, state = np.zeros(len(word)), np.zeros(len(start), np.int64)
+        for t in range(length[0]):
+            n = np.searchsorted(-length, -t)
+            at = start[:n] + t
+            state, gained = self.step(state[:n], word[at])
+            own = warm[:n] <= t
+            score[at[own]] = gained[own]
+        return score
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -139,58 +247,65 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 pa.array([part.column("id").to_pylist()], pa.list_(part.schema.field("id").type)),
                 pa.array([held_out.tolist()], pa.list_(pa.bool_())),
                 *[pa.array([a], pa.binary()) for a in (
-                    size.astype(np.int64).tobytes(), _pack(number.astype(np.int32)), vocabulary.tobytes())],
-                pa.array([len(vocabulary) + (ORDER - 1) * len(number)], pa.int64()), pa.array([int(size[~held_out].sum())], pa.int64())],
-                ["ids", "held_out", "sizes", "numbers", "vocabulary", "n_keys", "n_training"])
+                    size.astype(np.int64).tobytes(), _pack(number.astype(np.int32)), _pack_sorted(vocabulary))],
+                *[pa.array([int(n)], pa.int64()) for n in (len(vocabulary), len(number), size[~held_out].sum())]],
+                ["ids", "held_out", "sizes", "numbers", "vocabulary", "n_vocabulary", "n_words", "n_training"])
 
     kind = docs.schema["id"].dataType.simpleString()
     chunks = docs.mapInArrow(cut, f"ids array<{kind}>, held_out array<boolean>, sizes binary, numbers binary, "
-                             "vocabulary binary, n_keys long, n_training long")
+                             "vocabulary binary, n_vocabulary long, n_words long, n_training long")
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
 
 def _exchange(chunks: DataFrame, question: Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]],
-              segments: int, name: str) -> DataFrame:
+              n_keys: int, name: str) -> DataFrame:
     """Each chunk's keys' totals over all chunks, by segment of the hash range.
 
-    ``question`` gives a chunk's sorted keys and what it adds to each. Rows without a
-    chunk hold the number of words in a segment whose total is above 0.
+    ``question`` gives a chunk's sorted keys and what it adds to each; all chunks have at most
+    ``n_keys``. Rows without a chunk hold the number of keys in a segment whose total is above 0.
     """
-    width = (1 << 64) // segments + 1
+    width = (1 << 64) // (1 + n_keys // SEGMENT_KEYS) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 keys, values = question(batch, row)
-                cuts = np.append(np.searchsorted(keys, np.array([s * width for s in range(segments)], np.uint64)), len(keys))
+                segment = keys // np.uint64(width) if width < 1 << 64 else np.zeros(len(keys), np.uint64)
+                segments, cuts = np.unique(segment, return_index=True)
+                spans = list(zip(cuts, [*cuts[1:], len(keys)]))
                 yield pa.record_batch([
-                    pa.array(np.arange(segments)), pa.array([batch.column("chunk")[row].as_py()] * segments),
-                    pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([_pack(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["segment", "chunk", "keys", "values"])
+                    pa.array(segments.astype(np.int64)), pa.array([batch.column("chunk")[row].as_py()] * len(spans), pa.int64()),
+                    pa.array([b - a for a, b in spans], pa.int64()),
+                    pa.array([_pack_sorted(keys[a:b]) for a, b in spans], pa.binary()),
+                    pa.array([_pack(values[a:b]) for a, b in spans], pa.binary())],
+                    ["segment", "chunk", "size", "keys", "values"])
 
     def add_up(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")  # the same order of addition in every run
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")]
-        size = [len(k) for k in keys]
+        size = table.column("size").to_pylist()
+        keys = np.concatenate([_unpack_sorted(k, n) for k, n in zip(table.column("keys"), size)])
         values = np.concatenate([_unpack(v, np.float64, n) for v, n in zip(table.column("values"), size)])
-        every, which = np.unique(np.concatenate(keys), return_inverse=True)
+        every, which = np.unique(keys, return_inverse=True)
         total = np.bincount(which, weights=values, minlength=len(every))
         answers = np.split(total[which], np.cumsum(size)[:-1])
-        words = int(((total > 0) & (every & np.uint64(1) == 0)).sum())
         return pa.table({
-            "segment": [table.column("segment")[0].as_py()] * (len(keys) + 1),
+            "segment": [table.column("segment")[0].as_py()] * (len(size) + 1),
             "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
-            "size": pa.array([*size, words], pa.int64()),
+            "size": pa.array([*size, int((total > 0).sum())], pa.int64()),
             "totals": pa.array([*map(_pack, answers), None], pa.binary())})
 
-    asked = chunks.mapInArrow(ask, "segment long, chunk long, keys binary, values binary")
+    asked = chunks.mapInArrow(ask, "segment long, chunk long, size long, keys binary, values binary")
     return materialize(asked.groupBy("segment").applyInArrow(
-        add_up, "segment long, chunk long, size long, totals binary"), name)
+        add_up, "segment long, chunk long, size long, totals binary"), name, drop_shuffles=True)
 
 
-def _with_answers(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
-    """Chunks with the totals that the exchanges gave them, in the order of their keys."""
+def _with_answers(chunks: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    """Chunks with the totals that the exchanges gave them, in the order of their keys.
+
+    Every text has an end, so each chunk has an answer to the first question at least.
+    """
+    if not answers:
+        return chunks
     for k, answer in enumerate(answers):
         answer = answer.where("chunk is not null").select("chunk", F.struct(F.lit(k).alias("k"), "segment", "size", "totals").alias("answer"))
         every = answer if k == 0 else every.unionByName(answer)
@@ -198,8 +313,8 @@ def _with_answers(chunks: DataFrame, *answers: DataFrame) -> DataFrame:
 
 
 def _answer(batch: pa.RecordBatch, row: int, k: int) -> np.ndarray:
-    return np.concatenate([_unpack(a["totals"], np.float64, a["size"].as_py())
-                           for a in batch.column("answers")[row] if a["k"].as_py() == k])
+    return np.concatenate([np.empty(0), *(_unpack(a["totals"], np.float64, a["size"].as_py())
+                                          for a in batch.column("answers")[row] if a["k"].as_py() == k)])
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,31 +332,26 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                        F.col(text_col).cast("string").alias("text"))
     chunks = _chunks(rows)
-    size, train_tokens = chunks.agg(F.sum("n_keys"), F.sum("n_training")).first()
-    train_tokens, segments = train_tokens or 0, 1 + (size or 0) // SEGMENT_KEYS
-    texts = chunks.select("chunk", "held_out", "sizes", "numbers", "vocabulary")
-
-    def occurrences(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-        chunk = Chunk.read(batch, row)
-        return chunk.keys, chunk.seen()
-
-    def arcs(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-        chunk = Chunk.read(batch, row)
-        states, share = chunk.taken(_answer(batch, row, 0))
-        return chunk.keys[states], share
-
-    counts = _exchange(texts, occurrences, segments, "run-counts")
-    taken = _exchange(_with_answers(texts, counts), arcs, segments, "arc-counts")
-    vocabulary = counts.where("chunk is null").agg(F.sum("size")).first()[0] or 0
+    n_vocabulary, n_words, train_tokens = (n or 0 for n in chunks.agg(
+        F.sum("n_vocabulary"), F.sum("n_words"), F.sum("n_training")).first())
+    texts = chunks.select("chunk", "held_out", "sizes", "numbers", "vocabulary", "n_vocabulary")
+
+    answers: list[DataFrame] = []
+    for known in range(ORDER):
+        def occurrences(batch: pa.RecordBatch, row: int, known: int = known) -> tuple[np.ndarray, np.ndarray]:
+            return Chunk(batch, row, known).occurrences()
+
+        answers.append(_exchange(_with_answers(texts, answers), occurrences, n_words if known else n_vocabulary, f"runs-{known + 1}"))
+    answers.append(_exchange(_with_answers(texts, answers), lambda batch, row: Chunk(batch, row, ORDER).taken(), n_words, "arcs"))
+    vocabulary = answers[0].where("chunk is null").agg(F.sum("size")).first()[0] or 0
     everything = train_tokens + vocabulary + 1
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk, total = Chunk.read(batch, row), _answer(batch, row, 0)
-                first = np.cumsum(chunk.size) - chunk.size
-                count = total[chunk.at[0]]
-                score = np.log10(chunk.chances(total, _answer(batch, row, 1), everything))
+                chunk = Chunk(batch, row, ORDER)
+                first, count = chunk.begin, chunk.runs[0].total[chunk.word]
+                score = Automaton(chunk, _answer(batch, row, ORDER), everything).read(chunk.word, first, chunk.size)
                 yield pa.record_batch([
                     batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(chunk.size),
                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
@@ -251,7 +361,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                     ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return _with_answers(chunks.select("chunk", "ids", "held_out", "sizes", "numbers", "vocabulary"), counts, taken) \
+    return _with_answers(chunks.drop("n_words", "n_training"), answers) \
         .mapInArrow(traverse, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                     "base_score double, score double").withColumnRenamed("id", id_col)
 
