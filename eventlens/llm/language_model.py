@@ -13,7 +13,7 @@ of its pairs, then of longer runs, in segments by hash range, and gets them back
 arrays. A run can only repeat if both runs within it do that are one word shorter, so all
 others are dropped before they are asked for. A run appears once per chunk at most, which
 leaves no hot keys, and a message holds at least one run, so there are never more messages
-than runs. The states' failure costs are added up in a last exchange of the same kind.
+than runs. The states' failure costs are added up in the same way, once their arcs are known.
 From all this a chunk builds the part of the automaton that its own texts can reach.
 """
 
@@ -41,7 +41,9 @@ ORDER = 3
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 # Longer texts are read in pieces of so many words, side by side.
-PIECE_WORDS = 1000
+PIECE_WORDS = 250
+# A run's hash has so many bits more than it takes to number all words.
+SPARE_BITS = 24
 # The hash that stands for the end of a text; no word has it.
 END = np.uint64(0)
 
@@ -89,21 +91,66 @@ class Runs:
 class Chunk:
     """Some texts as word numbers, with their runs of each length as far as totals are known."""
 
-    def __init__(self, batch: pa.RecordBatch, row: int, n_answers: int):
+    def __init__(self, batch: pa.RecordBatch, row: int, n_answers: int, n_words: int):
         sizes, held_out, numbers, vocabulary, n_vocabulary = (
             batch.column(c)[row] for c in ("sizes", "held_out", "numbers", "vocabulary", "n_vocabulary"))
         self.size = np.frombuffer(sizes.as_buffer(), np.int64)
         self.begin = np.cumsum(self.size) - self.size
         self.word = _unpack(numbers, np.int32, int(self.size.sum())).astype(np.int64)
         self.training = ~np.repeat(np.array(held_out.as_py(), bool), self.size)
+        # Clears the bits that a run's hash can do without, but for the last one, which tells runs from words.
+        self.mask = ~np.uint64((1 << max(1, 64 - SPARE_BITS - n_words.bit_length())) - 2)
         keys = _unpack_sorted(vocabulary, n_vocabulary.as_py())
         self.runs = [Runs(np.arange(len(self.word)), keys, self.word)]
         self.ends: list[np.ndarray] = []
-        for k in range(min(n_answers, ORDER)):
-            self.runs[k].total = _answer(batch, row, k)
+        self.taken: list[np.ndarray] = []
+        for k in range(n_answers):
+            self._learn(k, _answer(batch, row, k))
+
+    def _asked(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What question ``k`` is about: runs of ``k + 1`` words, then states of ``k - 1`` words, whose arcs are known.
+
+        Gives the hashes, their order, and which runs of ``k - 1`` words are states.
+        """
+        runs = self.runs[k].keys if k < ORDER else np.empty(0, np.uint64)
+        if k < 2:
+            return runs, np.arange(len(runs)), np.empty(0, bool)
+        state = self.runs[k - 2].total >= LEAST_COUNT
+        keys = np.concatenate([runs, self.runs[k - 2].keys[state] & self.mask])
+        return keys, np.argsort(keys, kind="stable"), state
+
+    def _learn(self, k: int, answer: np.ndarray) -> None:
+        keys, order, state = self._asked(k)
+        total = np.empty(len(keys))
+        total[order] = answer
+        n_runs = len(keys) - int(state.sum())
+        if k < ORDER:
+            self.runs[k].total = total[:n_runs]
             self.ends.append(self.runs[k].repeated(len(self.word)))
-            if k + 1 < ORDER:
-                self.runs.append(self._longer())
+        if k + 1 < ORDER:
+            self.runs.append(self._longer())
+        if k >= 2:
+            taken = np.zeros(len(state))
+            taken[state] = total[n_runs:]
+            self.taken.append(taken)
+
+    def question(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of question ``k``, and what the training texts here add to each.
+
+        That is how often they have a run, and for a state the discounted counts of its arcs.
+        """
+        keys, order, state = self._asked(k)
+        values = []
+        if k < ORDER:
+            runs = self.runs[k]
+            values.append(np.bincount(runs.which[self.training[runs.at]], minlength=len(runs.keys)))
+        if k >= 2:
+            # An arc's discounted count is spread evenly over the places where training texts have it.
+            end = np.flatnonzero((self.ends[k - 1] >= 0) & self.training)
+            share = np.bincount(self.ends[k - 2][end - 1], minlength=len(state),
+                                weights=1 - DISCOUNT / self.runs[k - 1].total[self.ends[k - 1][end]])
+            values.append(share[state])
+        return keys[order], np.concatenate(values).astype(float)[order]
 
     def _longer(self) -> Runs:
         """The runs that are one word longer and may repeat, as both runs within them do."""
@@ -112,41 +159,9 @@ class Chunk:
         both[self.begin[1:] - 1] = False
         at = np.flatnonzero(both) + 1
         run = mix(last.keys[end[at - 1]] * np.uint64(0x9E3779B97F4A7C15) + self.runs[0].keys[self.word[at]]) | np.uint64(1)
-        keys, which = np.unique(run, return_inverse=True)
+        keys, which = np.unique(run & self.mask, return_inverse=True)
         return Runs(at, keys, which)
 
-    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The longest runs, and how often the training texts here have each."""
-        last = self.runs[-1]
-        return last.keys, np.bincount(last.which[self.training[last.at]], minlength=len(last.keys)).astype(float)
-
-    def _states(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The sorted keys of all states met here, and for each length of run the places among them of its runs."""
-        used = [runs.total >= LEAST_COUNT for runs in self.runs[:-1]]
-        keys = np.concatenate([runs.keys[state] for runs, state in zip(self.runs, used)])
-        order = np.argsort(keys)
-        place = np.empty(len(keys), np.int64)
-        place[order] = np.arange(len(keys))
-        places, done = [], 0
-        for state in used:
-            own = np.full(len(state), -1, np.int64)
-            n = int(state.sum())
-            own[state] = place[done:done + n]
-            places.append(own)
-            done += n
-        return keys[order], places
-
-    def taken(self) -> tuple[np.ndarray, np.ndarray]:
-        """The states met here, and what these texts add to the discounted counts of their arcs."""
-        keys, places = self._states()
-        share = np.zeros(len(keys))
-        for n in range(1, ORDER):
-            # An arc's discounted count is spread evenly over the places where training texts have it.
-            end = np.flatnonzero((self.ends[n] >= 0) & self.training)
-            share += np.bincount(places[n - 1][self.ends[n - 1][end - 1]], minlength=len(keys),
-                                 weights=1 - DISCOUNT / self.runs[n].total[self.ends[n][end]])
-        return keys, share
-
 
 class Automaton:
     """The states and arcs that the texts of a chunk can reach.
@@ -155,15 +170,13 @@ class Automaton:
     is found by ``state * n_words + word`` in the sorted ``arcs``. Probabilities are log10.
     """
 
-    def __init__(self, chunk: Chunk, taken: np.ndarray, everything: int):
-        _, places = chunk._states()
+    def __init__(self, chunk: Chunk, everything: int):
         self.n_words = len(chunk.runs[0].keys)
         sizes = [len(r.keys) for r in chunk.runs[:-1]]
         first = 1 + np.cumsum([0, *sizes])
         self.fail, left = np.zeros(first[-1], np.int64), np.ones(first[-1])
-        for n, (runs, place) in enumerate(zip(chunk.runs, places)):
-            used = place >= 0
-            left[first[n]:first[n + 1]][used] = 1 - taken[place[used]] / runs.total[used]
+        for n, taken in enumerate(chunk.taken):
+            left[first[n]:first[n + 1]] -= taken / np.maximum(chunk.runs[n].total, 1)
         self.cost = np.log10(left)
         # A word's own state, or the root where the word does not repeat.
         words = chunk.runs[0]
@@ -196,8 +209,9 @@ class Automaton:
         after, score = np.zeros(len(state), np.int64), np.zeros(len(state))
         todo = np.arange(len(state))
         while len(todo):
-            wanted = state * self.n_words + word
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            # The root comes first and has an arc for each word.
+            wanted, arc, inner = state * self.n_words + word, word.copy(), np.flatnonzero(state)
+            arc[inner] = np.minimum(np.searchsorted(self.arcs, wanted[inner]), len(self.arcs) - 1)
             found = self.arcs[arc] == wanted
             after[todo[found]] = self.target[arc[found]]
             score[todo[found]] += self.chance[arc[found]]
@@ -337,21 +351,21 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     texts = chunks.select("chunk", "held_out", "sizes", "numbers", "vocabulary", "n_vocabulary")
 
     answers: list[DataFrame] = []
-    for known in range(ORDER):
-        def occurrences(batch: pa.RecordBatch, row: int, known: int = known) -> tuple[np.ndarray, np.ndarray]:
-            return Chunk(batch, row, known).occurrences()
+    for k in range(ORDER + 1):
+        def question(batch: pa.RecordBatch, row: int, k: int = k) -> tuple[np.ndarray, np.ndarray]:
+            return Chunk(batch, row, k, n_words).question(k)
 
-        answers.append(_exchange(_with_answers(texts, answers), occurrences, n_words if known else n_vocabulary, f"runs-{known + 1}"))
-    answers.append(_exchange(_with_answers(texts, answers), lambda batch, row: Chunk(batch, row, ORDER).taken(), n_words, "arcs"))
+        n_keys = (n_words if k else 0) + (n_vocabulary if k in (0, 2) else 0)
+        answers.append(_exchange(_with_answers(texts, answers), question, n_keys, f"answers-{k}"))
     vocabulary = answers[0].where("chunk is null").agg(F.sum("size")).first()[0] or 0
     everything = train_tokens + vocabulary + 1
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                chunk = Chunk(batch, row, ORDER)
+                chunk = Chunk(batch, row, ORDER + 1, n_words)
                 first, count = chunk.begin, chunk.runs[0].total[chunk.word]
-                score = Automaton(chunk, _answer(batch, row, ORDER), everything).read(chunk.word, first, chunk.size)
+                score = Automaton(chunk, everything).read(chunk.word, first, chunk.size)
                 yield pa.record_batch([
                     batch.column("ids")[row].values, batch.column("held_out")[row].values, pa.array(chunk.size),
                     pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
