@@ -9,7 +9,9 @@ and pane (the greatest common divisor of size and slide) with map-side partial
 aggregation, and only these partial rows are fanned out to the windows that
 contain the pane. A 60-minute window sliding by 5 minutes thus costs one hash
 update per input row instead of twelve, and hot keys collapse to one partial
-row per task before any shuffle.
+row per task before any shuffle. Partial rows meet by key and block of
+consecutive windows before they are fanned out, so that their copies stay where
+they are made; only a pane at the border of two blocks is sent twice.
 
 Lateness is a per-row lower bound on window index (``first_kept``): a row
 joins only windows with ``k >= first_kept``. ``kept_from_watermark`` derives
@@ -28,6 +30,8 @@ from eventlens.functions.time import col_of, floor_div, us_to_timestamp
 PARTIAL = {"count": ("sum", F.count), "sum": ("sum", F.sum), "min": ("min", F.min),
            "max": ("max", F.max)}
 MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
+# Windows per block, as a multiple of the windows that hold one row.
+BLOCK_SPANS = 8
 
 
 def ceil_div(a: Column, b: int) -> Column:
@@ -104,8 +108,12 @@ def window_agg(df: DataFrame, keys: list[str], ts_us: Column | str, size_us: int
         if first_kept is not None:
             lo = F.greatest(lo, F.coalesce(F.col("__wf"), lo))
         hi = floor_div(pane_start, slide_us)
-        fanned = partial.withColumn("__wk", F.explode(_indices(lo, hi)))
-        out = fanned.groupBy(*keys, "__wk").agg(
+        block = BLOCK_SPANS * -(-size_us // slide_us)
+        met = partial.withColumn("__wb", F.explode(_indices(floor_div(lo, block), floor_div(hi, block)))) \
+            .repartition(*keys, "__wb")
+        begin = F.col("__wb") * F.lit(block)
+        fanned = met.withColumn("__wk", F.explode(_indices(F.greatest(lo, begin), F.least(hi, begin + F.lit(block - 1)))))
+        out = fanned.groupBy(*keys, "__wb", "__wk").agg(
             *[MERGE[PARTIAL[kind][0]](F.col(f"__wa{i}")).alias(o)
               for i, (o, kind, _) in enumerate(aggs)])
     return out.select(

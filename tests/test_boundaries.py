@@ -285,3 +285,22 @@ def test_late_rows_make_windows_fire_again(spark, small_dir):
                   .where("window_start = timestamp'1970-01-01 00:00:05'"), "firing")
     # [5, 15): no on-time firing; rows 2 and 3 each make it fire, with 1 then 2 records.
     assert [(r[3], r[4], r[5]) for r in got] == [(1, 2, 1), (2, 3, 2)]
+
+
+def test_sliding_windows_match_plain_counts_across_blocks(spark):
+    import collections
+    import random
+
+    from eventlens.operators.windows import window_agg
+    rng = random.Random(4)
+    rows = [(rng.choice("aab"), rng.randrange(-3000, 3000), rng.choice([None, rng.randrange(-500, 500)])) for _ in range(3000)]
+    size, slide = 60, 7
+    expected = collections.Counter()
+    for key, t, kept in rows:
+        for k in range((t - size) // slide + 1, t // slide + 1):
+            if kept is None or k >= kept:
+                expected[key, k * slide] += 1
+    df = spark.createDataFrame(rows, "key string, t long, kept long")
+    got = window_agg(df, ["key"], "t", size, slide, [("n", "count", F.lit(1))], F.col("kept"))
+    found = got.select("key", F.unix_micros("window_start"), "n").collect()
+    assert len(found) == len(expected) and {(k, t): n for k, t, n in found} == expected

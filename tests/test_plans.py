@@ -49,6 +49,14 @@ def test_top_n_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan or "Partial" in plan
 
 
+def test_rows_copied_to_windows_are_not_shuffled(spark, small_dir):
+    from eventlens.plans import items
+    counts = items.item_view_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in counts[:counts.index("Generate explode")]
+    ranked = items.hot_items_batch(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert ranked[:ranked.index("Generate explode")].count("Exchange") == 1
+
+
 def test_hot_items_stay_within_bounds_among_very_many_items(spark):
     from eventlens.plans import items
 
