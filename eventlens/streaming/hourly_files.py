@@ -10,6 +10,7 @@ line is written exactly once across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,8 +45,16 @@ def start_hourly_text(lines: DataFrame, root: str, checkpoint: str,
 
 
 def read_hourly_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the finished files with its hour folder name as ``bucket``."""
-    lines = spark.read.text(f"{root}/*/batch=*")
+    """Every line of the finished files with its hour folder name as ``bucket``.
+
+    A stream that has had no line yet has no files, which gives no rows.
+    """
+    try:
+        lines = spark.read.text(f"{root}/*/batch=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "bucket string, line string")
     return lines.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/batch=[0-9]+/[^/]+$", 1)
         .alias("bucket"), F.col("value").alias("line"))

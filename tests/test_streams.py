@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import items
-from eventlens.plans.call_streams import station_log_lines
+from eventlens.plans.call_streams import call_hourly_files, station_log_lines
 from eventlens.sources.tables import SCHEMAS, read_stream_parts, read_table
 from eventlens.plans import urls
 from eventlens.streaming import counts
@@ -88,6 +88,20 @@ def test_hourly_files_hold_every_line_once(spark, small_dir, tmp_path):
     assert expected.exceptAll(got.select("line")).count() == 0
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_hourly_files_take_a_table_of_several_files(spark, small_dir, tmp_path, files):
+    calls = read_table(spark, small_dir, "station_calls")
+    calls.repartition(files).write.parquet(str(tmp_path / "station_calls.parquet"))
+    got = call_hourly_files(spark, str(tmp_path)).select("line")
+    expected = station_log_lines(calls).withColumnRenamed("value", "line")
+    assert got.count() == expected.count() and expected.exceptAll(got).count() == 0
+
+
+def test_hourly_files_of_an_empty_table_have_no_lines(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "station_calls").where("false").write.parquet(str(tmp_path / "station_calls.parquet"))
+    assert call_hourly_files(spark, str(tmp_path)).collect() == []
+
+
 def test_replayed_batches_leave_the_same_files(spark, small_dir, tmp_path):
     from eventlens.streaming.runs import read_latest, versioned_upsert
     log = read_table(spark, small_dir, "behavior_log")
