@@ -11,7 +11,9 @@ contain the pane. A 60-minute window sliding by 5 minutes thus costs one hash
 update per input row instead of twelve, and hot keys collapse to one partial
 row per task before any shuffle. Partial rows meet by key and block of
 consecutive windows before they are fanned out, so that their copies stay where
-they are made; only a pane at the border of two blocks is sent twice.
+they are made; only a pane at the border of two blocks is sent twice. The number
+of tasks follows from the number of copies, so the memory of a task does not grow
+with the input.
 
 Lateness is a per-row lower bound on window index (``first_kept``): a row
 joins only windows with ``k >= first_kept``. ``kept_from_watermark`` derives
@@ -20,7 +22,7 @@ it from the watermark a row meets on arrival.
 
 from __future__ import annotations
 
-from math import gcd
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ PARTIAL = {"count": ("sum", F.count), "sum": ("sum", F.sum), "min": ("min", F.mi
 MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 # Windows per block, as a multiple of the windows that hold one row.
 BLOCK_SPANS = 8
+# Partial rows that one task fans out to windows, copies included (about 140 bytes each in memory).
+TASK_ROWS = 2_000_000
 
 
 def ceil_div(a: Column, b: int) -> Column:
@@ -82,10 +86,11 @@ def assign_windows(df: DataFrame, ts_us: Column | str, size_us: int, slide_us: i
 def window_agg(df: DataFrame, keys: list[str], ts_us: Column | str, size_us: int,
                slide_us: int, aggs: list[tuple[str, str, Column | str]],
                first_kept: Column | None = None, start: str = "window_start",
-               end: str = "window_end") -> DataFrame:
+               end: str = "window_end", rows: int | None = None) -> DataFrame:
     """Aggregate per key and window; ``aggs`` are ``(out, kind, value)`` with
     kind ``count``, ``sum``, ``min`` or ``max`` (``max`` of a struct picks a
-    whole row by its leading fields)."""
+    whole row by its leading fields). ``rows`` is about the number of rows in
+    ``df``, which sets the number of tasks; sliding windows count them if it is not given."""
     t = col_of(ts_us)
     if size_us == slide_us:
         k = floor_div(t, slide_us)
@@ -108,9 +113,12 @@ def window_agg(df: DataFrame, keys: list[str], ts_us: Column | str, size_us: int
         if first_kept is not None:
             lo = F.greatest(lo, F.coalesce(F.col("__wf"), lo))
         hi = floor_div(pane_start, slide_us)
-        block = BLOCK_SPANS * -(-size_us // slide_us)
+        copies = -(-size_us // slide_us)
+        block = BLOCK_SPANS * copies
+        rows = df.count() if rows is None else rows
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, ceil(rows * copies / TASK_ROWS))
         met = partial.withColumn("__wb", F.explode(_indices(floor_div(lo, block), floor_div(hi, block)))) \
-            .repartition(*keys, "__wb")
+            .repartition(tasks, *keys, "__wb")
         begin = F.col("__wb") * F.lit(block)
         fanned = met.withColumn("__wk", F.explode(_indices(F.greatest(lo, begin), F.least(hi, begin + F.lit(block - 1)))))
         out = fanned.groupBy(*keys, "__wb", "__wk").agg(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventlens.operators import windows
 from eventlens.operators.frames import HALO, with_row_halo
 from eventlens.operators.ordering import max_before
 from eventlens.operators.scan import keyed_scan
@@ -74,3 +75,16 @@ def test_login_patterns_on_small_time_blocks(spark, block_s):
                 logins.LOGIN_FAIL_BURSTS_SQL)
     assert_same(logins.fail_sequence(events, block_us=block_s * 1_000_000), con,
                 logins.LOGIN_FAIL_SEQUENCE_SQL)
+
+
+def _largest_task(df):
+    """Rows in the largest task that returns ``df``."""
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_sliding_windows_spread_their_copies_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 2000)
+    views = spark.range(3000).select("id", (F.col("id") * 1000).alias("t"))
+    counts = windows.window_agg(views, ["id"], "t", 12_000, 1000, [("n", "count", F.lit(1))])
+    assert counts.count() == 36_000
+    assert _largest_task(counts) <= 2 * 2000
