@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import US_PER_MS, US_PER_S, millis_to_us, us_to_timestamp
 from eventlens.operators.lateness import LATE, REJECTED, window_state
-from eventlens.operators.ordering import max_before
+from eventlens.operators.ordering import arrival_buckets, max_before
 from eventlens.operators.windows import (assign_windows, kept_from_watermark, last_window,
                                          window_agg)
 from eventlens.plans.calls import SUCCESS, calls
@@ -118,12 +118,13 @@ def longest_call(df: DataFrame, disorder_ms: int) -> DataFrame:
     left out of windows the watermark (largest earlier ``call_time`` minus
     ``disorder_ms``) had closed when they arrived.
     """
-    wm = max_before(df, ["seq"], call_us(), "__wm_us")
+    buckets = arrival_buckets(df, ["seq"])
+    wm = max_before(df, ["seq"], call_us(), "__wm_us", buckets=buckets)
     first_kept = kept_from_watermark(F.col("__wm_us"), closing_delay_ms(disorder_ms) * US_PER_MS,
                                      HOP_SIZE_US, HOP_SLIDE_US)
     record = F.struct("duration", "seq", "call_out", "call_in", "call_time")
     best = window_agg(wm.where(F.col("call_type") == SUCCESS), ["sid"], call_us(), HOP_SIZE_US,
-                      HOP_SLIDE_US, [("__best", "max", record)], first_kept=first_kept)
+                      HOP_SLIDE_US, [("__best", "max", record)], first_kept=first_kept, rows=buckets.rows)
     return best.select("sid", "window_start", "window_end", "__best.seq", "__best.call_out",
                        "__best.call_in", "__best.call_time", "__best.duration")
 

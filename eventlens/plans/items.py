@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.reports import leaderboard
 from eventlens.functions.time import US_PER_S, seconds_to_us
-from eventlens.operators.ordering import max_before
+from eventlens.operators.ordering import OrderBuckets, arrival_buckets, max_before
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import kept_from_watermark, window_agg
 from eventlens.sources.files import read_csv_with_rejects
@@ -36,23 +36,25 @@ def is_page_view(behavior: str = "behavior"):
     return F.trim(F.col(behavior)) == F.lit(PAGE_VIEW)
 
 
-def with_arrival_watermark(log: DataFrame, out: str = "watermark_us") -> DataFrame:
+def with_arrival_watermark(log: DataFrame, out: str = "watermark_us",
+                           buckets: OrderBuckets | None = None) -> DataFrame:
     """The largest event time among rows that arrived earlier (any behaviour)."""
-    return max_before(log, ["seq"], seconds_to_us("event_time"), out)
+    return max_before(log, ["seq"], seconds_to_us("event_time"), out, buckets=buckets)
 
 
 def view_counts(log: DataFrame, key: str = "item_id", in_arrival_order: bool = False,
                 size_us: int = WINDOW_US, slide_us: int = SLIDE_US) -> DataFrame:
     """Page views per ``key`` and sliding window: key, window_start, window_end, views."""
-    first_kept = None
+    first_kept = rows = None
     if in_arrival_order:
-        log = with_arrival_watermark(log)
+        buckets = arrival_buckets(log, ["seq"])
+        log, rows = with_arrival_watermark(log, buckets=buckets), buckets.rows
         first_kept = kept_from_watermark(F.col("watermark_us"), 0, size_us, slide_us)
     views = log.where(is_page_view())
     if key != "item_id":
         views = views.where(F.col(key).isNotNull())
     return window_agg(views, [key], seconds_to_us("event_time"), size_us, slide_us,
-                      [("views", "count", F.lit(1))], first_kept=first_kept)
+                      [("views", "count", F.lit(1))], first_kept=first_kept, rows=rows)
 
 
 def ranked(counts: DataFrame, key: str, n: int) -> DataFrame:

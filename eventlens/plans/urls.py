@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.reports import leaderboard
 from eventlens.functions.time import US_PER_S, timestamp_to_us
-from eventlens.operators.ordering import max_before
+from eventlens.operators.ordering import arrival_buckets, max_before
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import kept_from_watermark, window_agg
 from eventlens.sources.ingest import parse_access_lines
@@ -42,12 +42,13 @@ def url_counts(parsed: DataFrame, in_arrival_order: bool = False) -> DataFrame:
     had closed: its event time reached the window's end plus 60 seconds.
     """
     ts_us = timestamp_to_us("event_time")
-    first_kept = None
+    first_kept = rows = None
     if in_arrival_order:
-        parsed = max_before(parsed, ["seq"], ts_us, "__wm")
+        buckets = arrival_buckets(parsed, ["seq"])
+        parsed, rows = max_before(parsed, ["seq"], ts_us, "__wm", buckets=buckets), buckets.rows
         first_kept = kept_from_watermark(F.col("__wm"), DISORDER_US, WINDOW_US, SLIDE_US)
     return window_agg(parsed, ["url"], ts_us, WINDOW_US, SLIDE_US,
-                      [("views", "count", F.lit(1))], first_kept=first_kept)
+                      [("views", "count", F.lit(1))], first_kept=first_kept, rows=rows)
 
 
 def ranked_urls(counts: DataFrame, n: int = TOP_URLS) -> DataFrame:

@@ -60,7 +60,8 @@ def window_writer(job: ClosingWindows, root: str):
         met = arrivals(rows, job.time_us, job.order, root, batch_id)
         counted = met.rows if job.counted is None else met.rows.where(job.counted)
         new = window_agg(counted, job.keys, job.time_us, job.size_us, job.slide_us, job.aggs,
-                         first_kept=kept_from_watermark(F.col("before"), job.delay_us, job.size_us, job.slide_us))
+                         first_kept=kept_from_watermark(F.col("before"), job.delay_us, job.size_us, job.slide_us),
+                         rows=rows.count())
         still_open = read_state(batch.sparkSession, root, WINDOWS, batch_id, f"{job.window_schema}, closed boolean") \
             .where("not closed").drop("closed")
         merged = still_open.unionByName(new).groupBy(*job.keys, "window_start", "window_end").agg(

@@ -127,7 +127,7 @@ def leaderboard_writer(board: Leaderboard, root: str):
                                              board.slide_us)
             new = window_agg(rows.where("__counted"), [board.key], F.col("__t"), board.size_us,
                              board.slide_us, [(board.count, "count", F.lit(1))],
-                             first_kept=first_kept)
+                             first_kept=first_kept, rows=buckets.rows)
             new = new.select(F.unix_micros("window_end").alias("wend_us"), board.key, board.count)
             merged = open_counts.unionByName(new).groupBy("wend_us", board.key) \
                 .agg(F.sum(board.count).alias(board.count))

@@ -88,3 +88,9 @@ def test_sliding_windows_spread_their_copies_over_tasks(spark, monkeypatch):
     counts = windows.window_agg(views, ["id"], "t", 12_000, 1000, [("n", "count", F.lit(1))])
     assert counts.count() == 36_000
     assert _largest_task(counts) <= 2 * 2000
+
+
+def test_ordered_passes_keep_one_bucket_per_task(spark):
+    met = max_before(spark.range(4000), ["id"], F.col("id"), "m", rows_per_bucket=100)
+    assert met.where("m = id - 1").count() == 3999
+    assert _largest_task(met) <= 2 * 100
