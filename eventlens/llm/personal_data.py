@@ -31,8 +31,10 @@ from eventlens.session import ship_package
 STRICT = ("email", "ip", "card", "phone")
 LOOSE = ("address", "number")
 KINDS = STRICT + LOOSE
-# Examples and proposals that the trees learn from and are calibrated on, at most (about; drawn by hash).
-LEARN_SPANS = 20_000
+# All examples together weigh no more than this many spans while the trees learn, and so do all proposals.
+CLASS_WEIGHT = 10_000
+# Spans in a leaf of a tree, at least; weights count too.
+LEAF_SPANS = 20
 # At least this share of the unseen rewritten spans of a kind reaches the threshold.
 RECALL = 0.9
 
@@ -176,36 +178,40 @@ def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return materialize(found.withColumn("row", F.monotonically_increasing_id()), "proposals")
 
 
-def _likely(spans: DataFrame, learn_spans: int, recall: float) -> DataFrame | None:
-    """The proposals that trees, taught by the examples, take for personal data."""
-    sizes = {r["example"]: r["count"] for r in spans.groupBy("example").count().collect()}
+def _likely(spans: DataFrame, recall: float) -> DataFrame | None:
+    """The proposals that trees, taught by the examples, take for personal data.
+
+    All proposals and two thirds of the examples teach the trees, the other
+    examples set the thresholds.
+    """
+    held = F.col("example") & (F.pmod(F.xxhash64("row", "start", "end"), F.lit(3)) == 0)
+    spans = spans.withColumn("held", held)
+    sizes = {r["example"]: r["count"] for r in spans.where("not held").groupBy("example").count().collect()}
     if len(sizes) < 2:
         return None
-    # As many examples as proposals, if there are enough.
-    share = {k: int(min(1.0, learn_spans / 2 / n) * (1 << 20)) for k, n in sizes.items()}
-    sample = spans.where(F.pmod(F.xxhash64("row", "kind", "start"), F.lit(1 << 20))
-                         < F.when(F.col("example"), share[True]).otherwise(share[False]))
-    sample = materialize(sample.select("kind", "features", F.col("example").cast("double").alias("label"),
-                                       (F.pmod(F.xxhash64("row", "start", "end"), F.lit(3)) == 0).alias("held")), "training-spans") \
-        .withColumn("features", array_to_vector("features"))
-    training = sample.where(~F.col("held"))
-    if training.select("label").distinct().count() < 2:
-        return None
+    # Many proposals must not outweigh the examples, if there are enough of these.
+    weights = {k: min(1.0, CLASS_WEIGHT / n) for k, n in sizes.items()}
+    training = spans.where("not held").select(
+        array_to_vector("features").alias("features"), F.col("example").cast("double").alias("label"),
+        F.when(F.col("example"), weights[True]).otherwise(weights[False]).alias("weight"))
     # Large leaves: trees must not learn by heart the few proposals that are personal data.
-    trees = GBTClassifier(maxIter=15, maxDepth=3, minInstancesPerNode=20, seed=7).fit(training.coalesce(4))
+    leaf = LEAF_SPANS / sum(n * weights[k] for k, n in sizes.items())
+    trees = GBTClassifier(maxIter=15, maxDepth=3, minInstancesPerNode=LEAF_SPANS, minWeightFractionPerNode=min(0.49, 0.99 * leaf),
+                          weightCol="weight", seed=7).fit(training)
     chance = vector_to_array("probability")[1]
-    judged = trees.transform(sample.where("held and label = 1")).select("kind", chance.alias("p")).toPandas()  # part of the bounded sample
-    if not len(judged):
+    judged = trees.transform(spans.where("held").withColumn("features", array_to_vector("features"))).select("kind", chance.alias("p"))
+    least = judged.groupBy("kind").agg(F.expr(f"percentile_disc({1 - recall:.6f}) within group (order by p)").alias("p")).collect()
+    if not least:
         return None
     enough = F.lit(False)
-    for kind, p in judged.groupby("kind")["p"]:
-        enough |= (F.col("kind") == int(kind)) & (chance >= min(0.5, float(p.quantile(1 - recall, interpolation="lower"))))
+    for kind, p in least:
+        enough |= (F.col("kind") == kind) & (chance >= min(0.5, p))
     return trees.transform(spans.where("not example").withColumn("features", array_to_vector("features"))) \
         .where(enough).select("row", "kind", "start", "end")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       learn_spans: int = LEARN_SPANS, recall: float = RECALL) -> DataFrame:
+                       recall: float = RECALL) -> DataFrame:
     """``(id_col, spans)`` for every row; ``spans`` lists ``(kind, start, end)`` by kind and start.
 
     ``kind`` indexes ``KINDS``; positions count code points, ends exclusive. Null
@@ -214,7 +220,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = propose(docs, id_col, text_col)
     loose = found.select("row", F.explode("loose").alias("span")).select("row", "span.*")
-    likely = _likely(loose, learn_spans, recall)
+    likely = _likely(loose, recall)
     strict = F.col("strict")
     if likely is None:
         return found.select(F.col("id").alias(id_col), strict.alias("spans"))
