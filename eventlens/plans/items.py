@@ -160,18 +160,9 @@ def hot_items_approx_from(log: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
     Every item is counted, however many there are: a sketch of bounded size may
     miss the error bound once a window has more items than it tracks. Page views are
     counted per item and pane first, so each window adds up 12 counts per item at
-    most; aggregation spills to disk where memory is short.
+    most, and each task takes a bounded number of them.
     """
-    panes = log.where(is_page_view()).groupBy(
-        "item_id", F.floor(F.col("event_time") / 300).cast("bigint").alias("__pane")) \
-        .agg(F.count(F.lit(1)).alias("__views"))
-    per_window = WINDOW_US // SLIDE_US
-    counts = panes.select(
-        "item_id", "__views",
-        F.explode(F.sequence(F.col("__pane") + 1, F.col("__pane") + per_window)).alias("__end")) \
-        .groupBy("__end", "item_id").agg(F.sum("__views").alias("views")) \
-        .select(F.timestamp_seconds(F.col("__end") * 300).alias("window_end"), "item_id", "views")
-    return ranked(counts, "item_id", n).select(
+    return ranked(view_counts(log), "item_id", n).select(
         "window_end", "item_id", F.col("views").cast("double").alias("views_estimate"), "rank")
 
 
