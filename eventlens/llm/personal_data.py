@@ -189,8 +189,9 @@ def _likely(spans: DataFrame, recall: float) -> DataFrame | None:
     sizes = {r["example"]: r["count"] for r in spans.where("not held").groupBy("example").count().collect()}
     if len(sizes) < 2:
         return None
-    # Many proposals must not outweigh the examples, if there are enough of these.
-    weights = {k: min(1.0, CLASS_WEIGHT / n) for k, n in sizes.items()}
+    # Many proposals must not outweigh the examples, if there are enough of these. They weigh two
+    # thirds, as only two thirds of the examples are here.
+    weights = {k: min(1.0 if k else 2 / 3, CLASS_WEIGHT / n) for k, n in sizes.items()}
     training = spans.where("not held").select(
         array_to_vector("features").alias("features"), F.col("example").cast("double").alias("label"),
         F.when(F.col("example"), weights[True]).otherwise(weights[False]).alias("weight"))
