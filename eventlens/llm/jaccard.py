@@ -240,8 +240,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # A match found in a list also rules out the set's earlier, rarer shingles that are in no
     # other list: ``open`` counts the shingles that two members can still have in common.
     earlier = F.row_number().over(Window.partitionBy("set").orderBy("at")) - 1
-    shared = materialize(shared.select("gram", "set", "n", (F.col("n") - F.col("at") + earlier).alias("open")),
-                         "index")
+    shared = materialize(shared.select("gram", "set", "n", (F.col("n") - F.col("at") + earlier).alias("open"),
+                                       (F.col("n") - F.col("at")).alias("left")), "index")
 
     owners = materialize(signed.where("n > 0").groupBy("set", "n")
                          .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch")), "sets")
@@ -298,28 +298,34 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _undecided(shared: DataFrame, hubs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one index list in different components so far, at least one not in the hub's."""
+    """Pairs of one index list in different components so far, at least one not in the hub's.
+
+    All sets order their shingles alike, so two sets share nothing before the first shingle they
+    have in common. A pair need only come out of that list, where both sets' shingles from there
+    on (``left``) must suffice for a link. Near copies that are too far apart for one differ in
+    rare shingles, which come first, and hardly ever leave enough.
+    """
     # The hub has met the only other member of a list of two.
     long_lists = hubs.where("members > 2").select("gram", "members", F.col("hub.set").alias("hub_set")) \
         .join(groups.toDF("hub_set", "hub_component"), "hub_set", "left")
     labelled = shared.join(long_lists, "gram").join(groups.toDF("set", "component"), "set", "left").select(
-        "gram", "set", "n", "open", "members", F.coalesce("component", "set").alias("component"),
+        "gram", "set", "n", "left", "members", F.coalesce("component", "set").alias("component"),
         F.coalesce("hub_component", "hub_set").alias("hub_component"))
     labelled = materialize(labelled, "long-lists")
     outside = labelled.where("component != hub_component") \
-        .select("gram", F.col("set").alias("y"), F.col("n").alias("yn"), F.col("open").alias("yopen"),
+        .select("gram", F.col("set").alias("y"), F.col("n").alias("yn"), F.col("left").alias("yleft"),
                 F.col("component").alias("ycomponent"))
     blocks = labelled.join(outside.select("gram").distinct(), "gram", "left_semi") \
         .withColumn("block", F.pmod("set", F.ceil(F.col("members") / BLOCK_MEMBERS))) \
         .groupBy("gram", "block").agg(
-            F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("open").alias("most_open"),
-            F.collect_list(F.struct("set", "n", "open", "component")).alias("list"))
+            F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("left").alias("most_left"),
+            F.collect_list(F.struct("set", "n", "left", "component")).alias("list"))
     reachable = ((100 * F.col("most_n") >= percent * F.col("yn"))
                  & (100 * F.col("yn") >= percent * F.col("least_n"))
-                 & ((100 + percent) * F.col("most_open") >= percent * (F.col("yn") + F.col("least_n"))))
+                 & ((100 + percent) * F.col("most_left") >= percent * (F.col("yn") + F.col("least_n"))))
     found = outside.join(blocks, "gram").where(reachable).withColumn("list", F.filter("list", lambda m: (
         (m["component"] != F.col("ycomponent"))
-        & _may_link(percent, F.col("yn"), m["n"], F.col("yopen"), m["open"])))) \
+        & _may_link(percent, F.col("yn"), m["n"], F.col("yleft"), m["left"])))) \
         .withColumn("list", F.transform("list", lambda m: m["set"])).where(F.size("list") > 0)
     # Each task drops the pairs it has already, so a set that is in many lists is never gathered.
     pairs = found.select("y", F.explode("list").alias("x"))
