shop_visits: move actions to their user once

Symptom: shop_visits shuffled 436 MB and read back 567 MB for 0.03 GB of input.
Evidence: The plan removed duplicates in a shuffle of its own and repeated it for the statistics of each scan; each scan then moved and sorted all actions again.
Fix: Only users with more actions than one task should hold are cut into time ranges. All others are scanned twice in the same partitions and order, where a re-sent action is next to its twin and is dropped there.
Effect: at 1 GB of input CPU 1299 -> 451 s, shuffle 5.30 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.30 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 587 -> 537 MB; at 6 GB of input CPU 5438 -> 1690 s, shuffle 36.90 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 1.83 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1056 -> 416 s, shuffle 5.24 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 587 -> 537 MB.

@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import col_of
-from eventlens.operators.ordering import order_buckets
+from eventlens.operators.ordering import bucket_rows, order_buckets
 
 KINDS = ("count", "sum", "min", "max", "last")
+# Groups by hash in which keys are counted, for each bucket that the rows would fill.
+GROUPS_PER_BUCKET = 64
 
 
 def _frame_agg(kind: str, c: Column) -> Column:
@@ -42,18 +44,24 @@ def _frame_agg(kind: str, c: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
                aggs: list[tuple[str, str, Column | str]], *, inclusive: bool = True,
                descending: bool = False,
-               rows_per_bucket: int | None = None) -> DataFrame:
+               rows_per_bucket: int | None = None, whole_keys: bool = False) -> DataFrame:
     """Add one column per ``(out, kind, value)`` with the running aggregate.
 
     Rows are ordered by ``order`` (ascending, or descending for a scan from the
     end) within each combination of ``keys``; ``order`` must make rows unique
     and its first column must be an integer or timestamp. Keys are compared
-    null-safely, so a null key is a group of its own.
+    null-safely, so a null key is a group of its own. With ``whole_keys`` each key is
+    scanned in one task (see ``split_large_keys``), and further scans by the same keys and order
+    move and sort nothing.
     """
     for _, kind, _ in aggs:
         if kind not in KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
     first = F.col(order[0])
+    if whole_keys:
+        sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+        frame = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.withColumns({out: _frame_agg(kind, col_of(value)).over(frame) for out, kind, value in aggs})
     if dict(df.dtypes)[order[0]].startswith("timestamp"):
         first = F.unix_micros(first)
     buckets = order_buckets(df, first, rows_per_bucket)
@@ -135,6 +143,23 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str],
     return d.drop(*[c for c in d.columns if c.startswith("__ks")])
 
 
+def split_large_keys(df: DataFrame, keys: list[str], rows_per_bucket: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that one task can hold, and the rows of larger keys if there are any.
+
+    Keys are counted in groups by hash, so that counting moves a few numbers only; a group
+    with too many rows counts as large.
+    """
+    most = bucket_rows(df, rows_per_bucket)
+    buckets = -(-df.count() // most)
+    if buckets > 1:
+        group = F.pmod(F.xxhash64(*keys), F.lit(GROUPS_PER_BUCKET * buckets))
+        sizes = df.groupBy(group.alias("key_group")).agg(F.count("*").alias("n"))
+        large = [r.key_group for r in sizes.where(F.col("n") > most).collect()]
+        if large:
+            return df.where(~group.isin(large)), df.where(group.isin(large))
+    return df, None
+
+
 def _null_safe_keys(df: DataFrame, keys: list[str]) -> list[tuple[str, Column]]:
     types = dict(df.dtypes)
     out = []
@@ -154,7 +179,7 @@ def keyed_row_number(df: DataFrame, keys: list[str], order: list[str], out: str
 
 def keyed_previous(df: DataFrame, keys: list[str], order: list[str],
                    columns: dict[str, Column | str],
-                   rows_per_bucket: int | None = None) -> DataFrame:
+                   rows_per_bucket: int | None = None, whole_keys: bool = False) -> DataFrame:
     """For each ``out: value``, the value on the key's previous row (null on its first)."""
     return keyed_scan(df, keys, order, [(o, "last", v) for o, v in columns.items()],
-                      inclusive=False, rows_per_bucket=rows_per_bucket)
+                      inclusive=False, rows_per_bucket=rows_per_bucket, whole_keys=whole_keys)

@@ -6,17 +6,22 @@ view). Re-sent rows change nothing but the number of page views.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_div
-from eventlens.operators.scan import keyed_previous, keyed_scan
+from eventlens.operators.scan import keyed_previous, keyed_scan, split_large_keys
 from eventlens.operators.together import most_together
 from eventlens.plans.items import is_page_view
 from eventlens.sources.tables import read_table
 
 PARTNERS = 3
 VISIT_GAP_S = 30 * 60
+# What tells a user's actions apart, in the order of time.
+ACTION = ["event_time", "item_id", "category_id", "behavior"]
 HOUR_S, DAY_HOURS = 3_600, 24
 
 
@@ -76,14 +81,24 @@ def visitor_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits(log: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Visits per user: a user's actions with at most ``gap_s`` seconds from one to the next.
 
-    Actions are scanned in time ranges that know the visit before them, so neither a
-    very busy user nor an endless visit fills one task.
+    Actions move to their user once, and both scans find them there in order. Only those of
+    very busy users are scanned in time ranges that know the visit before them, so neither
+    such a user nor an endless visit fills one task.
     """
-    action = ["event_time", "item_id", "category_id", "behavior"]
-    actions = log.select("user_id", *action).distinct()
-    known = keyed_previous(actions, ["user_id"], action, {"before": "event_time"})
-    begins = F.col("before").isNull() | (F.col("event_time") - F.col("before") > gap_s)
-    numbered = keyed_scan(known, ["user_id"], action, [("visit", "count", F.when(begins, 1))])
+    usual, busy = split_large_keys(log.select("user_id", *ACTION), ["user_id"])
+    # Actions without a time are scanned apart from their user's others.
+    found = _visits(usual.withColumn("timed", F.col("event_time").isNotNull()), ["user_id", "timed"], gap_s, whole_keys=True)
+    return found if busy is None else found.unionByName(_visits(busy, ["user_id"], gap_s, whole_keys=False))
+
+
+def _visits(actions: DataFrame, keys: list[str], gap_s: int, whole_keys: bool) -> DataFrame:
+    previous = {f"before_{c}": c for c in ACTION} | {"follows": F.lit(True)}
+    known = keyed_previous(actions, keys, ACTION, previous, whole_keys=whole_keys)
+    # A re-sent action follows its twin.
+    again = reduce(and_, [F.col(f"before_{c}").eqNullSafe(F.col(c)) for c in ACTION], F.col("follows").isNotNull())
+    begins = F.col("before_event_time").isNull() | (F.col("event_time") - F.col("before_event_time") > gap_s)
+    known = known.where(~again).select(*keys, *ACTION, F.when(begins, 1).alias("begins"))
+    numbered = keyed_scan(known, keys, ACTION, [("visit", "count", "begins")], whole_keys=whole_keys)
     items = numbered.groupBy("user_id", "visit", "item_id").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("n"),
         F.bool_or(F.trim("behavior") == "buy").alias("bought"))

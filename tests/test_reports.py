@@ -70,3 +70,30 @@ def test_visits_sales_and_retention_of_a_busy_user(spark, small_buckets):
     assert_same(shop.visits(log), db, shop.SHOP_VISITS_SQL)
     assert_same(shop.sales(log), db, shop.SALES_REPORT_SQL)
     assert_same(shop.retention(log), db, shop.VISITOR_RETENTION_SQL)
+
+
+def test_visits_move_actions_to_their_user_once(spark):
+    log = frame(spark, "behavior_log", [(1, 1, 1, 1, "pv", T0)])
+    plan = shop.visits(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 3  # by user, by item of a visit, by visit
+
+
+@pytest.mark.parametrize("busy", [False, True])
+def test_visits_with_null_and_repeated_rows(spark, busy):
+    rows = [(None, 1, None, "pv", T0), (None, 1, None, "pv", T0), (None, 2, 1, "buy", T0 + 60), (0, 1, 1, "pv", T0 + 90),
+            (1, None, None, None, T0), (1, None, None, None, T0), (1, 5, 1, "pv", T0 + 9_000)]
+    log = frame(spark, "behavior_log", [(seq, *row) for seq, row in enumerate(rows)])
+    if busy:
+        spark.conf.set("spark.eventlens.orderBucketRows", "1")
+    try:
+        found = shop.visits(log).selectExpr("user_id", "unix_seconds(visit_start)", "unix_seconds(visit_end)", "actions", "items", "bought").collect()
+    finally:
+        spark.conf.unset("spark.eventlens.orderBucketRows")
+    assert {tuple(r) for r in found} == {(None, T0, T0 + 60, 2, 2, True), (0, T0 + 90, T0 + 90, 1, 1, False),
+                                         (1, T0, T0, 1, 1, None), (1, T0 + 9_000, T0 + 9_000, 1, 1, False)}
+
+
+def test_actions_without_a_time_join_the_first_visits(spark):
+    rows = [(1, 7, 1, 1, "buy", None), (2, 7, 1, 1, "buy", None), (3, 7, 2, 1, "pv", T0), (4, 7, 2, 1, "pv", T0 + 9_000)]
+    found = shop.visits(frame(spark, "behavior_log", rows)).orderBy("visit_start").collect()
+    assert [(r.actions, r["items"], r.bought) for r in found] == [(2, 2, True), (1, 1, False)]
