word_session_counts: move words once for both scans

Symptom: word_session_counts shuffled 95 MB for 0.01 GB of input.
Evidence: Each of the two scans shuffled and sorted all words, with every word copied into a second column.
Fix: Both scans share one shuffle and one sort by word. Only words with more occurrences than one task should hold are cut into time ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 391 s, shuffle 1.02 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.15 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 320 -> 235 MB; at 6 GB of input CPU 2283 -> 1739 s, shuffle 5.67 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.48 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 675 -> 352 s, shuffle 1.02 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.15 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 320 -> 235 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import MODES, tokens
 from eventlens.functions.time import US_PER_S, timestamp_to_us, us_to_timestamp
-from eventlens.operators.scan import keyed_previous, keyed_scan
+from eventlens.operators.scan import keyed_previous, keyed_scan, split_large_keys
 from eventlens.operators.windows import window_agg
 from eventlens.session import scratch_path, written
 from eventlens.sinks.topic import as_records, write_topic
@@ -127,18 +127,27 @@ def word_count_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions(df: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Per word, sessions of arrival time split where two occurrences are over ``gap_us`` apart.
 
-    Gaps-and-islands on two hot-key-safe scans: the previous occurrence of the
-    word flags session starts, a running sum of the flags numbers the sessions,
-    and a partial aggregation per (word, session) closes them.
+    Gaps-and-islands on two scans: the previous occurrence of the word flags session
+    starts, a running sum of the flags numbers the sessions, and an aggregation per
+    (word, session) closes them. Occurrences move to their word once, and both scans find
+    them there in order; only those of very common words are scanned in time ranges, so
+    that no such word fills one task.
     """
-    toks = token_rows(df, "word", keep=("seq", "received_at"), token="word") \
+    times = token_rows(df, "word", keep=("seq", "received_at"), token="word") \
         .withColumn("__t", timestamp_to_us("received_at")).drop("received_at")
+    usual, common = split_large_keys(times, ["word"])
+    # Occurrences without a time are scanned apart from their word's others.
+    found = _sessions(usual.withColumn("__timed", F.col("__t").isNotNull()), ["word", "__timed"], gap_us, whole_keys=True)
+    return found if common is None else found.unionByName(_sessions(common, ["word"], gap_us, whole_keys=False))
+
+
+def _sessions(times: DataFrame, keys: list[str], gap_us: int, whole_keys: bool) -> DataFrame:
     order = ["__t", "seq", "position"]
-    prev = keyed_previous(toks, ["word"], order, {"__prev": F.col("__t")})
+    prev = keyed_previous(times, keys, order, {"__prev": F.col("__t")}, whole_keys=whole_keys)
     starts = prev.withColumn("__new", F.when(F.col("__prev").isNull() |
                                              (F.col("__t") - F.col("__prev") > gap_us), 1)
                              .otherwise(0))
-    numbered = keyed_scan(starts, ["word"], order, [("__session", "sum", F.col("__new"))])
+    numbered = keyed_scan(starts, keys, order, [("__session", "sum", F.col("__new"))], whole_keys=whole_keys)
     grouped = numbered.groupBy("word", "__session").agg(
         F.min("__t").alias("__s"), F.max("__t").alias("__e"), F.count(F.lit(1)).alias("count"))
     return grouped.select("word", us_to_timestamp("__s").alias("session_start"),

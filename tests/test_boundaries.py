@@ -159,6 +159,14 @@ def test_tokenizer_modes(spark):
     assert got["word"] == [[], [], ["a", "b"], ["t", "c", "ur", "x"], []]
 
 
+def test_sessions_move_words_once_and_keep_untimed_ones(spark):
+    at = dt.datetime(2025, 3, 1)
+    rows = [(1, None, "a a"), (2, at, "a"), (3, at, "a"), (4, at + dt.timedelta(minutes=5), "a b"), (5, at, None)]
+    found = words.sessions(frame(spark, "text_lines", rows))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # by word, by session
+    assert sorted((r.word, r["count"]) for r in found.collect()) == [("a", 2), ("a", 3), ("b", 1)]
+
+
 def test_sessions_exactly_one_gap_apart(spark):
     base = dt.datetime(2025, 3, 3, 0, 0, 0)
     rows = [(1, base, "ku"), (2, base + dt.timedelta(seconds=30), "ku"),
